@@ -64,7 +64,6 @@ def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "",
-    "emptyValue": "\"\"",
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS",
     "ignoreLeadingWhiteSpace": "false",
@@ -80,7 +79,8 @@ def write_csv_snapshot(df: DataFrame, path: str) -> None:
     ``yyyy-MM-dd`` and booleans ``true``/``false``; whitespace is kept.
     Snapshots are written for small marts only, hence the single file.
     """
-    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    (df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS)
+     .option("emptyValue", '""').csv(path))
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
