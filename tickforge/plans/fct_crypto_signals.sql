@@ -1,0 +1,42 @@
+-- Signals with exact decimal arithmetic for the trend test and the RSI sums.
+WITH prices AS (
+    SELECT symbol, open_time AS price_timestamp, open AS open_price, high AS high_price,
+           low AS low_price, close AS price_usd, volume AS volume_crypto
+    FROM raw_klines
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, open_time
+        ORDER BY close_time DESC NULLS LAST, close DESC NULLS LAST, high DESC NULLS LAST,
+                 low DESC NULLS LAST, open DESC NULLS LAST, volume DESC NULLS LAST) = 1
+), fx AS (
+    SELECT date AS fx_date, rate AS usd_ngn_rate
+    FROM raw_fx_rates
+    QUALIFY row_number() OVER (PARTITION BY date ORDER BY loaded_at DESC, rate DESC) = 1
+), coins AS (
+    SELECT DISTINCT binance_symbol AS symbol, name AS coin_name FROM target_coins
+), base AS (
+    SELECT p.*, c.coin_name, f.usd_ngn_rate, p.price_usd * f.usd_ngn_rate AS price_ngn,
+           CAST(p.price_usd AS DECIMAL(38, 10)) AS px
+    FROM prices p
+    LEFT JOIN fx f ON CAST(p.price_timestamp AS DATE) = f.fx_date
+    LEFT JOIN coins c ON p.symbol = c.symbol
+), step1 AS (
+    SELECT *, px - lag(px) OVER (PARTITION BY symbol ORDER BY price_timestamp) AS chg
+    FROM base
+), step2 AS (
+    SELECT *,
+        avg(price_usd) OVER w168 AS moving_avg_7d_usd,
+        sum(px) OVER w168 AS sum168,
+        count(px) OVER w168 AS n168,
+        sum(CASE WHEN chg > 0 THEN chg ELSE 0 END) OVER w14 AS gain14,
+        sum(CASE WHEN chg < 0 THEN -chg ELSE 0 END) OVER w14 AS loss14
+    FROM step1
+    WINDOW w168 AS (PARTITION BY symbol ORDER BY price_timestamp ROWS BETWEEN 167 PRECEDING AND CURRENT ROW),
+           w14 AS (PARTITION BY symbol ORDER BY price_timestamp ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, coin_name, price_timestamp, price_usd, price_ngn, usd_ngn_rate, volume_crypto,
+       moving_avg_7d_usd,
+       (high_price - low_price) / nullif(open_price, 0) AS hourly_volatility_pct,
+       CASE WHEN loss14 = 0 THEN 100.0
+            ELSE 100.0 - 100.0 / (1.0 + CAST(gain14 AS DOUBLE) / CAST(loss14 AS DOUBLE)) END AS rsi_14h,
+       CASE WHEN px * n168 > sum168 THEN 'Bullish' ELSE 'Bearish' END AS trend_signal
+FROM step2

@@ -1,0 +1,24 @@
+WITH prices AS (
+    SELECT symbol, open_time AS price_timestamp, open AS open_price, high AS high_price,
+           low AS low_price, close AS price_usd, volume AS volume_crypto
+    FROM raw_klines
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, open_time
+        ORDER BY close_time DESC NULLS LAST, close DESC NULLS LAST, high DESC NULLS LAST,
+                 low DESC NULLS LAST, open DESC NULLS LAST, volume DESC NULLS LAST) = 1
+), fx AS (
+    SELECT date AS fx_date, rate AS usd_ngn_rate
+    FROM raw_fx_rates
+    QUALIFY row_number() OVER (PARTITION BY date ORDER BY loaded_at DESC, rate DESC) = 1
+), coins AS (
+    SELECT DISTINCT binance_symbol AS symbol, name AS coin_name FROM target_coins
+)
+SELECT p.symbol, c.coin_name, p.price_timestamp,
+       p.open_price AS open_usd, p.high_price AS high_usd, p.low_price AS low_usd,
+       p.price_usd AS close_usd,
+       p.open_price * f.usd_ngn_rate AS open_ngn, p.high_price * f.usd_ngn_rate AS high_ngn,
+       p.low_price * f.usd_ngn_rate AS low_ngn, p.price_usd * f.usd_ngn_rate AS close_ngn,
+       p.volume_crypto, f.usd_ngn_rate
+FROM prices p
+LEFT JOIN fx f ON CAST(p.price_timestamp AS DATE) = f.fx_date
+LEFT JOIN coins c ON p.symbol = c.symbol
