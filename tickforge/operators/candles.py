@@ -19,10 +19,14 @@ def close_time_of(open_time: F.Column) -> F.Column:
 def distinct_trades(ticks: DataFrame) -> DataFrame:
     """One row per ``tick_id``: its first delivery (earliest ``received_at``).
 
-    Exact copies and later redeliveries of a trade collapse. The shuffle is on
+    Exact copies and later redeliveries of a trade collapse. Deliveries landed
+    at the same instant prefer a complete row (price and quantity present),
+    then the smallest values, so the choice is deterministic. The shuffle is on
     ``tick_id``, which spreads evenly even when one pair holds most trades.
     """
-    first = F.min(F.struct("received_at", "symbol", "ts", "price", "quantity", "is_buyer_maker"))
+    first = F.min(F.struct("received_at", F.col("price").isNull().alias("_np"),
+                           F.col("quantity").isNull().alias("_nq"), "symbol", "ts", "price",
+                           "quantity", "is_buyer_maker"))
     return (ticks.groupBy("tick_id").agg(first.alias("_t"))
             .select("tick_id", "_t.symbol", "_t.ts", "_t.price", "_t.quantity",
                     "_t.is_buyer_maker", "_t.received_at"))

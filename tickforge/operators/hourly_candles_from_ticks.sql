@@ -1,6 +1,6 @@
 WITH trades AS (
     SELECT * FROM ticks
-    QUALIFY row_number() OVER (PARTITION BY tick_id ORDER BY received_at, symbol, ts, price, quantity) = 1
+    QUALIFY row_number() OVER (PARTITION BY tick_id ORDER BY received_at, price IS NULL, quantity IS NULL, symbol, ts, price, quantity) = 1
 ), valid AS (
     SELECT * FROM trades WHERE price IS NOT NULL AND quantity IS NOT NULL
 )

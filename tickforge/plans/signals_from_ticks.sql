@@ -1,6 +1,6 @@
 WITH trades AS (
     SELECT * FROM ticks
-    QUALIFY row_number() OVER (PARTITION BY tick_id ORDER BY received_at, symbol, ts, price, quantity) = 1
+    QUALIFY row_number() OVER (PARTITION BY tick_id ORDER BY received_at, price IS NULL, quantity IS NULL, symbol, ts, price, quantity) = 1
 ), prices AS (
     SELECT symbol, time_bucket(INTERVAL 1 HOUR, ts) AS price_timestamp,
            first(price ORDER BY ts, tick_id) AS open_price, max(price) AS high_price,
