@@ -16,6 +16,16 @@ def close_time_of(open_time: F.Column) -> F.Column:
     return epoch_ms_to_timestamp(timestamp_to_epoch_ms(open_time) + F.lit(_HOUR_LAST_MS))
 
 
+def exact_volume(quantity: F.Column) -> F.Column:
+    """Sum of quantities as an exact decimal, returned as double.
+
+    A decimal sum does not depend on the order rows are added in, so a candle
+    built in one pass, in several micro-batches or on more partitions carries
+    the same volume. Quantities are kept to 12 decimals.
+    """
+    return F.sum(quantity.try_cast("decimal(26,12)")).cast("double")
+
+
 def distinct_trades(ticks: DataFrame) -> DataFrame:
     """One row per ``tick_id``: its first delivery (earliest ``received_at``).
 
@@ -37,8 +47,9 @@ def hourly_candles(trades: DataFrame) -> DataFrame:
 
     open is the earliest trade by time (ties: smallest tick_id), close the
     latest (ties: greatest tick_id); trades with a NULL price or quantity are
-    ignored. All aggregates combine partially before the shuffle on
-    (symbol, hour), so a hot pair costs one small partial row per task and hour.
+    ignored, and volume is an exact decimal sum. All aggregates combine
+    partially before the shuffle on (symbol, hour), so a hot pair costs one
+    small partial row per task and hour.
     """
     order = F.struct("ts", "tick_id")
     valid = trades.where(F.col("price").isNotNull() & F.col("quantity").isNotNull())
@@ -47,7 +58,7 @@ def hourly_candles(trades: DataFrame) -> DataFrame:
                  F.max("price").alias("high"),
                  F.min("price").alias("low"),
                  F.max_by("price", order).alias("close"),
-                 F.sum("quantity").alias("volume")))
+                 exact_volume(F.col("quantity")).alias("volume")))
     return bars.withColumn("close_time", close_time_of(F.col("open_time"))).select(*CANDLE_COLUMNS)
 
 

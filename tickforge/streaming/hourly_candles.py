@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickforge import settings
 from tickforge.functions import epoch_ms_to_timestamp, timestamp_to_epoch_ms
-from tickforge.operators.candles import CANDLE_COLUMNS, close_time_of
+from tickforge.operators.candles import CANDLE_COLUMNS, close_time_of, exact_volume
 from tickforge.sources import schemas
 from tickforge.sources.store import KeyedTable
 
@@ -45,7 +45,7 @@ def streaming_candles(trades: DataFrame, lateness: str = settings.TRADE_LATENESS
                  F.max("price").alias("high"),
                  F.min("price").alias("low"),
                  F.max_by("price", order).alias("close"),
-                 F.sum("quantity").alias("volume")))
+                 exact_volume(F.col("quantity")).alias("volume")))
     bars = bars.withColumn("open_time", epoch_ms_to_timestamp(F.unix_millis(F.col("_w.start"))))
     return bars.withColumn("close_time", close_time_of(F.col("open_time"))).select(*CANDLE_COLUMNS)
 
