@@ -32,18 +32,28 @@ def test_no_python_in_the_plan(spark, name):
         assert marker not in text
 
 
+def _nodes(text: str) -> list[tuple[str, str]]:
+    """(name, details) of every node in the formatted plan."""
+    blocks = re.split(r"\n(?=\(\d+\) )", text.split("\n\n", 1)[1])
+    out = []
+    for b in blocks:
+        m = re.match(r"\((\d+)\) (\S+)", b.strip())
+        if m:
+            out.append((m.group(2), b))
+    return out
+
+
 def test_signal_mart_shuffles_candles_once(spark):
-    df = jobs.int_hourly_prices_converted(spark, DATA)
     from tickforge.plans import models as M
-    signals = M.fct_crypto_signals(df)
-    text = _formatted(signals)
-    symbol_shuffles = re.findall(r"hashpartitioning\(symbol#\d+, \d+\)", text)
-    assert len(symbol_shuffles) == 1, text
-    assert len(set(re.findall(r"BroadcastHashJoin [^(]*\((\d+)\)", text))) == 2
-    assert "SortMergeJoin" not in text
-    # the signal windows reuse the dedup sort: one sort on the candle path
-    candle_sorts = re.findall(r"Sort \(\d+\)\nInput \[\d+\]: \[symbol", text)
+    text = _formatted(M.fct_crypto_signals(jobs.int_hourly_prices_converted(spark, DATA)))
+    nodes = _nodes(text)
+    candle_exchanges = [b for n, b in nodes if n == "Exchange" and "price_timestamp" in b]
+    candle_sorts = [b for n, b in nodes if n == "Sort" and "price_timestamp" in b]
+    assert len(candle_exchanges) == 1, text
+    assert "hashpartitioning(symbol#" in candle_exchanges[0]
     assert len(candle_sorts) == 1, text
+    assert len([n for n, _ in nodes if n == "BroadcastHashJoin"]) == 2
+    assert "SortMergeJoin" not in text
 
 
 def test_candle_scan_prunes_columns_and_pushes_filters(spark):
