@@ -14,13 +14,18 @@ def build_session(master: str | None = None, app_name: str = "tickforge",
     """A session with the settings the jobs are designed for.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
-    run time; skew-join splitting handles hot keys. The UI stays off.
+    run time; skew-join splitting handles hot keys. Streaming state lives in
+    RocksDB, off the JVM heap, so the trade stream's de-duplication state can
+    grow past executor memory. The UI stays off.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     builder = (builder
                .config("spark.ui.enabled", "false")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
