@@ -146,7 +146,7 @@ def test_page_limit_and_bad_page(spark, scratch):
     counts = {r["symbol"]: (r["n_rows"], r["n_rejected_pages"]) for r in first.summary.collect()}
     assert counts == {"AAAUSDT": (1000, 0), "BBBUSDT": (1, 1)}
     assert [r["page_id"] for r in first.rejected.collect()] == [3]
-    backlog = {r["symbol"]: r for r in inc.candle_backlog(inc.ranked_candidates(coins, klines, pages)).collect()}
+    backlog = {r["symbol"]: r for r in inc.candle_backlog(inc.candidate_candles(coins, klines, pages)).collect()}
     assert backlog["AAAUSDT"]["n_left"] == 1
     assert backlog["AAAUSDT"]["next_open_time"] == dt.datetime(2025, 1, 1) + dt.timedelta(hours=1000)
     assert backlog["BBBUSDT"]["next_open_time"] is None

@@ -137,15 +137,15 @@ def resume_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       _t(spark, tables_dir, "raw_klines"))
 
 
-def _ranked(spark, tables_dir):
-    return incremental.ranked_candidates(_t(spark, tables_dir, "target_coins"),
+def _candidates(spark, tables_dir):
+    return incremental.candidate_candles(_t(spark, tables_dir, "target_coins"),
                                          _t(spark, tables_dir, "raw_klines"),
                                          _t(spark, tables_dir, "kline_pages"))
 
 
 def candle_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candles one sync leaves for later runs because of the page limit."""
-    return incremental.candle_backlog(_ranked(spark, tables_dir))
+    return incremental.candle_backlog(_candidates(spark, tables_dir))
 
 
 def _sync(spark, tables_dir, name):

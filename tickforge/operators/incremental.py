@@ -63,40 +63,59 @@ def resume_cursors(target_coins: DataFrame, raw_klines: DataFrame,
                       F.col("_last").isNotNull().alias("has_candles"))
 
 
-def ranked_candidates(target_coins: DataFrame, raw_klines: DataFrame, pages: DataFrame,
+def candidate_candles(target_coins: DataFrame, raw_klines: DataFrame, pages: DataFrame,
                       start_ms: int = settings.BACKFILL_START_MS) -> DataFrame:
-    """Candidate candles per tracked pair, ranked by open time (``rank`` from 1).
+    """Candidate candles: one per (symbol, open_time) of tracked pairs past their cursor.
 
     Candidates are candles of loadable pages of tracked pairs opening at or
     after the pair's cursor; a key repeated across pages takes the candle of
-    the latest fetched page (then the greater page_id). Both windows share one
-    shuffle on symbol; a pair's candidates are bounded by its landed pages.
+    the latest fetched page (then the greater page_id). The top-1 per key
+    shuffles on (symbol, open_time), so a pair with many pages still spreads.
     """
     cursors = broadcast_if_small(resume_cursors(target_coins, raw_klines, start_ms))
-    candles = explode_candles(classify_kline_pages(pages.join(cursors.select("symbol"), "symbol",
-                                                              "left_semi")))
+    tracked = pages.join(cursors.select("symbol"), "symbol", "left_semi")
+    candles = explode_candles(classify_kline_pages(tracked))
     due = candles.join(cursors, "symbol").where(
         timestamp_to_epoch_ms("open_time") >= F.col("start_ms"))
     by_key = Window.partitionBy("symbol", "open_time").orderBy(F.col("fetched_at").desc(),
                                                               F.col("page_id").desc())
+    return (due.withColumn("_rn", F.row_number().over(by_key)).where(F.col("_rn") == 1)
+            .select(*CANDLE_COLUMNS))
+
+
+def earliest_candidates(candidates: DataFrame, n: int) -> DataFrame:
+    """Each pair's ``n`` earliest candidates with their rank (1 = earliest).
+
+    The rank filter sits right on the window, so Spark keeps at most ``n`` rows
+    per pair in every task before the shuffle on symbol: a hot pair moves ``n``
+    rows per task, not its whole backlog.
+    """
     by_time = Window.partitionBy("symbol").orderBy("open_time")
-    return (due.repartition("symbol")
-            .withColumn("_rn", F.row_number().over(by_key)).where(F.col("_rn") == 1).drop("_rn")
-            .withColumn("rank", F.row_number().over(by_time)))
+    return (candidates.withColumn("rank", F.row_number().over(by_time))
+            .where(F.col("rank") <= n))
 
 
-def candles_to_load(ranked: DataFrame, page_limit: int = settings.PAGE_LIMIT) -> DataFrame:
+def candles_to_load(candidates: DataFrame, page_limit: int = settings.PAGE_LIMIT) -> DataFrame:
     """The earliest ``page_limit`` candidates per pair: what one sync run loads."""
-    return ranked.where(F.col("rank") <= page_limit).select(*CANDLE_COLUMNS)
+    return earliest_candidates(candidates, page_limit).select(*CANDLE_COLUMNS)
+
 
+def candle_backlog(candidates: DataFrame, page_limit: int = settings.PAGE_LIMIT) -> DataFrame:
+    """Per pair with candidates: pending, loaded and left-over counts and the next open time.
 
-def candle_backlog(ranked: DataFrame, page_limit: int = settings.PAGE_LIMIT) -> DataFrame:
-    """Per pair with candidates: pending, loaded and left-over counts and the next open time."""
-    return ranked.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n_pending"),
-        F.least(F.count(F.lit(1)), F.lit(page_limit).cast("bigint")).alias("n_loaded"),
-        F.greatest(F.count(F.lit(1)) - F.lit(page_limit), F.lit(0).cast("bigint")).alias("n_left"),
-        F.min(F.when(F.col("rank") == page_limit + 1, F.col("open_time"))).alias("next_open_time"))
+    Counts come from a partial aggregate; the next open time is the first
+    candidate past the page, found by a top-(page_limit + 1) window.
+    """
+    counts = candidates.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_pending"))
+    nxt = (earliest_candidates(candidates, page_limit + 1)
+           .where(F.col("rank") == page_limit + 1)
+           .select("symbol", F.col("open_time").alias("next_open_time")))
+    limit = F.lit(page_limit).cast("bigint")
+    return counts.join(nxt, "symbol", "left").select(
+        "symbol", "n_pending",
+        F.least(F.col("n_pending"), limit).alias("n_loaded"),
+        F.greatest(F.col("n_pending") - limit, F.lit(0).cast("bigint")).alias("n_left"),
+        "next_open_time")
 
 
 def load_summary(target_coins: DataFrame, loaded: DataFrame, pages: DataFrame) -> DataFrame:

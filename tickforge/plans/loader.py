@@ -42,10 +42,10 @@ def sync_candles(spark: SparkSession, raw_klines: DataFrame, target_coins: DataF
     """
     rejected_path = f"{run_dir}/rejected_kline_pages"
     payloads.rejected_kline_pages(pages).write.mode("overwrite").parquet(rejected_path)
-    ranked = inc.ranked_candidates(target_coins, raw_klines, pages, start_ms)
+    candidates = inc.candidate_candles(target_coins, raw_klines, pages, start_ms)
     table = KeyedTable(spark, f"{run_dir}/raw_klines", schemas.RAW_KLINES, ["symbol", "open_time"],
                        base=raw_klines)
-    batch_id = table.write_batch(inc.candles_to_load(ranked, page_limit))
+    batch_id = table.write_batch(inc.candles_to_load(candidates, page_limit))
     loaded = spark.read.schema(schemas.RAW_KLINES).parquet(f"{table.root}/batch_id={batch_id}")
     summary = inc.load_summary(target_coins, loaded, pages)
     rejected = spark.read.parquet(rejected_path)
