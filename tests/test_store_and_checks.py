@@ -6,7 +6,7 @@ from tickforge.operators import audits
 from tickforge.operators.quality import Check, check_not_null, check_unique, run_checks
 from tickforge.sources.schemas import RAW_KLINES
 from tickforge.sources.store import KeyedTable
-from tickforge.sources.tables import upsert
+from tickforge.sources.tables import ensure_table, upsert
 
 T = dt.datetime(2025, 1, 1)
 
@@ -69,3 +69,11 @@ def test_duplicate_keys_and_gaps(spark):
     assert dup == {("A", T): (3, 2, 2), ("A", T + dt.timedelta(hours=1)): (2, 1, 1)}
     gaps = [(r["symbol"], r["gap_start"], r["gap_end"], r["missing_hours"]) for r in audits.hourly_gaps(df).collect()]
     assert gaps == [("A", T + dt.timedelta(hours=2), T + dt.timedelta(hours=3), 2)]
+
+
+def test_ensure_table_creates_once_and_keeps_rows(spark, scratch):
+    path = f"{scratch}/klines"
+    assert ensure_table(spark, path, RAW_KLINES).count() == 0
+    spark.createDataFrame([_k("A", 0, 1.0)], RAW_KLINES).write.mode("append").parquet(path)
+    again = ensure_table(spark, path, RAW_KLINES)
+    assert again.schema == RAW_KLINES and again.count() == 1

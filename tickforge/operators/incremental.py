@@ -30,7 +30,7 @@ def missing_fx_dates(spark: SparkSession, raw_fx_rates: DataFrame, start: dt.dat
                      today: dt.date) -> DataFrame:
     """Days in ``[start, today)`` with no stored row, whatever its rate or currency."""
     days = date_spine(spark, start, today, "date")
-    stored = raw_fx_rates.select("date").distinct()
+    stored = distinct_keys(raw_fx_rates, "date")
     return days.join(stored, "date", "left_anti")
 
 
@@ -40,6 +40,11 @@ def high_water_mark(raw_klines: DataFrame) -> DataFrame:
                                            F.count(F.lit(1)).alias("n_rows"))
 
 
+def distinct_keys(df: DataFrame, column: str) -> DataFrame:
+    """The distinct non-NULL values of ``column`` (tradable pairs, stored dates, ...)."""
+    return df.where(F.col(column).isNotNull()).select(column).distinct()
+
+
 def tracked_pairs(target_coins: DataFrame) -> DataFrame:
     """Every stored pair, tradable or not; tracked coins never drop out."""
     return target_coins.select(F.col("binance_symbol").alias("symbol")).distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge import settings
+from tickforge.functions import age
 from tickforge.sources.payloads import decode_market_listing, latest_response, tradable_pairs
 from tickforge.sources.tables import upsert
 
@@ -22,10 +23,9 @@ def refresh_due(target_coins: DataFrame, now: dt.datetime,
 
     Due when the table is empty or its newest row is at least ``ttl_hours`` old.
     """
-    now_col = F.lit(now).cast("timestamp_ntz")
     last = target_coins.agg(F.max("updated_at").alias("last_updated"))
     due = (F.col("last_updated").isNull()
-           | (F.col("last_updated") <= now_col - F.expr(f"INTERVAL {int(ttl_hours)} HOURS")))
+           | (age(now, "last_updated") >= F.expr(f"INTERVAL {int(ttl_hours)} HOURS")))
     return last.select("last_updated", due.alias("is_due"))
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickforge.operators.indicators import add_signals
 from tickforge.operators.quality import Check, run_checks
 from tickforge.plans import models as M
 from tickforge.sources.tables import publish_table, publish_view, read_csv_snapshot, write_csv_snapshot
@@ -49,16 +50,27 @@ def run_marts(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -
     """Rebuild the four marts as parquet tables below ``out_dir`` and report their sizes.
 
     The staged and intermediate models are exposed as temporary views by name.
-    Each mart is a full rebuild (overwrite), so a rerun on unchanged input
-    writes equal tables. Row counts come from the written files.
+    The two hourly marts come from one pass over the candles: the joined model
+    with its signal columns is computed once, kept (memory, then disk; lost
+    blocks are recomputed from lineage) and written as both marts. Each mart
+    is a full rebuild (overwrite), so a rerun on unchanged input writes equal
+    tables. Row counts come from the written files.
     """
     models = staged_models(tables)
     for name, df in models.items():
         publish_view(df, name)
-    sizes = []
-    for name, df in marts(models).items():
-        written = publish_table(df, f"{out_dir}/{name}")
-        sizes.append((name, written.count()))
+    hourly = add_signals(models["int_hourly_prices_converted"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        built = {"dim_coins": M.dim_coins(models["stg_coins"]),
+                 "fct_fx_rates": M.fct_fx_rates(models["stg_fx_rates"]),
+                 "fct_price_history": M.fct_price_history(hourly),
+                 "fct_crypto_signals": hourly.select(*M.FCT_CRYPTO_SIGNALS)}
+        sizes = []
+        for name, df in built.items():
+            written = publish_table(df, f"{out_dir}/{name}")
+            sizes.append((name, written.count()))
+    finally:
+        hourly.unpersist()
     return spark.createDataFrame(sizes, "mart string, n_rows bigint")
 
 
