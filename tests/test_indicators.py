@@ -136,3 +136,18 @@ def test_rank_flag_and_join_key(spark):
     names = {r["symbol"]: r["coin_name"] for r in
              M.int_hourly_prices_converted(prices, fx, M.stg_coins(coins)).collect()}
     assert names == {"AAAUSDT": "Alpha", "ZZZUSDT": None}
+
+
+def test_daily_candles_by_hand(spark):
+    rows = [("AAAUSDT", dt.datetime(2025, 1, 1, h), o, hi, lo, c) for h, o, hi, lo, c in
+            [(0, None, 5.0, 1.0, 2.0), (5, 2.0, 9.0, 2.0, 3.0), (23, 3.0, 4.0, 0.5, None)]]
+    rows.append(("AAAUSDT", dt.datetime(2025, 1, 2, 1), 7.0, 8.0, 6.0, 7.5))
+    prices = spark.createDataFrame(rows, SCHEMA).withColumn("volume_crypto", F.lit(2.0))
+    fx = spark.createDataFrame([(dt.date(2025, 1, 2), 1500.0, "NGN")],
+                               "fx_date date, usd_ngn_rate double, target_currency string")
+    coins = spark.createDataFrame([], "coin_id string, coin_name string, symbol string, market_cap_rank int, image_url string")
+    out = [r.asDict() for r in M.daily_candles(M.int_hourly_prices_converted(prices, fx, coins))
+           .orderBy("price_date").collect()]
+    assert [(r["open_usd"], r["high_usd"], r["low_usd"], r["close_usd"], r["n_hours"], r["volume_crypto"])
+            for r in out] == [(None, 9.0, 0.5, None, 3, 6.0), (7.0, 8.0, 6.0, 7.5, 1, 2.0)]
+    assert [r["close_ngn"] for r in out] == [None, 11250.0]

@@ -222,6 +222,12 @@ def fct_crypto_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _mart(spark, tables_dir, "fct_crypto_signals")
 
 
+def daily_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily OHLCV per pair with the day's NGN close, rebuilt in full."""
+    built = models.daily_candles(_stg(spark, tables_dir)["int_hourly_prices_converted"])
+    return publish_table(built, f"{new_run_dir(spark, 'daily_candles')}/daily_candles")
+
+
 def run_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the four marts in one go and report their sizes."""
     return marts.run_marts(spark, read_tables(spark, tables_dir), new_run_dir(spark, "run_marts"))

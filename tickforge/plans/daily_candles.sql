@@ -1,0 +1,26 @@
+WITH prices AS (
+    SELECT symbol, open_time AS price_timestamp, open AS open_price, high AS high_price,
+           low AS low_price, close AS price_usd, volume AS volume_crypto
+    FROM raw_klines
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, open_time
+        ORDER BY close_time DESC NULLS LAST, close DESC NULLS LAST, high DESC NULLS LAST,
+                 low DESC NULLS LAST, open DESC NULLS LAST, volume DESC NULLS LAST) = 1
+), fx AS (
+    SELECT date AS fx_date, rate AS usd_ngn_rate
+    FROM raw_fx_rates
+    QUALIFY row_number() OVER (PARTITION BY date ORDER BY loaded_at DESC, rate DESC) = 1
+), coins AS (
+    SELECT DISTINCT binance_symbol AS symbol, name AS coin_name FROM target_coins
+)
+SELECT p.symbol, max(c.coin_name) AS coin_name, CAST(p.price_timestamp AS DATE) AS price_date,
+       first(p.open_price ORDER BY p.price_timestamp) AS open_usd,
+       max(p.high_price) AS high_usd, min(p.low_price) AS low_usd,
+       first(p.price_usd ORDER BY p.price_timestamp DESC) AS close_usd,
+       sum(p.volume_crypto) AS volume_crypto, count(*) AS n_hours,
+       max(f.usd_ngn_rate) AS usd_ngn_rate,
+       first(p.price_usd ORDER BY p.price_timestamp DESC) * max(f.usd_ngn_rate) AS close_ngn
+FROM prices p
+LEFT JOIN fx f ON CAST(p.price_timestamp AS DATE) = f.fx_date
+LEFT JOIN coins c ON p.symbol = c.symbol
+GROUP BY p.symbol, CAST(p.price_timestamp AS DATE)

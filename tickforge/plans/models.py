@@ -26,6 +26,8 @@ FCT_FX_RATES = ["fx_date", "usd_ngn_rate", "rate_change"]
 FCT_PRICE_HISTORY = ["symbol", "coin_name", "price_timestamp", "open_usd", "high_usd", "low_usd",
                      "close_usd", "open_ngn", "high_ngn", "low_ngn", "close_ngn", "volume_crypto",
                      "usd_ngn_rate"]
+DAILY_CANDLES = ["symbol", "coin_name", "price_date", "open_usd", "high_usd", "low_usd", "close_usd",
+                 "volume_crypto", "n_hours", "usd_ngn_rate", "close_ngn"]
 FCT_CRYPTO_SIGNALS = ["symbol", "coin_name", "price_timestamp", "price_usd", "price_ngn",
                       "usd_ngn_rate", "volume_crypto", "moving_avg_7d_usd",
                       "hourly_volatility_pct", "rsi_14h", "trend_signal"]
@@ -125,3 +127,26 @@ def fct_price_history(hourly: DataFrame) -> DataFrame:
 def fct_crypto_signals(hourly: DataFrame) -> DataFrame:
     """Hourly signals per pair: 168-row mean, volatility, 14-row RSI and trend."""
     return add_signals(hourly).select(*FCT_CRYPTO_SIGNALS)
+
+
+def daily_candles(hourly: DataFrame) -> DataFrame:
+    """Daily OHLCV per pair and UTC day from the joined hourly model.
+
+    open is the first stored hour's open and close the last hour's close (kept
+    even when NULL); high and low are the day's extremes, volume the sum and
+    ``n_hours`` the number of stored hours. ``close_ngn`` uses the day's rate.
+    The input is already partitioned by pair, so the grouping adds no shuffle.
+    """
+    day = F.to_date("price_timestamp").alias("price_date")
+    ts = F.col("price_timestamp")
+    daily = hourly.groupBy("symbol", day).agg(
+        F.max("coin_name").alias("coin_name"),
+        F.min_by("open_price", ts).alias("open_usd"),
+        F.max("high_price").alias("high_usd"),
+        F.min("low_price").alias("low_usd"),
+        F.max_by("price_usd", ts).alias("close_usd"),
+        F.sum("volume_crypto").alias("volume_crypto"),
+        F.count(F.lit(1)).alias("n_hours"),
+        F.max("usd_ngn_rate").alias("usd_ngn_rate"))
+    return (daily.withColumn("close_ngn", F.col("close_usd") * F.col("usd_ngn_rate"))
+            .select(*DAILY_CANDLES))
