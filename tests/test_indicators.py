@@ -151,3 +151,28 @@ def test_daily_candles_by_hand(spark):
     assert [(r["open_usd"], r["high_usd"], r["low_usd"], r["close_usd"], r["n_hours"], r["volume_crypto"])
             for r in out] == [(None, 9.0, 0.5, None, 3, 6.0), (7.0, 8.0, 6.0, 7.5, 1, 2.0)]
     assert [r["close_ngn"] for r in out] == [None, 11250.0]
+
+
+def test_signals_since_equals_full_mart_with_gaps(spark):
+    from tickforge.plans.signals import signals_since
+    from tickforge.sources.schemas import RAW_FX_RATES, RAW_KLINES, TARGET_COINS
+    rnd = random.Random(5)
+    start = dt.datetime(2025, 1, 1)
+    rows = []
+    # AAA: dense; BBB: a 300-hour outage just before the range; CCC: short history
+    for sym, hours in (("AAAUSDT", range(0, 900)),
+                       ("BBBUSDT", [h for h in range(0, 900) if not 550 <= h < 850]),
+                       ("CCCUSDT", range(860, 900))):
+        for h in hours:
+            c = round(rnd.uniform(1, 2), 4)
+            rows.append((sym, start + dt.timedelta(hours=h), c, c + 0.1, c - 0.1, c, 1.0,
+                         start + dt.timedelta(hours=h, minutes=59)))
+    klines = spark.createDataFrame(rows, RAW_KLINES)
+    fx = spark.createDataFrame([], RAW_FX_RATES)
+    coins = spark.createDataFrame([], TARGET_COINS)
+    since = start + dt.timedelta(hours=870)
+    got = signals_since(klines, fx, coins, since=since, history_start=start.date())
+    full = M.fct_crypto_signals(M.hourly_prices(klines, fx, coins)).where(
+        F.col("price_timestamp") >= F.lit(since).cast("timestamp_ntz"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))
+    assert got.count() == 90

@@ -39,34 +39,51 @@ def latest_signal_per_pair(signals: DataFrame) -> DataFrame:
 def signals_since(raw_klines: DataFrame, raw_fx_rates: DataFrame, target_coins: DataFrame,
                   since: dt.datetime = settings.SIGNALS_SINCE,
                   ma_rows: int = settings.MOVING_AVERAGE_ROWS,
-                  rsi_rows: int = settings.RSI_ROWS) -> DataFrame:
+                  rsi_rows: int = settings.RSI_ROWS,
+                  history_start: dt.date = settings.BACKFILL_START) -> DataFrame:
     """Signal rows from ``since`` on, equal to the full mart's rows for those hours.
 
     Frames count rows, so the first rows in range need up to ``ma_rows - 1``
     earlier rows (and ``rsi_rows`` for the RSI changes). Candles are read from
     a lookback of twice that many hours, a filter that reaches the parquet
-    scan. A pair with at least that many rows inside the lookback gets exact
-    values from it; a pair with gaps there is recomputed from its full history.
+    scan. A pair with at least that many rows before ``since`` inside the
+    lookback gets exact values from it. Pairs with gaps there are retried with
+    a lookback four times longer, reading only that suffix of the table, until
+    the lookback reaches ``history_start`` (no candle is older), where a pair's
+    whole history is read. Each retry costs one small count on the driver.
     """
     need = max(ma_rows - 1, rsi_rows)
     since_col = F.lit(since).cast("timestamp_ntz")
-    lookback = F.lit(since - dt.timedelta(hours=2 * need)).cast("timestamp_ntz")
     fx = M.stg_fx_rates(raw_fx_rates)
     coins = M.stg_coins(target_coins)
-
-    recent = M.stg_crypto_prices(raw_klines.where(F.col("open_time") >= lookback))
-    coverage = recent.groupBy("symbol").agg(
-        F.count_if(F.col("price_timestamp") < since_col).alias("_before"),
-        F.count_if(F.col("price_timestamp") >= since_col).alias("_in_range"))
-    covered = coverage.where((F.col("_before") >= need) & (F.col("_in_range") > 0)).select("symbol")
-    short = coverage.where((F.col("_before") < need) & (F.col("_in_range") > 0)).select("symbol")
-
-    # ``recent`` and ``covered`` are both partitioned by pair: no shuffle here.
-    fast = M.fct_crypto_signals(M.int_hourly_prices_converted(
-        recent.join(covered, "symbol", "left_semi"), fx, coins))
-    full_prices = M.stg_crypto_prices(
-        raw_klines.join(broadcast_if_small(short), "symbol", "left_semi"))
-    slow = M.fct_crypto_signals(M.int_hourly_prices_converted(full_prices, fx, coins))
-    return (fast.unionByName(slow)
-            .where(F.col("price_timestamp") >= since_col)
-            .select(*M.FCT_CRYPTO_SIGNALS))
+    oldest = dt.datetime.combine(history_start, dt.time())
+    hours = 2 * need
+    pending = None
+    parts = []
+    while True:
+        lookback = since - dt.timedelta(hours=hours)
+        complete = lookback <= oldest
+        raw = raw_klines if complete else raw_klines.where(
+            F.col("open_time") >= F.lit(lookback).cast("timestamp_ntz"))
+        if pending is not None:
+            raw = raw.join(broadcast_if_small(pending), "symbol", "left_semi")
+        recent = M.stg_crypto_prices(raw)
+        coverage = recent.groupBy("symbol").agg(
+            F.count_if(F.col("price_timestamp") < since_col).alias("_before"),
+            F.count_if(F.col("price_timestamp") >= since_col).alias("_in_range"))
+        enough = F.lit(True) if complete else F.col("_before") >= need
+        covered = coverage.where(enough & (F.col("_in_range") > 0)).select("symbol")
+        # ``recent`` and ``covered`` are both partitioned by pair: no shuffle here.
+        parts.append(M.fct_crypto_signals(M.int_hourly_prices_converted(
+            recent.join(covered, "symbol", "left_semi"), fx, coins)))
+        if complete:
+            break
+        short = coverage.where(~enough & (F.col("_in_range") > 0)).select("symbol")
+        if short.limit(1).count() == 0:
+            break
+        pending = short
+        hours *= 4
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.where(F.col("price_timestamp") >= since_col).select(*M.FCT_CRYPTO_SIGNALS)
