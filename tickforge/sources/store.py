@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,9 +61,12 @@ class KeyedTable:
         batches = self._batches()
         if batches is None:
             return self.base.select(*cols)
-        newest = batches.groupBy(*self.keys).agg(F.max("batch_id").alias("_newest"))
-        winners = batches.join(newest, self.keys).where(F.col("batch_id") == F.col("_newest"))
-        kept = self.base.join(broadcast_if_small(newest.select(*self.keys)), self.keys, "left_anti")
+        # rank keeps every row of a key's newest batch (a batch may repeat a row)
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
+        winners = (batches.withColumn("_rank", F.rank().over(newest_first))
+                   .where(F.col("_rank") == 1))
+        batch_keys = batches.select(*self.keys).distinct()
+        kept = self.base.join(broadcast_if_small(batch_keys), self.keys, "left_anti")
         return kept.select(*cols).unionByName(winners.select(*cols))
 
     def compact(self, path: str) -> DataFrame:
