@@ -176,3 +176,19 @@ def test_signals_since_equals_full_mart_with_gaps(spark):
         F.col("price_timestamp") >= F.lit(since).cast("timestamp_ntz"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))
     assert got.count() == 90
+
+
+def test_pair_summary_by_hand(spark):
+    hours = [0, 1, 2, 20, 26, 27]
+    closes = [10.0, 11.0, 8.0, 9.0, 12.0, None]
+    rows = [("AAAUSDT", dt.datetime(2025, 1, 1) + dt.timedelta(hours=h), 1.0, c and c + 1, c and c - 1, c)
+            for h, c in zip(hours, closes)]
+    prices = spark.createDataFrame(rows, SCHEMA).withColumn("volume_crypto", F.lit(2.0))
+    fx = spark.createDataFrame([], "fx_date date, usd_ngn_rate double, target_currency string")
+    coins = spark.createDataFrame([], "coin_id string, coin_name string, symbol string, market_cap_rank int, image_url string")
+    r = M.pair_summary_24h(M.int_hourly_prices_converted(prices, fx, coins)).first().asDict()
+    # last hour is 27 (NULL close); the window is hours 4..27; 24 hours before is hour 3 -> close at hour 2
+    assert r["last_price_timestamp"] == dt.datetime(2025, 1, 2, 3)
+    assert r["last_price_usd"] is None and r["price_24h_ago_usd"] == 8.0
+    assert r["change_24h_pct"] is None
+    assert (r["high_24h_usd"], r["low_24h_usd"], r["volume_24h"], r["n_candles_24h"]) == (13.0, 8.0, 6.0, 3)

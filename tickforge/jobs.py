@@ -228,6 +228,11 @@ def daily_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_table(built, f"{new_run_dir(spark, 'daily_candles')}/daily_candles")
 
 
+def pair_summary_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair: latest price in USD and NGN and its 24-hour change, range and volume."""
+    return models.pair_summary_24h(_stg(spark, tables_dir)["int_hourly_prices_converted"])
+
+
 def run_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the four marts in one go and report their sizes."""
     return marts.run_marts(spark, read_tables(spark, tables_dir), new_run_dir(spark, "run_marts"))

@@ -6,7 +6,7 @@ from the stored tables: scan, rename, dedup, two broadcast joins, windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge import settings
@@ -28,6 +28,9 @@ FCT_PRICE_HISTORY = ["symbol", "coin_name", "price_timestamp", "open_usd", "high
                      "usd_ngn_rate"]
 DAILY_CANDLES = ["symbol", "coin_name", "price_date", "open_usd", "high_usd", "low_usd", "close_usd",
                  "volume_crypto", "n_hours", "usd_ngn_rate", "close_ngn"]
+PAIR_SUMMARY_24H = ["symbol", "coin_name", "last_price_timestamp", "last_price_usd", "last_price_ngn",
+                    "price_24h_ago_usd", "change_24h_pct", "high_24h_usd", "low_24h_usd",
+                    "volume_24h", "n_candles_24h"]
 FCT_CRYPTO_SIGNALS = ["symbol", "coin_name", "price_timestamp", "price_usd", "price_ngn",
                       "usd_ngn_rate", "volume_crypto", "moving_avg_7d_usd",
                       "hourly_volatility_pct", "rsi_14h", "trend_signal"]
@@ -150,3 +153,33 @@ def daily_candles(hourly: DataFrame) -> DataFrame:
         F.max("usd_ngn_rate").alias("usd_ngn_rate"))
     return (daily.withColumn("close_ngn", F.col("close_usd") * F.col("usd_ngn_rate"))
             .select(*DAILY_CANDLES))
+
+
+def pair_summary_24h(hourly: DataFrame) -> DataFrame:
+    """Per pair, the latest price and its last 24 hours, for a market overview.
+
+    The window is the candles opening in (last - 24h, last], where ``last`` is
+    the pair's latest stored hour. ``price_24h_ago_usd`` is the close of the
+    latest candle opening at or before ``last - 24h`` (NULL without one), and
+    ``change_24h_pct`` the percent change from it (NULL when it is NULL or 0).
+    The per-pair latest hour is a window over the pair partitioning the
+    candles already have, so the summary adds no shuffle.
+    """
+    last = F.max("price_timestamp").over(Window.partitionBy("symbol"))
+    df = hourly.withColumn("_last", last)
+    cutoff = F.col("_last") - F.expr("INTERVAL 24 HOURS")
+    recent = F.col("price_timestamp") > cutoff
+    ts = F.col("price_timestamp")
+    summary = df.groupBy("symbol").agg(
+        F.max("coin_name").alias("coin_name"),
+        F.max("price_timestamp").alias("last_price_timestamp"),
+        F.max_by("price_usd", ts).alias("last_price_usd"),
+        F.max_by("price_ngn", ts).alias("last_price_ngn"),
+        F.max_by(F.when(~recent, F.col("price_usd")), F.when(~recent, ts)).alias("price_24h_ago_usd"),
+        F.max(F.when(recent, F.col("high_price"))).alias("high_24h_usd"),
+        F.min(F.when(recent, F.col("low_price"))).alias("low_24h_usd"),
+        F.sum(F.when(recent, F.col("volume_crypto"))).alias("volume_24h"),
+        F.count_if(recent).cast("bigint").alias("n_candles_24h"))
+    change = F.try_divide(F.col("last_price_usd") - F.col("price_24h_ago_usd"),
+                          F.nullif(F.col("price_24h_ago_usd"), F.lit(0.0))) * F.lit(100.0)
+    return summary.withColumn("change_24h_pct", change).select(*PAIR_SUMMARY_24H)

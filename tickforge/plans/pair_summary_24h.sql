@@ -1,0 +1,36 @@
+WITH prices AS (
+    SELECT symbol, open_time AS price_timestamp, high AS high_price, low AS low_price,
+           close AS price_usd, volume AS volume_crypto
+    FROM raw_klines
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, open_time
+        ORDER BY close_time DESC NULLS LAST, close DESC NULLS LAST, high DESC NULLS LAST,
+                 low DESC NULLS LAST, open DESC NULLS LAST, volume DESC NULLS LAST) = 1
+), fx AS (
+    SELECT date AS fx_date, rate AS usd_ngn_rate
+    FROM raw_fx_rates
+    QUALIFY row_number() OVER (PARTITION BY date ORDER BY loaded_at DESC, rate DESC) = 1
+), coins AS (
+    SELECT DISTINCT binance_symbol AS symbol, name AS coin_name FROM target_coins
+), hourly AS (
+    SELECT p.*, c.coin_name, p.price_usd * f.usd_ngn_rate AS price_ngn,
+           max(p.price_timestamp) OVER (PARTITION BY p.symbol) AS last_ts
+    FROM prices p
+    LEFT JOIN fx f ON CAST(p.price_timestamp AS DATE) = f.fx_date
+    LEFT JOIN coins c ON p.symbol = c.symbol
+), summary AS (
+    SELECT symbol, max(coin_name) AS coin_name, max(price_timestamp) AS last_price_timestamp,
+           first(price_usd ORDER BY price_timestamp DESC) AS last_price_usd,
+           first(price_ngn ORDER BY price_timestamp DESC) AS last_price_ngn,
+           first(price_usd ORDER BY price_timestamp DESC)
+               FILTER (WHERE price_timestamp <= last_ts - INTERVAL 24 HOUR) AS price_24h_ago_usd,
+           max(high_price) FILTER (WHERE price_timestamp > last_ts - INTERVAL 24 HOUR) AS high_24h_usd,
+           min(low_price) FILTER (WHERE price_timestamp > last_ts - INTERVAL 24 HOUR) AS low_24h_usd,
+           sum(volume_crypto) FILTER (WHERE price_timestamp > last_ts - INTERVAL 24 HOUR) AS volume_24h,
+           count(*) FILTER (WHERE price_timestamp > last_ts - INTERVAL 24 HOUR) AS n_candles_24h
+    FROM hourly GROUP BY symbol
+)
+SELECT symbol, coin_name, last_price_timestamp, last_price_usd, last_price_ngn, price_24h_ago_usd,
+       (last_price_usd - price_24h_ago_usd) / nullif(price_24h_ago_usd, 0) * 100.0 AS change_24h_pct,
+       high_24h_usd, low_24h_usd, volume_24h, n_candles_24h
+FROM summary
