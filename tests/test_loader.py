@@ -12,6 +12,8 @@ from tickforge.sources.schemas import (FX_RESPONSES, KLINE_PAGES, MARKET_RESPONS
                                        RAW_KLINES, TARGET_COINS)
 
 NOW = dt.datetime(2026, 4, 2, 0, 0)
+# Coins, listings, rates and pages here are made up for the tests; one page is
+# deliberately corrupted (a price of "x") to check whole-page rejection.
 
 
 def _exchange(symbols):

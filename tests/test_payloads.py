@@ -7,6 +7,8 @@ from tickforge.sources import payloads as P
 from tickforge.sources.schemas import FX_RESPONSES, KLINE_PAGES, MARKET_RESPONSES
 
 FETCHED = dt.datetime(2026, 3, 1, 12, 0)
+# All payloads below are made up for the tests; several are deliberately corrupted
+# (bad numbers, HTML error pages, truncated candles) to exercise the rejects.
 
 
 def _candle(open_ms, close="11", vol="5"):

@@ -12,6 +12,9 @@ from tickforge.streaming import candle_ingest
 from tickforge.streaming import hourly_candles as trade_stream
 
 
+# The pages below are made up for the test; page 3 is deliberately corrupted.
+
+
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
