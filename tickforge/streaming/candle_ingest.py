@@ -1,18 +1,19 @@
 """Streaming ingest of landed candle pages into a keyed candle table.
 
 Pages are read as a file stream with a declared schema. Each micro-batch is
-decoded, its rejected pages are written apart, and its candles are appended
-as one batch of a keyed table. A key's stored candle is the one from the page
-fetched last (then the greater page_id), resolved when the table is read, so
-the result does not depend on micro-batch boundaries or file arrival order,
-and a replayed micro-batch (same batch id) rewrites the same files. The
-checkpoint records which files were processed, so a restart continues where
-the previous run stopped.
+decoded, its rejected pages are written apart, and its winning candle per
+(symbol, open_time) is appended as one batch of a keyed table. A key's stored
+candle is the one from the page fetched last (then the greater page_id); the
+same rule picks the winner within a batch and across batches when the table
+is read, so the result does not depend on micro-batch boundaries or file
+arrival order, and a replayed micro-batch (same batch id) rewrites the same
+files. The checkpoint records which files were processed, so a restart
+continues where the previous run stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickforge.operators.candles import CANDLE_COLUMNS
@@ -30,6 +31,14 @@ def page_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parqu
     return reader.parquet(landing_dir)
 
 
+def _winners(candles: DataFrame) -> DataFrame:
+    """Per (symbol, open_time), the candle of the latest fetched page (then greater page_id)."""
+    latest = Window.partitionBy("symbol", "open_time").orderBy(F.col("fetched_at").desc(),
+                                                              F.col("page_id").desc())
+    return (candles.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
+            .drop("_rn"))
+
+
 def _write_micro_batch(store_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = payloads.classify_kline_pages(batch).persist()
@@ -38,7 +47,7 @@ def _write_micro_batch(store_dir: str):
              .select("page_id", "symbol", "fetched_at", "http_status", "reason")
              .write.mode("overwrite").parquet(f"{store_dir}/rejected/batch_id={batch_id}"))
             candles = payloads.explode_candles(classified).select(*_VERSION_COLUMNS)
-            (candles.write.mode("overwrite")
+            (_winners(candles).write.mode("overwrite")
              .parquet(f"{store_dir}/candles/batch_id={batch_id}"))
         finally:
             classified.unpersist()
