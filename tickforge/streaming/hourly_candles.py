@@ -65,11 +65,23 @@ def stream_hourly_candles(spark: SparkSession, landing_dir: str, store_dir: str,
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, batch_id)
 
-    query = (streaming_candles(trade_stream(spark, landing_dir, file_glob, files_per_batch),
-                               lateness)
-             .writeStream.outputMode("update")
-             .foreachBatch(upsert)
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
-             .start())
+    writer = (streaming_candles(trade_stream(spark, landing_dir, file_glob, files_per_batch),
+                                lateness)
+              .writeStream.outputMode("update")
+              .foreachBatch(upsert)
+              .option("checkpointLocation", checkpoint_dir)
+              .trigger(availableNow=True))
+    # A trailing batch without data would only evict expired state, which the
+    # next run's first batch does anyway; the query keeps the setting it
+    # starts with, so the session's own value is restored right after.
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        query = writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
     query.awaitTermination()
