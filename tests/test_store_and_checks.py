@@ -77,3 +77,22 @@ def test_ensure_table_creates_once_and_keeps_rows(spark, scratch):
     spark.createDataFrame([_k("A", 0, 1.0)], RAW_KLINES).write.mode("append").parquet(path)
     again = ensure_table(spark, path, RAW_KLINES)
     assert again.schema == RAW_KLINES and again.count() == 1
+
+
+def test_month_partitioned_keyed_table(spark, scratch):
+    from pyspark.sql import functions as F
+    month = ("open_month", lambda: F.trunc(F.to_date(F.col("open_time")), "month"))
+    feb = T + dt.timedelta(days=40)
+    base_rows = [_k("A", 0, 1.0), _k("A", 0, 1.0), _k("A", 1, 1.0), ("A", feb, 1.0, 2.0, 0.5, 1.0, 3.0, feb)]
+    base = spark.createDataFrame(base_rows, RAW_KLINES)
+    table = KeyedTable(spark, f"{scratch}/t", RAW_KLINES, ["symbol", "open_time"], base=base, partition=month)
+    table.write_batch(spark.createDataFrame([_k("A", 1, 9.0)], RAW_KLINES))
+    expected = sorted([_k("A", 0, 1.0), _k("A", 0, 1.0), _k("A", 1, 9.0), base_rows[3]])
+    assert _rows(table.read()) == expected
+    compacted = table.compact(f"{scratch}/c")
+    assert sorted(tuple(r)[:8] for r in compacted.select(*RAW_KLINES.fieldNames()).collect()) == expected
+    again = KeyedTable(spark, f"{scratch}/t2", RAW_KLINES, ["symbol", "open_time"],
+                       base=compacted, partition=month)
+    again.write_batch(spark.createDataFrame([_k("A", 0, 5.0)], RAW_KLINES))
+    plan = again.read()
+    assert sorted(_rows(plan)) == sorted([_k("A", 0, 5.0), _k("A", 1, 9.0), base_rows[3]])

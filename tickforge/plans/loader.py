@@ -22,6 +22,11 @@ from tickforge.sources import payloads, schemas
 from tickforge.sources.store import KeyedTable
 
 
+def opening_month() -> F.Column:
+    """The first day of the month a candle opens in: the candle table's partition."""
+    return F.trunc(F.to_date(F.col("open_time")), "month")
+
+
 @dataclass
 class CandleSync:
     """What one candle sync wrote: loaded rows, per-pair summary and rejected pages."""
@@ -44,7 +49,7 @@ def sync_candles(spark: SparkSession, raw_klines: DataFrame, target_coins: DataF
     payloads.rejected_kline_pages(pages).write.mode("overwrite").parquet(rejected_path)
     candidates = inc.candidate_candles(target_coins, raw_klines, pages, start_ms)
     table = KeyedTable(spark, f"{run_dir}/raw_klines", schemas.RAW_KLINES, ["symbol", "open_time"],
-                       base=raw_klines)
+                       base=raw_klines, partition=("open_month", opening_month))
     batch_id = table.write_batch(inc.candles_to_load(candidates, page_limit))
     loaded = spark.read.schema(schemas.RAW_KLINES).parquet(f"{table.root}/batch_id={batch_id}")
     summary = inc.load_summary(target_coins, loaded, pages)

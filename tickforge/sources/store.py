@@ -6,11 +6,17 @@ costs only the batch; replaying a batch id overwrites that batch, so a retried
 write is idempotent. Reading resolves each key to the newest batch holding
 it; base rows whose key no batch holds are kept unchanged, repeats included.
 ``compact`` folds the batches into a new base at a new path.
+
+A table may name a partition column derived from its key (for candles, the
+month of the opening hour). Base rows in partitions no batch touches then
+pass through untouched: no join, and no read at all when a caller filters
+them out. Only the touched partitions meet the batch keys. ``compact`` writes
+the base partitioned by that column, so those filters prune whole folders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,12 +29,14 @@ class KeyedTable:
     """A keyed table: ``base`` rows plus upsert batches stored under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 keys: Sequence[str], base: DataFrame | None = None):
+                 keys: Sequence[str], base: DataFrame | None = None,
+                 partition: tuple[str, Callable[[], F.Column]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.base = base if base is not None else spark.createDataFrame([], schema)
+        self.partition = partition
 
     def _batches(self) -> DataFrame | None:
         schema = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
@@ -66,10 +74,24 @@ class KeyedTable:
         winners = (batches.withColumn("_rank", F.rank().over(newest_first))
                    .where(F.col("_rank") == 1))
         batch_keys = batches.select(*self.keys).distinct()
-        kept = self.base.join(broadcast_if_small(batch_keys), self.keys, "left_anti")
-        return kept.select(*cols).unionByName(winners.select(*cols))
+        if self.partition is None:
+            kept = self.base.join(broadcast_if_small(batch_keys), self.keys, "left_anti")
+            return kept.select(*cols).unionByName(winners.select(*cols))
+        name, derive = self.partition
+        base = self.base if name in self.base.columns else self.base.withColumn(name, derive())
+        touched = [r[0] for r in batches.select(derive().alias(name)).distinct().collect()]
+        in_touched = F.col(name).isin(touched)
+        untouched = base.where(~in_touched | F.col(name).isNull())
+        replaced = base.where(in_touched).join(broadcast_if_small(batch_keys), self.keys, "left_anti")
+        return (untouched.select(*cols).unionByName(replaced.select(*cols))
+                .unionByName(winners.select(*cols)))
 
     def compact(self, path: str) -> DataFrame:
         """Write the resolved table to ``path`` as a new base and return it."""
-        self.read().write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(self.schema).parquet(path)
+        resolved = self.read()
+        if self.partition is None:
+            resolved.write.mode("overwrite").parquet(path)
+            return self.spark.read.schema(self.schema).parquet(path)
+        name, derive = self.partition
+        resolved.withColumn(name, derive()).write.mode("overwrite").partitionBy(name).parquet(path)
+        return self.spark.read.parquet(path)
