@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import SparkSession
 
 from tickforge.operators import incremental as inc
 from tickforge.operators import universe as uni

@@ -10,10 +10,6 @@ from tickforge import jobs
 DATA = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def _formatted(df) -> str:
     import contextlib
     import io

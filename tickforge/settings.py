@@ -43,4 +43,4 @@ PRICE_SCALE = 8
 TRADE_LATENESS = "73 hours"
 
 # Small-side broadcast guard: a side is broadcast only below this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
