@@ -39,15 +39,22 @@ def _nodes(text: str) -> list[tuple[str, str]]:
     return out
 
 
-def test_signal_mart_shuffles_candles_once(spark):
+def test_signal_mart_collapses_copies_before_shuffling(spark):
     from tickforge.plans import models as M
     text = _formatted(M.fct_crypto_signals(jobs.int_hourly_prices_converted(spark, DATA)))
     nodes = _nodes(text)
     candle_exchanges = [b for n, b in nodes if n == "Exchange" and "price_timestamp" in b]
-    candle_sorts = [b for n, b in nodes if n == "Sort" and "price_timestamp" in b]
-    assert len(candle_exchanges) == 1, text
+    assert len(candle_exchanges) == 2, text
+    # first: copies and versions cut to one per key in every task, then shuffled by key
     assert "hashpartitioning(symbol#" in candle_exchanges[0]
-    assert len(candle_sorts) == 1, text
+    assert re.search(r"hashpartitioning\(symbol#\d+, price_timestamp#\d+", candle_exchanges[0])
+    limits = [b for n, b in nodes if n == "WindowGroupLimit"]
+    assert any(b.rstrip().endswith("Partial") for b in limits)
+    # second: deduplicated rows by pair for all signal windows, sorted once
+    assert re.search(r"hashpartitioning\(symbol#\d+, \d+\)", candle_exchanges[1])
+    window_sorts = [b for n, b in nodes if n == "Sort" and "price_timestamp#" in b
+                    and "close_time" not in b.split("Arguments")[1]]
+    assert len(window_sorts) == 1, text
     assert len([n for n, _ in nodes if n == "BroadcastHashJoin"]) == 2
     assert "SortMergeJoin" not in text
 

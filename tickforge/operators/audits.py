@@ -16,12 +16,12 @@ def duplicate_candle_keys(raw_klines: DataFrame) -> DataFrame:
 
     ``n_records`` counts rows (exact repeats included), ``n_versions`` distinct
     rows over all eight columns (NULL equal to NULL), ``n_close_times``
-    distinct close times. Rows are shuffled once on the key; the per-version
-    and per-key aggregates then run in place.
+    distinct close times. Copies collapse in a partial aggregate before the
+    first shuffle, so a key repeated many times never lands whole in one
+    task; the second aggregate sees one row per version.
     """
     cols = raw_klines.columns
-    versions = (raw_klines.repartition("symbol", "open_time")
-                .groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")))
+    versions = raw_klines.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     per_key = versions.groupBy("symbol", "open_time").agg(
         F.sum("_n").alias("n_records"),
         F.count(F.lit(1)).alias("n_versions"),
@@ -41,11 +41,11 @@ def hourly_gaps(raw_klines: DataFrame) -> DataFrame:
 
     Per pair, consecutive distinct opening times more than an hour apart give
     one gap from the first to the last missing hour. Time before the first or
-    after the last candle is not a gap. One shuffle on symbol serves both the
-    distinct step and the ordered window.
+    after the last candle is not a gap. Repeats collapse in a partial
+    aggregate before the first shuffle; the ordered window then sees one row
+    per pair and hour.
     """
-    hours = (raw_klines.select("symbol", "open_time").repartition("symbol")
-             .distinct())
+    hours = raw_klines.select("symbol", "open_time").distinct()
     w = Window.partitionBy("symbol").orderBy("open_time")
     with_prev = hours.withColumn("_prev", F.lag("open_time").over(w))
     prev_ms = timestamp_to_epoch_ms("_prev")

@@ -15,10 +15,11 @@ def latest_candle_version(prices: DataFrame, symbol: str = "symbol",
     """One row per (symbol, hour): greatest close_time, then greatest close, high,
     low, open and volume (NULL lowest); exact repeats collapse.
 
-    Rows are first hash-partitioned by symbol only. The top-1 window and the
-    later per-pair signal windows then share this one shuffle and one sort.
-    A pair holds at most one row per hour plus a few versions, so a partition
-    per pair stays bounded however many pairs the table holds.
+    The top-1 filter sits right on the window, so Spark keeps one row per key
+    in every task before it shuffles on (symbol, hour): a key repeated by a
+    flood of copies costs one row per task, never one task holding the flood.
+    Later per-pair windows shuffle the deduplicated rows again on symbol; a
+    pair then holds one row per hour, so its partition stays bounded.
     """
     order = [F.col("close_time").desc_nulls_last(),
              F.col("price_usd").desc_nulls_last(),
@@ -27,8 +28,7 @@ def latest_candle_version(prices: DataFrame, symbol: str = "symbol",
              F.col("open_price").desc_nulls_last(),
              F.col("volume_crypto").desc_nulls_last()]
     w = Window.partitionBy(symbol, ts).orderBy(*order)
-    return (prices.repartition(symbol)
-            .withColumn("_rn", F.row_number().over(w))
+    return (prices.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1)
             .drop("_rn"))
 

@@ -53,8 +53,9 @@ def add_signals(prices: DataFrame, symbol: str = "symbol", ts: str = "price_time
     """Add ``moving_avg_7d_usd``, ``hourly_volatility_pct``, ``rsi_14h`` and
     ``trend_signal`` to hourly prices with one row per (symbol, ts).
 
-    All windows share one partitioning (symbol) and one order (ts), so the
-    plan adds no shuffle or sort beyond the one its input already has.
+    All windows share one partitioning (symbol) and one order (ts): one
+    shuffle and one sort for all of them, none when the input is already
+    partitioned by pair.
     """
     w = Window.partitionBy(symbol).orderBy(ts)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -16,10 +16,10 @@ from tickforge.plans import models as M
 def signals_from_ticks(ticks: DataFrame, raw_fx_rates: DataFrame, target_coins: DataFrame) -> DataFrame:
     """The signal mart over candles built from trades instead of stored candles.
 
-    Built candles hold each key once, so they skip the version dedup; they are
-    hash-partitioned by pair once for the signal windows.
+    Built candles hold each key once, so they skip the version dedup; the
+    signal windows shuffle them once by pair.
     """
-    candles = M.rename_prices(hourly_candles_from_ticks(ticks)).repartition("symbol")
+    candles = M.rename_prices(hourly_candles_from_ticks(ticks))
     hourly = M.int_hourly_prices_converted(candles, M.stg_fx_rates(raw_fx_rates),
                                            M.stg_coins(target_coins))
     return M.fct_crypto_signals(hourly)
@@ -73,9 +73,8 @@ def signals_since(raw_klines: DataFrame, raw_fx_rates: DataFrame, target_coins:
             F.count_if(F.col("price_timestamp") >= since_col).alias("_in_range"))
         enough = F.lit(True) if complete else F.col("_before") >= need
         covered = coverage.where(enough & (F.col("_in_range") > 0)).select("symbol")
-        # ``recent`` and ``covered`` are both partitioned by pair: no shuffle here.
         parts.append(M.fct_crypto_signals(M.int_hourly_prices_converted(
-            recent.join(covered, "symbol", "left_semi"), fx, coins)))
+            recent.join(broadcast_if_small(covered), "symbol", "left_semi"), fx, coins)))
         if complete:
             break
         short = coverage.where(~enough & (F.col("_in_range") > 0)).select("symbol")
