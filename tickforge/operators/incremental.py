@@ -69,17 +69,22 @@ def resume_cursors(target_coins: DataFrame, raw_klines: DataFrame,
 
 
 def candidate_candles(target_coins: DataFrame, raw_klines: DataFrame, pages: DataFrame,
-                      start_ms: int = settings.BACKFILL_START_MS) -> DataFrame:
+                      start_ms: int = settings.BACKFILL_START_MS,
+                      classified: DataFrame | None = None) -> DataFrame:
     """Candidate candles: one per (symbol, open_time) of tracked pairs past their cursor.
 
     Candidates are candles of loadable pages of tracked pairs opening at or
     after the pair's cursor; a key repeated across pages takes the candle of
     the latest fetched page (then the greater page_id). The top-1 per key
     shuffles on (symbol, open_time), so a pair with many pages still spreads.
+    ``classified`` may pass pages already run through ``classify_kline_pages``
+    so that bodies are parsed once per run.
     """
     cursors = broadcast_if_small(resume_cursors(target_coins, raw_klines, start_ms))
-    tracked = pages.join(cursors.select("symbol"), "symbol", "left_semi")
-    candles = explode_candles(classify_kline_pages(tracked))
+    if classified is None:
+        classified = classify_kline_pages(pages.join(cursors.select("symbol"), "symbol", "left_semi"))
+    tracked = classified.join(cursors.select("symbol"), "symbol", "left_semi")
+    candles = explode_candles(tracked)
     due = candles.join(cursors, "symbol").where(
         timestamp_to_epoch_ms("open_time") >= F.col("start_ms"))
     by_key = Window.partitionBy("symbol", "open_time").orderBy(F.col("fetched_at").desc(),
@@ -123,12 +128,14 @@ def candle_backlog(candidates: DataFrame, page_limit: int = settings.PAGE_LIMIT)
         "next_open_time")
 
 
-def load_summary(target_coins: DataFrame, loaded: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per tracked pair: rows loaded by the run (0 when none) and rejected status-200 pages."""
+def load_summary(target_coins: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per tracked pair: rows loaded by the run (0 when none) and rejected status-200 pages.
+
+    ``rejected`` is the run's quarantine list (page_id, symbol, http_status, reason).
+    """
     pairs = tracked_pairs(target_coins)
     counts = loaded.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
-    rejected = (classify_kline_pages(pages.where(F.col("http_status") == 200))
-                .where(F.col("reason") == "unparseable")
+    rejected = (rejected.where((F.col("http_status") == 200) & (F.col("reason") == "unparseable"))
                 .groupBy("symbol").agg(F.count(F.lit(1)).alias("_r")))
     out = pairs.join(counts, "symbol", "left").join(rejected, "symbol", "left")
     return out.select("symbol", F.coalesce("_n", F.lit(0).cast("bigint")).alias("n_rows"),

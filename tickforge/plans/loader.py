@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,18 +43,28 @@ def sync_candles(spark: SparkSession, raw_klines: DataFrame, target_coins: DataF
                  page_limit: int = settings.PAGE_LIMIT) -> CandleSync:
     """Load each tracked pair's next page of candles and upsert it.
 
-    Rejected pages are written apart with their page id and reason; the
-    loaded rows are upserted into ``raw_klines`` by (symbol, open_time).
+    Page bodies are parsed once: the parsed pages are kept (memory, then disk;
+    recomputed from lineage if an executor is lost) while rejected pages are
+    written apart with their page id and reason, and the loaded rows are
+    upserted into ``raw_klines`` by (symbol, open_time).
     """
     rejected_path = f"{run_dir}/rejected_kline_pages"
-    payloads.rejected_kline_pages(pages).write.mode("overwrite").parquet(rejected_path)
-    candidates = inc.candidate_candles(target_coins, raw_klines, pages, start_ms)
-    table = KeyedTable(spark, f"{run_dir}/raw_klines", schemas.RAW_KLINES, ["symbol", "open_time"],
-                       base=raw_klines, partition=("open_month", opening_month))
-    batch_id = table.write_batch(inc.candles_to_load(candidates, page_limit))
+    classified = payloads.classify_kline_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (classified.where(F.col("reason").isNotNull())
+         .select("page_id", "symbol", "fetched_at", "http_status", "reason")
+         .write.mode("overwrite").parquet(rejected_path))
+        candidates = inc.candidate_candles(target_coins, raw_klines, pages, start_ms,
+                                           classified=classified)
+        table = KeyedTable(spark, f"{run_dir}/raw_klines", schemas.RAW_KLINES,
+                           ["symbol", "open_time"], base=raw_klines,
+                           partition=("open_month", opening_month))
+        batch_id = table.write_batch(inc.candles_to_load(candidates, page_limit))
+    finally:
+        classified.unpersist()
     loaded = spark.read.schema(schemas.RAW_KLINES).parquet(f"{table.root}/batch_id={batch_id}")
-    summary = inc.load_summary(target_coins, loaded, pages)
     rejected = spark.read.parquet(rejected_path)
+    summary = inc.load_summary(target_coins, loaded, rejected)
     return CandleSync(loaded, summary, rejected, table)
 
 
