@@ -27,3 +27,21 @@ def test_matches_reference_sql_on_dirty_tables(spark, name):
     folder = f"{DATA_ROOT}/odd"
     expected = duckdb_result(folder, reference_sql_files()[name].read_text())
     assert_same_rows(getattr(jobs, name)(spark, folder), expected)
+
+
+ZONE_SENSITIVE = ["refresh_due", "refresh_universe", "universe_changes", "resume_cursors",
+                  "sync_candles", "decode_kline_pages", "hourly_gaps", "hourly_candles_from_ticks",
+                  "signals_since", "candles_without_rate", "int_hourly_prices_converted",
+                  "pair_summary_24h", "daily_candles", "stream_hourly_candles"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_the_session_zone(spark, name):
+    folder = f"{DATA_ROOT}/sf0.01"
+    expected = duckdb_result(folder, reference_sql_files()[name].read_text())
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(getattr(jobs, name)(spark, folder), expected)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

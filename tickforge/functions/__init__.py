@@ -14,5 +14,6 @@ from tickforge.functions.columns import (
     parse_number,
     price_units,
     safe_divide,
+    timestamp_literal,
     timestamp_to_epoch_ms,
 )

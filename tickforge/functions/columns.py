@@ -65,9 +65,18 @@ def iso_date(d: Column | str) -> Column:
     return F.date_format(_col(d), "yyyy-MM-dd")
 
 
+def timestamp_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal holding exactly ``value``'s wall-clock time.
+
+    Built from text: a Python datetime literal would pass through the session
+    time zone and shift the wall clock when that zone is not UTC.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def age(now: dt.datetime, ts: Column | str) -> Column:
     """Time from ``ts`` to ``now`` as a day-time interval."""
-    return F.lit(now).cast("timestamp_ntz") - _col(ts)
+    return timestamp_literal(now) - _col(ts)
 
 
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date, name: str = "date") -> DataFrame:

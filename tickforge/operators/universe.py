@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge import settings
-from tickforge.functions import age
+from tickforge.functions import age, timestamp_literal
 from tickforge.sources.payloads import decode_market_listing, latest_response, tradable_pairs
 from tickforge.sources.tables import upsert
 
@@ -56,7 +56,7 @@ def select_top_coins(responses: DataFrame, depth: int = settings.LISTING_DEPTH,
 def chosen_coins(responses: DataFrame, now: dt.datetime, **kwargs) -> DataFrame:
     """The selected coins as ``target_coins`` rows stamped with ``now``."""
     top = select_top_coins(responses, **kwargs)
-    return top.withColumn("updated_at", F.lit(now).cast("timestamp_ntz")).select(*TARGET_COIN_COLUMNS)
+    return top.withColumn("updated_at", timestamp_literal(now)).select(*TARGET_COIN_COLUMNS)
 
 
 def refresh_universe(target_coins: DataFrame, responses: DataFrame, now: dt.datetime,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickforge import settings
+from tickforge.functions import timestamp_literal
 from tickforge.operators.candles import hourly_candles_from_ticks
 from tickforge.operators.joins import broadcast_if_small
 from tickforge.plans import models as M
@@ -53,7 +54,7 @@ def signals_since(raw_klines: DataFrame, raw_fx_rates: DataFrame, target_coins:
     whole history is read. Each retry costs one small count on the driver.
     """
     need = max(ma_rows - 1, rsi_rows)
-    since_col = F.lit(since).cast("timestamp_ntz")
+    since_col = timestamp_literal(since)
     fx = M.stg_fx_rates(raw_fx_rates)
     coins = M.stg_coins(target_coins)
     oldest = dt.datetime.combine(history_start, dt.time())
@@ -64,7 +65,7 @@ def signals_since(raw_klines: DataFrame, raw_fx_rates: DataFrame, target_coins:
         lookback = since - dt.timedelta(hours=hours)
         complete = lookback <= oldest
         raw = raw_klines if complete else raw_klines.where(
-            F.col("open_time") >= F.lit(lookback).cast("timestamp_ntz"))
+            F.col("open_time") >= timestamp_literal(lookback))
         if pending is not None:
             raw = raw.join(broadcast_if_small(pending), "symbol", "left_semi")
         recent = M.stg_crypto_prices(raw)
