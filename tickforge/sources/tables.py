@@ -16,6 +16,16 @@ def scan_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{tables_dir}/{name}.parquet")
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read the parquet table at ``path``, or an empty one with ``schema`` if none exists yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+    return spark.createDataFrame([], schema)
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read the table at ``path``, creating it empty with ``schema`` if absent.
 

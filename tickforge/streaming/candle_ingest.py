@@ -15,11 +15,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickforge.operators.candles import CANDLE_COLUMNS
 from tickforge.sources import payloads, schemas
+from tickforge.sources.tables import read_or_empty
 
 _VERSION_COLUMNS = CANDLE_COLUMNS + ["fetched_at", "page_id"]
+_VERSION_SCHEMA = T.StructType(
+    list(schemas.RAW_KLINES.fields)
+    + [T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("page_id", T.LongType())])
+_REJECT_SCHEMA = T.StructType([
+    T.StructField("page_id", T.LongType()), T.StructField("symbol", T.StringType()),
+    T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("http_status", T.IntegerType()),
+    T.StructField("reason", T.StringType())])
 
 
 def page_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
@@ -67,7 +76,7 @@ def ingest_pages(spark: SparkSession, landing_dir: str, store_dir: str, checkpoi
 
 def stored_candles(spark: SparkSession, store_dir: str) -> DataFrame:
     """The keyed candle table: per (symbol, open_time), the latest fetched page's candle."""
-    versions = spark.read.parquet(f"{store_dir}/candles")
+    versions = read_or_empty(spark, f"{store_dir}/candles", _VERSION_SCHEMA)
     newest = versions.groupBy("symbol", "open_time").agg(
         F.max_by(F.struct(*CANDLE_COLUMNS), F.struct("fetched_at", "page_id")).alias("_c"))
     return newest.select("_c.*").select(*CANDLE_COLUMNS)
@@ -75,4 +84,4 @@ def stored_candles(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def rejected_pages(spark: SparkSession, store_dir: str) -> DataFrame:
     """Pages the stream could not load, with their page_id and reason."""
-    return spark.read.parquet(f"{store_dir}/rejected").drop("batch_id")
+    return read_or_empty(spark, f"{store_dir}/rejected", _REJECT_SCHEMA)
