@@ -192,3 +192,14 @@ def test_pair_summary_by_hand(spark):
     assert r["last_price_usd"] is None and r["price_24h_ago_usd"] == 8.0
     assert r["change_24h_pct"] is None
     assert (r["high_24h_usd"], r["low_24h_usd"], r["volume_24h"], r["n_candles_24h"]) == (13.0, 8.0, 6.0, 3)
+
+
+def test_pair_returns_by_hand(spark):
+    rows = [("AAAUSDT", dt.datetime(2025, 1, 1, h), 1.0, 1.0, 1.0, c) for h, c in [(0, 10.0), (1, 11.0), (2, None), (3, 12.0)]]
+    rows += [("AAAUSDT", dt.datetime(2025, 1, 2, 0), 1.0, 1.0, 1.0, 9.0)]
+    prices = spark.createDataFrame(rows, SCHEMA).withColumn("volume_crypto", F.lit(1.0))
+    out = [r.asDict() for r in M.pair_returns(prices).orderBy("price_date").collect()]
+    assert out[0]["close_usd"] == 12.0 and out[0]["prev_close_usd"] is None and out[0]["daily_return"] is None
+    assert out[0]["n_returns"] == 1 and out[0]["realized_volatility"] == pytest.approx(0.1)
+    assert out[1]["prev_close_usd"] == 12.0 and out[1]["daily_return"] == pytest.approx(-0.25)
+    assert out[1]["n_returns"] == 1 and out[1]["realized_volatility"] == pytest.approx(0.25)

@@ -233,6 +233,11 @@ def pair_summary_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.pair_summary_24h(_stg(spark, tables_dir)["int_hourly_prices_converted"])
 
 
+def pair_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair and day: daily return and realised volatility from hourly closes."""
+    return models.pair_returns(_stg(spark, tables_dir)["stg_crypto_prices"])
+
+
 def run_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the four marts in one go and report their sizes."""
     return marts.run_marts(spark, read_tables(spark, tables_dir), new_run_dir(spark, "run_marts"))

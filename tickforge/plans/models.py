@@ -31,6 +31,8 @@ DAILY_CANDLES = ["symbol", "coin_name", "price_date", "open_usd", "high_usd", "l
 PAIR_SUMMARY_24H = ["symbol", "coin_name", "last_price_timestamp", "last_price_usd", "last_price_ngn",
                     "price_24h_ago_usd", "change_24h_pct", "high_24h_usd", "low_24h_usd",
                     "volume_24h", "n_candles_24h"]
+PAIR_RETURNS = ["symbol", "price_date", "close_usd", "prev_close_usd", "daily_return",
+                "realized_volatility", "n_returns"]
 FCT_CRYPTO_SIGNALS = ["symbol", "coin_name", "price_timestamp", "price_usd", "price_ngn",
                       "usd_ngn_rate", "volume_crypto", "moving_avg_7d_usd",
                       "hourly_volatility_pct", "rsi_14h", "trend_signal"]
@@ -183,3 +185,31 @@ def pair_summary_24h(hourly: DataFrame) -> DataFrame:
     change = F.try_divide(F.col("last_price_usd") - F.col("price_24h_ago_usd"),
                           F.nullif(F.col("price_24h_ago_usd"), F.lit(0.0))) * F.lit(100.0)
     return summary.withColumn("change_24h_pct", change).select(*PAIR_SUMMARY_24H)
+
+
+def pair_returns(hourly: DataFrame) -> DataFrame:
+    """Per pair and UTC day: close, previous stored day's close, return and realised volatility.
+
+    Hourly returns are close over the previous stored hour's close minus 1, a
+    NULL when either close is NULL or the previous close is 0; each return
+    belongs to the day of its later hour. ``realized_volatility`` is the square
+    root of the day's sum of squared hourly returns and ``n_returns`` their
+    count. ``daily_return`` compares the day's last close with the previous
+    stored day's last close. One shuffle by pair serves the hourly window, the
+    daily grouping and the daily window.
+    """
+    by_hour = Window.partitionBy("symbol").orderBy("price_timestamp")
+    prev = F.lag("price_usd").over(by_hour)
+    hourly_return = F.try_divide(F.col("price_usd"), F.nullif(prev, F.lit(0.0))) - F.lit(1.0)
+    rows = hourly.select("symbol", "price_timestamp", "price_usd",
+                         hourly_return.alias("_r"), F.to_date("price_timestamp").alias("price_date"))
+    daily = rows.groupBy("symbol", "price_date").agg(
+        F.max_by("price_usd", "price_timestamp").alias("close_usd"),
+        F.sqrt(F.sum(F.col("_r") * F.col("_r"))).alias("realized_volatility"),
+        F.count("_r").alias("n_returns"))
+    by_day = Window.partitionBy("symbol").orderBy("price_date")
+    prev_close = F.lag("close_usd").over(by_day)
+    out = (daily.withColumn("prev_close_usd", prev_close)
+           .withColumn("daily_return", F.try_divide(F.col("close_usd"), F.nullif(F.col("prev_close_usd"), F.lit(0.0)))
+                       - F.lit(1.0)))
+    return out.select(*PAIR_RETURNS)
