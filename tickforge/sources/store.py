@@ -35,6 +35,7 @@ class KeyedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
+        self.has_base = base is not None
         self.base = base if base is not None else spark.createDataFrame([], schema)
         self.partition = partition
 
@@ -73,6 +74,8 @@ class KeyedTable:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
         winners = (batches.withColumn("_rank", F.rank().over(newest_first))
                    .where(F.col("_rank") == 1))
+        if not self.has_base:
+            return winners.select(*cols)
         batch_keys = batches.select(*self.keys).distinct()
         if self.partition is None:
             kept = self.base.join(broadcast_if_small(batch_keys), self.keys, "left_anti")
