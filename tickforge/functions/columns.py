@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-_HOUR_MS = 3_600_000
 
 # Text forms accepted as numbers: an optional sign and digits, with an
 # optional fraction ("12", "-0.5", "3.", ".25"). Exponents, thousands
@@ -50,9 +49,13 @@ def timestamp_to_epoch_ms(ts: Column | str) -> Column:
 
 
 def hour_floor(ts: Column | str) -> Column:
-    """The opening hour of a zone-less timestamp."""
-    ms = timestamp_to_epoch_ms(ts)
-    return epoch_ms_to_timestamp(ms - F.pmod(ms, F.lit(_HOUR_MS)))
+    """The opening hour of a zone-less timestamp.
+
+    A one-hour tumbling window's start: Spark computes it with long
+    arithmetic on the zone-less value, so it is exact inside a session zone's
+    daylight-saving gap, unlike ``date_trunc``.
+    """
+    return F.window(_col(ts), "1 hour").start
 
 
 def calendar_day(ts: Column | str) -> Column:

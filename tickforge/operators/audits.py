@@ -50,7 +50,8 @@ def hourly_gaps(raw_klines: DataFrame) -> DataFrame:
     with_prev = hours.withColumn("_prev", F.lag("open_time").over(w))
     prev_ms = timestamp_to_epoch_ms("_prev")
     next_ms = timestamp_to_epoch_ms("open_time")
-    gaps = with_prev.where(F.col("_prev").isNotNull() & (next_ms - prev_ms > _HOUR_MS))
+    gaps = with_prev.where(F.col("_prev").isNotNull()
+                           & (F.col("open_time") - F.col("_prev") > F.expr("INTERVAL 1 HOUR")))
     start = F.col("_prev") + F.expr("INTERVAL 1 HOUR")
     end = F.col("open_time") - F.expr("INTERVAL 1 HOUR")
     span_ms = next_ms - prev_ms - F.lit(2 * _HOUR_MS)

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.functions import epoch_ms_to_timestamp, hour_floor, timestamp_to_epoch_ms
+from tickforge.functions import hour_floor
 
 CANDLE_COLUMNS = ["symbol", "open_time", "open", "high", "low", "close", "volume", "close_time"]
-_HOUR_LAST_MS = 3_599_999
+# A finished one-hour candle closes 59 minutes 59.999 seconds after it opens.
+_HOUR_LAST = "INTERVAL '0 00:59:59.999' DAY TO SECOND"
 
 
 def close_time_of(open_time: F.Column) -> F.Column:
     """Closing time of a finished one-hour candle: open time plus 59:59.999."""
-    return epoch_ms_to_timestamp(timestamp_to_epoch_ms(open_time) + F.lit(_HOUR_LAST_MS))
+    return open_time + F.expr(_HOUR_LAST)
 
 
 def exact_volume(quantity: F.Column) -> F.Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickforge import settings
-from tickforge.functions import date_spine, timestamp_to_epoch_ms
+from tickforge.functions import date_spine, epoch_ms_to_timestamp, timestamp_to_epoch_ms
 from tickforge.operators.candles import CANDLE_COLUMNS
 from tickforge.operators.joins import broadcast_if_small
 from tickforge.sources.payloads import classify_kline_pages, explode_candles
@@ -86,7 +86,7 @@ def candidate_candles(target_coins: DataFrame, raw_klines: DataFrame, pages: Dat
     tracked = classified.join(cursors.select("symbol"), "symbol", "left_semi")
     candles = explode_candles(tracked)
     due = candles.join(cursors, "symbol").where(
-        timestamp_to_epoch_ms("open_time") >= F.col("start_ms"))
+        F.col("open_time") >= epoch_ms_to_timestamp(F.col("start_ms")))
     by_key = Window.partitionBy("symbol", "open_time").orderBy(F.col("fetched_at").desc(),
                                                               F.col("page_id").desc())
     return (due.withColumn("_rn", F.row_number().over(by_key)).where(F.col("_rn") == 1)
