@@ -96,3 +96,18 @@ def test_month_partitioned_keyed_table(spark, scratch):
     again.write_batch(spark.createDataFrame([_k("A", 0, 5.0)], RAW_KLINES))
     plan = again.read()
     assert sorted(_rows(plan)) == sorted([_k("A", 0, 5.0), _k("A", 1, 9.0), base_rows[3]])
+
+
+def test_latest_candle_version_wins(spark):
+    from tickforge.plans.models import stg_crypto_prices
+    early, late = T + dt.timedelta(minutes=30), T + dt.timedelta(minutes=59, seconds=59)
+    rows = [("A", T, 1.0, 2.0, 0.5, 1.5, 3.0, early),
+            ("A", T, 1.0, 2.0, 0.5, 1.7, 3.0, late),
+            ("A", T, 1.0, 2.0, 0.5, 1.7, 3.0, late),
+            ("B", T, 1.0, 2.0, 0.5, None, 3.0, late),
+            ("B", T, 1.0, 2.0, 0.5, 1.2, 3.0, late),
+            ("B", T, 1.0, 2.0, 0.5, 1.1, 3.0, late),
+            ("C", T, 1.0, 2.0, 0.5, None, 3.0, late)]
+    got = {r["symbol"]: (r["price_usd"], r["close_time"])
+           for r in stg_crypto_prices(spark.createDataFrame(rows, RAW_KLINES)).collect()}
+    assert got == {"A": (1.7, late), "B": (1.2, late), "C": (None, late)}
