@@ -111,3 +111,26 @@ def test_latest_candle_version_wins(spark):
     got = {r["symbol"]: (r["price_usd"], r["close_time"])
            for r in stg_crypto_prices(spark.createDataFrame(rows, RAW_KLINES)).collect()}
     assert got == {"A": (1.7, late), "B": (1.2, late), "C": (None, late)}
+
+
+def test_csv_snapshot_round_trip(spark, scratch):
+    from tickforge.plans.marts import DIM_COINS_SCHEMA, FCT_FX_RATES_SCHEMA
+    from tickforge.sources.tables import read_csv_snapshot, write_csv_snapshot
+    # made-up coins and rates, with awkward text on purpose
+    coins = spark.createDataFrame([
+        ("AAAUSDT", "Alpha ", 1, None, True),
+        ("ŁIQUSDT", "Łiqu", None, "", False),
+        ("CCCUSDT", 'Gamma, "the third"', 15, "https://img.example/c.png?1", False)], DIM_COINS_SCHEMA)
+    rates = spark.createDataFrame([
+        (dt.date(2025, 1, 1), 1500.123456789, None),
+        (dt.date(2025, 1, 3), 1e-7, -1500.123456689),
+        (dt.date(2025, 1, 4), 0.0, -1e-7)], FCT_FX_RATES_SCHEMA)
+    for name, df, schema in (("dim_coins", coins, DIM_COINS_SCHEMA), ("fct_fx_rates", rates, FCT_FX_RATES_SCHEMA)):
+        path = f"{scratch}/{name}.csv"
+        write_csv_snapshot(df, path)
+        back = read_csv_snapshot(spark, path, schema)
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+        header = spark.read.text(path).first()["value"]
+        assert header == ",".join(schema.fieldNames())
+    text = "\n".join(r["value"] for r in spark.read.text(f"{scratch}/dim_coins.csv").collect())
+    assert "true" in text and "false" in text and "Alpha ," in text

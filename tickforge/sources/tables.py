@@ -94,5 +94,12 @@ def write_csv_snapshot(df: DataFrame, path: str) -> None:
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV snapshot back with the mart's declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    """Read a CSV snapshot back with the mart's declared schema.
+
+    An unquoted empty field reads as NULL and a quoted empty field as an empty
+    string. The reader's null marker is set to a NUL character, which the
+    parser returns for unquoted empty fields; with an empty-string marker both
+    cases would read as NULL.
+    """
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", "\u0000")
+            .option("mode", "FAILFAST").csv(path))
