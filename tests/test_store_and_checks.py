@@ -134,3 +134,17 @@ def test_csv_snapshot_round_trip(spark, scratch):
         assert header == ",".join(schema.fieldNames())
     text = "\n".join(r["value"] for r in spark.read.text(f"{scratch}/dim_coins.csv").collect())
     assert "true" in text and "false" in text and "Alpha ," in text
+
+
+def test_keyed_checks_equal_separate_checks(spark):
+    from tickforge.operators.quality import run_keyed_checks
+    # made-up rows with NULL keys, NULL values and repeated keys
+    rows = [("a", 1, 1.0), ("a", 1, None), ("a", 2, 3.0), (None, 1, 1.0), (None, 1, 2.0),
+            ("b", None, None), ("b", None, 1.0), ("c", 3, 1.0)]
+    df = spark.createDataFrame(rows, "k string, t int, v double")
+    checks = [Check("m", "not_null", ("k",)), Check("m", "not_null", ("t",)),
+              Check("m", "not_null", ("v",)), Check("m", "unique", ("k", "t"))]
+    fused = sorted(map(tuple, run_keyed_checks(df, checks, ["k", "t"]).collect()))
+    separate = sorted(map(tuple, run_checks(df, checks).collect()))
+    assert fused == separate
+    assert ("m", "k, t", "unique", 1, False) in fused

@@ -73,3 +73,35 @@ def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("passed", F.col("n_failures") == 0).select(*REPORT_COLUMNS)
+
+
+def run_keyed_checks(df: DataFrame, checks: Sequence[Check], key: Sequence[str]) -> DataFrame:
+    """Report rows for checks over one DataFrame in a single grouped pass.
+
+    Every unique check must be on ``key``; not-null checks may name any column.
+    Rows are grouped by ``key`` once (with a partial aggregate, and no shuffle
+    when the input is already partitioned by it); each group carries its row
+    count and its NULL counts, and one small global aggregate turns those into
+    failure counts.
+    """
+    key = list(key)
+    nn = [c for c in checks if c.kind == "not_null"]
+    uniq = [c for c in checks if c.kind == "unique"]
+    if any(list(c.columns) != key for c in uniq):
+        raise ValueError("unique checks must be on the grouping key")
+    groups = df.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(c.columns[0]).isNull()).alias(f"_z{i}") for i, c in enumerate(nn)])
+    complete = F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in key))
+    totals = groups.agg(
+        *[F.sum(f"_z{i}").cast("bigint").alias(f"_f{i}") for i in range(len(nn))],
+        F.count_if(complete & (F.col("_n") > 1)).cast("bigint").alias("_dup"))
+    rows = [F.struct(F.lit(c.model).alias("model"), F.lit(c.column_name).alias("column_name"),
+                     F.lit("not_null").alias("check_name"),
+                     F.coalesce(F.col(f"_f{i}"), F.lit(0).cast("bigint")).alias("n_failures"))
+            for i, c in enumerate(nn)]
+    rows += [F.struct(F.lit(c.model).alias("model"), F.lit(c.column_name).alias("column_name"),
+                      F.lit("unique").alias("check_name"), F.col("_dup").alias("n_failures"))
+             for c in uniq]
+    out = totals.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+    return out.withColumn("passed", F.col("n_failures") == 0).select(*REPORT_COLUMNS)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickforge.operators.indicators import add_signals
-from tickforge.operators.quality import Check, run_checks
+from tickforge.operators.quality import Check, run_checks, run_keyed_checks
 from tickforge.plans import models as M
 from tickforge.sources.tables import publish_table, publish_view, read_csv_snapshot, write_csv_snapshot
 
@@ -113,12 +114,19 @@ DECLARED_CHECKS = {
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """All thirteen declared checks, one report row each, every check always run.
 
-    The candle model and the price-history mart come from the same plan, so
-    Spark reuses one scan and shuffle of the candles for both.
+    The staged candles and the price-history mart hold the same rows (the
+    mart is the staged candles with two left joins on unique keys), so their
+    five checks run in one grouped pass over the joined hourly model; the
+    small FX and coin models are checked on their own.
     """
     models = staged_models(tables)
     built = {**models, **marts(models)}
-    parts = [run_checks(built[name], checks) for name, checks in DECLARED_CHECKS.items()]
+    candle_models = ("stg_crypto_prices", "fct_price_history")
+    candle_checks = [c for name in candle_models for c in DECLARED_CHECKS[name]]
+    parts = [run_keyed_checks(built["fct_price_history"].withColumn(
+        "price_usd", F.col("close_usd")), candle_checks, ["symbol", "price_timestamp"])]
+    parts += [run_checks(built[name], checks) for name, checks in DECLARED_CHECKS.items()
+              if name not in candle_models]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
