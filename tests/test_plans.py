@@ -65,3 +65,27 @@ def test_candle_scan_prunes_columns_and_pushes_filters(spark):
     assert "PushedFilters: [IsNotNull(open_time), GreaterThanOrEqual(open_time," in text
     high_water = _formatted(jobs.high_water_mark(spark, DATA))
     assert "ReadSchema: struct<symbol:string,open_time:timestamp_ntz>" in high_water
+
+
+def test_candle_sync_limits_each_pair_before_its_shuffle(spark):
+    from tickforge.operators import incremental as inc
+    from tickforge.sources.tables import scan_source
+    candidates = inc.candidate_candles(scan_source(spark, DATA, "target_coins"),
+                                       scan_source(spark, DATA, "raw_klines"),
+                                       scan_source(spark, DATA, "kline_pages"))
+    text = _formatted(inc.candles_to_load(candidates))
+    nodes = _nodes(text)
+    limits = [b for n, b in nodes if n == "WindowGroupLimit"]
+    assert any("1000, Partial" in b for b in limits), text
+    assert any("1, Partial" in b for b in limits), text
+
+
+def test_trade_candles_pre_aggregate_before_each_shuffle(spark):
+    text = _formatted(jobs.hourly_candles_from_ticks(spark, DATA))
+    nodes = _nodes(text)
+    order = [n for n, _ in nodes]
+    exchanges = [i for i, n in enumerate(order) if n == "Exchange"]
+    assert len(exchanges) == 2, text
+    partials = [b for n, b in nodes if n in ("SortAggregate", "HashAggregate") and "partial_" in b]
+    assert any("partial_min(struct(received_at" in b for b in partials)
+    assert any("partial_min_by(price" in b for b in partials)
