@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,9 +57,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job below the shared folder."""
+    """A fresh path for one run of a job below the shared folder; Spark's writers create it."""
     root = shared_dir(spark)
-    path = f"{root}/tickforge/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/tickforge/{name}/{uuid.uuid4().hex}"
