@@ -4,15 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickforge.llm import bpe, exact_dedup, mixing
+from tickforge.llm import bpe, exact_dedup, language_id, mixing, ngram_join
 from tickforge.llm.tables import read, stored
 
 
+def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents whose language is known with confidence."""
+    return language_id.keep_identified(docs)
+
+
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
     return exact_dedup.drop_duplicates(docs)
 
 
+def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of similar texts."""
+    return ngram_join.drop_similar(docs)
+
+
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as the mix of sources takes them: left out, once, or repeated."""
     return mixing.mixed_documents(docs)
@@ -24,7 +34,9 @@ def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("language_id", identified),
     ("exact_dedup", without_copies),
+    ("ngram_join", without_near_copies),
     ("mixing", mixed),
     ("bpe", tokenized),
 ]
