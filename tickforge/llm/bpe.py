@@ -25,7 +25,7 @@ from tickforge.llm.tables import read, text_or_empty
 
 VOCABULARY = "word_bpe_49k.json"
 # Distinct texts whose tokens a Python worker keeps.
-KEPT_TEXTS = 500_000
+KEPT_TEXTS = 200_000
 NEVER = 1 << 60
 
 
