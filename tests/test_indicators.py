@@ -171,7 +171,7 @@ def test_signals_since_equals_full_mart_with_gaps(spark):
     fx = spark.createDataFrame([], RAW_FX_RATES)
     coins = spark.createDataFrame([], TARGET_COINS)
     since = start + dt.timedelta(hours=870)
-    got = signals_since(klines, fx, coins, since=since, history_start=start.date())
+    got = signals_since(klines, fx, coins, since=since)
     full = M.fct_crypto_signals(M.hourly_prices(klines, fx, coins)).where(
         F.col("price_timestamp") >= F.lit(since).cast("timestamp_ntz"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))
@@ -203,3 +203,37 @@ def test_pair_returns_by_hand(spark):
     assert out[0]["n_returns"] == 1 and out[0]["realized_volatility"] == pytest.approx(0.1)
     assert out[1]["prev_close_usd"] == 12.0 and out[1]["daily_return"] == pytest.approx(-0.25)
     assert out[1]["n_returns"] == 1 and out[1]["realized_volatility"] == pytest.approx(0.25)
+
+
+@pytest.mark.parametrize("price", [2e-9, 3e-13, 2e11, 5e15])
+def test_signals_hold_at_any_price(spark, price):
+    rows = _signals(_prices(spark, [price * c for c in (10.0, 12.0, 11.0, 11.0, 14.0)]))
+    assert [r["moving_avg_7d_usd"] / price for r in rows] == pytest.approx([10, 11, 11, 11, 11.6])
+    assert [r["rsi_14h"] for r in rows] == pytest.approx([100, 100, 200 / 3, 200 / 3, 250 / 3])
+    assert [r["trend_signal"] for r in rows] == ["Bearish", "Bullish", "Bearish", "Bearish", "Bullish"]
+
+
+def test_long_history_of_high_prices(spark):
+    df = (spark.range(10_000).select(F.lit("AAAUSDT").alias("symbol"),
+                                     F.timestamp_seconds(F.col("id") * 3600).cast("timestamp_ntz").alias("price_timestamp"),
+                                     *[F.lit(1e9).alias(c) for c in ("open_price", "high_price", "low_price", "price_usd")]))
+    last = add_signals(df).agg(F.min("moving_avg_7d_usd"), F.max("moving_avg_7d_usd"), F.max("trend_signal")).first()
+    assert tuple(last) == (1e9, 1e9, "Bearish")
+
+
+def test_hourly_model_joins_rate_and_coin(spark):
+    """One candle with and one without a rate and a coin, worked out by hand."""
+    klines = spark.createDataFrame(
+        [("AAAUSDT", T0, 1.0, 3.0, 1.0, 2.0, 5.0, T0), ("BBBUSDT", T0 + dt.timedelta(days=1), 1.0, 1.0, 1.0, 4.0, 1.0, T0)],
+        "symbol string, open_time timestamp_ntz, open double, high double, low double, close double, volume double, "
+        "close_time timestamp_ntz")
+    fx = spark.createDataFrame([(T0.date(), "USD", "NGN", 1500.0, T0)],
+                               "date date, base_currency string, target_currency string, rate double, loaded_at timestamp_ntz")
+    coins = spark.createDataFrame([("a", "Alpha", "AAA", "AAAUSDT", 3, None, T0)],
+                                  "coin_id string, name string, symbol string, binance_symbol string, rank int, "
+                                  "image_url string, updated_at timestamp_ntz")
+    hourly = M.hourly_prices(klines, fx, coins)
+    found = {r["symbol"]: (r["coin_name"], r["usd_ngn_rate"], r["price_ngn"]) for r in hourly.collect()}
+    assert found == {"AAAUSDT": ("Alpha", 1500.0, 3000.0), "BBBUSDT": (None, None, None)}
+    history = {r["symbol"]: (r["high_ngn"], r["low_ngn"]) for r in M.fct_price_history(hourly).collect()}
+    assert history == {"AAAUSDT": (4500.0, 1500.0), "BBBUSDT": (None, None)}

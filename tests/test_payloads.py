@@ -105,3 +105,13 @@ def test_market_listing_keeps_order_and_shared_tickers(spark):
         (0, "AAA", "AAAUSDT", 1), (1, "AAA", "AAAUSDT", None), (2, "BBB", "BBBUSDT", None)]
     assert rows[2]["name"] == "Beta "
     assert {r["updated_at"] for r in rows} == {FETCHED}
+
+
+def test_bad_times_and_trailing_text_reject_only_their_page(spark):
+    """Deliberately corrupted pages beside a good one."""
+    good = '[[0,"1","1","1","1","1",3599999]]'
+    bodies = [good, good.replace("[[0,", "[[12345678901234567890,"), good + " trailing", "[] x", good + good, " [ ] "]
+    pages = spark.createDataFrame([(i, "AAAUSDT", 0, dt.date(2025, 1, 1), 200, dt.datetime(2025, 1, 1), body)
+                                   for i, body in enumerate(bodies)], KLINE_PAGES)
+    assert [r["page_id"] for r in P.decode_kline_pages(pages).collect()] == [0]
+    assert sorted(r["page_id"] for r in P.rejected_kline_pages(pages).collect()) == [1, 2, 3, 4]

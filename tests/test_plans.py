@@ -87,5 +87,5 @@ def test_trade_candles_pre_aggregate_before_each_shuffle(spark):
     exchanges = [i for i, n in enumerate(order) if n == "Exchange"]
     assert len(exchanges) == 2, text
     partials = [b for n, b in nodes if n in ("SortAggregate", "HashAggregate") and "partial_" in b]
-    assert any("partial_min(struct(received_at" in b for b in partials)
+    assert any("partial_min(struct(ts" in b for b in partials)
     assert any("partial_min_by(price" in b for b in partials)

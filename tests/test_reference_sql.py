@@ -10,9 +10,6 @@ from tickforge.reference_sql import reference_sql_files
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 NAMES = sorted(reference_sql_files())
-# Distinct trades that share a tick id inside one micro-batch are kept in
-# arrival order by the stream; the dirty tables hold such ids (see the notes).
-STREAM_ORDER_SENSITIVE = {"stream_hourly_candles"}
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -22,7 +19,7 @@ def test_matches_reference_sql(spark, name):
     assert_same_rows(getattr(jobs, name)(spark, folder), expected)
 
 
-@pytest.mark.parametrize("name", [n for n in NAMES if n not in STREAM_ORDER_SENSITIVE])
+@pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql_on_dirty_tables(spark, name):
     folder = f"{DATA_ROOT}/odd"
     expected = duckdb_result(folder, reference_sql_files()[name].read_text())
@@ -31,8 +28,7 @@ def test_matches_reference_sql_on_dirty_tables(spark, name):
 
 ZONE_SENSITIVE = ["refresh_due", "refresh_universe", "universe_changes", "resume_cursors",
                   "sync_candles", "decode_kline_pages", "hourly_gaps", "hourly_candles_from_ticks",
-                  "signals_since", "candles_without_rate", "int_hourly_prices_converted",
-                  "pair_summary_24h", "daily_candles", "stream_hourly_candles"]
+                  "candles_without_rate", "stream_hourly_candles"]
 
 
 @pytest.mark.parametrize("name", ZONE_SENSITIVE)

@@ -5,7 +5,10 @@ import datetime as dt
 import json
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from compare import assert_same_rows
+from tickforge import jobs
 from tickforge.operators.candles import hourly_candles_from_ticks
 from tickforge.sources.schemas import KLINE_PAGES, TICKS
 from tickforge.streaming import candle_ingest
@@ -62,18 +65,32 @@ def test_page_ingest_is_order_free_and_restartable(spark, scratch):
     assert len(candle_ingest.stored_candles(spark, store).collect()) == 3
 
 
-def test_trade_stream_equals_batch_candles(spark, sf001, scratch):
-    ticks = spark.read.schema(TICKS).parquet(f"{sf001}/ticks.parquet")
+def test_trade_stream_equals_batch_candles(spark, odd, scratch):
+    """Shuffled rows, several files, a restart, and trade ids with differing rows."""
+    ticks = spark.read.schema(TICKS).parquet(f"{odd}/ticks.parquet")
     landing = f"{scratch}/landing"
-    _land(spark, ticks, landing, 6, ["received_at", "tick_id"])
+    _land(spark, ticks, landing, 4, [F.xxhash64("tick_id", "ts", "received_at", "price")])
     store, ck = f"{scratch}/store", f"{scratch}/ck"
     files = sorted(os.listdir(landing))
     os.makedirs(f"{scratch}/late", exist_ok=True)
-    for f in files[3:]:
+    for f in files[2:]:
         os.rename(f"{landing}/{f}", f"{scratch}/late/{f}")
-    trade_stream.stream_hourly_candles(spark, landing, store, ck, file_glob="land-*.parquet", files_per_batch=1)
-    for f in files[3:]:
+    trade_stream.stream_hourly_candles(spark, landing, store, ck, files_per_batch=1)
+    for f in files[2:]:
         os.rename(f"{scratch}/late/{f}", f"{landing}/{f}")
-    trade_stream.stream_hourly_candles(spark, landing, store, ck, file_glob="land-*.parquet", files_per_batch=2)
-    streamed = trade_stream.candle_table(spark, store).read()
-    assert _rows(streamed) == _rows(hourly_candles_from_ticks(ticks))
+    trade_stream.stream_hourly_candles(spark, landing, store, ck, files_per_batch=1)
+    assert_same_rows(trade_stream.stored_candles(spark, store), hourly_candles_from_ticks(ticks).toPandas())
+
+
+def test_streams_read_tables_of_several_files(spark, sf001, scratch):
+    for name in ("ticks", "kline_pages"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.stream_hourly_candles, jobs.stream_candle_ingest):
+        assert_same_rows(job(spark, scratch), job(spark, sf001).toPandas())
+
+
+def test_candles_do_not_depend_on_landing_times(spark, odd):
+    ticks = spark.read.schema(TICKS).parquet(f"{odd}/ticks.parquet")
+    newest = ticks.agg(F.max("received_at")).first()[0]
+    reversed_landing = ticks.withColumn("received_at", F.lit(newest) - (F.col("received_at") - F.lit(dt.datetime(2026, 1, 1))))
+    assert_same_rows(hourly_candles_from_ticks(reversed_landing), hourly_candles_from_ticks(ticks).toPandas())

@@ -12,7 +12,7 @@ from tickforge.functions.columns import (
     iso_date,
     pair_symbol,
     parse_number,
-    price_units,
+    exact_price,
     safe_divide,
     timestamp_literal,
     timestamp_to_epoch_ms,

@@ -109,10 +109,10 @@ def safe_divide(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator, F.nullif(denominator, F.lit(0)))
 
 
-def price_units(price: Column | str, scale: int = 8) -> Column:
-    """A price as an exact integer count of ``10^-scale`` units.
+def exact_price(price: Column | str) -> Column:
+    """A price as a decimal of up to 12 digits before and 22 after the point.
 
-    Sums and comparisons of these integers are exact, which keeps a moving
-    average and a trend test on a flat series free of rounding noise.
+    Sums and comparisons of these are exact. NULL for a price of 10^12 or more
+    and for one that is not finite.
     """
-    return F.round(_col(price) * F.lit(10 ** scale)).try_cast("bigint")
+    return _col(price).try_cast("decimal(34,22)")

@@ -16,15 +16,26 @@ from tickforge.operators.candles import hourly_candles_from_ticks as build_candl
 from tickforge.plans import loader, marts, models, signals
 from tickforge.session import new_run_dir
 from tickforge.sources import payloads
-from tickforge.sources.schemas import TABLES
 from tickforge.sources.tables import publish_table, scan_source
 from tickforge.streaming import candle_ingest
 from tickforge.streaming import hourly_candles as trade_stream
 
 
+class _Tables(dict):
+    """Tables by name, each opened when first asked for, so a job needs only those it reads."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        super().__init__()
+        self.source = spark, tables_dir
+
+    def __missing__(self, name: str) -> DataFrame:
+        table = self[name] = scan_source(*self.source, name)
+        return table
+
+
 def read_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """Every stored and landed table, read once with its declared schema."""
-    return {name: scan_source(spark, tables_dir, name) for name in TABLES}
+    """The stored and landed tables with their declared schemas."""
+    return _Tables(spark, tables_dir)
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -145,7 +156,8 @@ def _candidates(spark, tables_dir):
 
 def candle_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candles one sync leaves for later runs because of the page limit."""
-    return incremental.candle_backlog(_candidates(spark, tables_dir))
+    candidates = publish_table(_candidates(spark, tables_dir), new_run_dir(spark, "candidate_candles"))
+    return incremental.candle_backlog(candidates)
 
 
 def _sync(spark, tables_dir, name):
@@ -197,29 +209,32 @@ def int_hourly_prices_converted(spark: SparkSession, tables_dir: str) -> DataFra
     return _stg(spark, tables_dir)["int_hourly_prices_converted"]
 
 
-def _mart(spark, tables_dir, name):
-    built = marts.marts(_stg(spark, tables_dir))[name]
+def _publish(spark: SparkSession, name: str, built: DataFrame) -> DataFrame:
     return publish_table(built, f"{new_run_dir(spark, name)}/{name}")
 
 
+def _hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stg(spark, tables_dir)["int_hourly_prices_converted"]
+
+
 def dim_coins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The coin dimension mart, rebuilt in full."""
-    return _mart(spark, tables_dir, "dim_coins")
+    return _publish(spark, "dim_coins", models.dim_coins(stg_coins(spark, tables_dir)))
 
 
 def fct_fx_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily FX mart, rebuilt in full."""
-    return _mart(spark, tables_dir, "fct_fx_rates")
+    return _publish(spark, "fct_fx_rates", models.fct_fx_rates(stg_fx_rates(spark, tables_dir)))
 
 
 def fct_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly price-history mart, rebuilt in full."""
-    return _mart(spark, tables_dir, "fct_price_history")
+    return _publish(spark, "fct_price_history", models.fct_price_history(_hourly(spark, tables_dir)))
 
 
 def fct_crypto_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly signal mart, rebuilt in full."""
-    return _mart(spark, tables_dir, "fct_crypto_signals")
+    return _publish(spark, "fct_crypto_signals", models.fct_crypto_signals(_hourly(spark, tables_dir)))
 
 
 def daily_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,17 +331,20 @@ def signals_since(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- streaming ------------------------------------------------------------------------------
 
+def _stream_path(tables_dir: str, name: str) -> str:
+    """A table as a file stream, be it one file or a folder of them: streams take a pattern for both."""
+    return f"{tables_dir}/{name}.parque[t]"
+
+
 def stream_candle_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed candle pages into a keyed candle table and read it back."""
     run = new_run_dir(spark, "stream_candle_ingest")
-    candle_ingest.ingest_pages(spark, tables_dir, f"{run}/store", f"{run}/checkpoint",
-                               file_glob="kline_pages.parquet")
+    candle_ingest.ingest_pages(spark, _stream_path(tables_dir, "kline_pages"), f"{run}/store", f"{run}/checkpoint")
     return candle_ingest.stored_candles(spark, f"{run}/store")
 
 
 def stream_hourly_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the trade feed into hourly candles and read the keyed table back."""
     run = new_run_dir(spark, "stream_hourly_candles")
-    trade_stream.stream_hourly_candles(spark, tables_dir, f"{run}/store", f"{run}/checkpoint",
-                                       file_glob="ticks.parquet")
-    return trade_stream.candle_table(spark, f"{run}/store").read()
+    trade_stream.stream_hourly_candles(spark, _stream_path(tables_dir, "ticks"), f"{run}/store", f"{run}/checkpoint")
+    return trade_stream.stored_candles(spark, f"{run}/store")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.functions import calendar_day, timestamp_to_epoch_ms
-from tickforge.operators.joins import broadcast_if_small
 
 _HOUR_MS = 3_600_000
 
@@ -72,7 +71,7 @@ def candles_without_coin(prices: DataFrame, coins: DataFrame) -> DataFrame:
 
     ``prices`` has one row per (symbol, price_timestamp); ``coins`` is keyed by pair.
     """
-    known = broadcast_if_small(coins.select("symbol").distinct())
+    known = coins.select("symbol").distinct()
     orphans = prices.join(known, "symbol", "left_anti")
     return orphans.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_candles"),
                                          F.min("price_timestamp").alias("first_open_time"),

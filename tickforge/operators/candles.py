@@ -17,49 +17,34 @@ def close_time_of(open_time: F.Column) -> F.Column:
     return open_time + F.expr(_HOUR_LAST)
 
 
-def exact_volume(quantity: F.Column) -> F.Column:
-    """Sum of quantities as an exact decimal, returned as double.
-
-    A decimal sum does not depend on the order rows are added in, so a candle
-    built in one pass, in several micro-batches or on more partitions carries
-    the same volume. Quantities are kept to 12 decimals.
-    """
-    return F.sum(quantity.try_cast("decimal(26,12)")).cast("double")
-
-
 def distinct_trades(ticks: DataFrame) -> DataFrame:
-    """One row per ``tick_id``: its first delivery (earliest ``received_at``).
+    """One row per ``tick_id`` among the rows with a price and a quantity.
 
-    Exact copies and later redeliveries of a trade collapse. Deliveries landed
-    at the same instant prefer a complete row (price and quantity present),
-    then the smallest values, so the choice is deterministic. The shuffle is on
+    Of copies, redeliveries and differing rows under one id, the one with the
+    smallest trade time counts, then symbol, price and quantity; when it landed
+    does not matter. Copies collapse in each task before the shuffle on
     ``tick_id``, which spreads evenly even when one pair holds most trades.
     """
-    first = F.min(F.struct("received_at", F.col("price").isNull().alias("_np"),
-                           F.col("quantity").isNull().alias("_nq"), "symbol", "ts", "price",
-                           "quantity", "is_buyer_maker"))
-    return (ticks.groupBy("tick_id").agg(first.alias("_t"))
-            .select("tick_id", "_t.symbol", "_t.ts", "_t.price", "_t.quantity",
-                    "_t.is_buyer_maker", "_t.received_at"))
+    complete = ticks.where(F.col("price").isNotNull() & F.col("quantity").isNotNull())
+    counted = F.min(F.struct("ts", "symbol", "price", "quantity")).alias("_t")
+    return complete.groupBy("tick_id").agg(counted).select("tick_id", "_t.*")
 
 
 def hourly_candles(trades: DataFrame) -> DataFrame:
     """Tumbling one-hour OHLCV candles per pair from distinct trades.
 
     open is the earliest trade by time (ties: smallest tick_id), close the
-    latest (ties: greatest tick_id); trades with a NULL price or quantity are
-    ignored, and volume is an exact decimal sum. All aggregates combine
-    partially before the shuffle on (symbol, hour), so a hot pair costs one
-    small partial row per task and hour.
+    latest (ties: greatest tick_id). All aggregates combine partially before
+    the shuffle on (symbol, hour), so a hot pair costs one small partial row
+    per task and hour.
     """
     order = F.struct("ts", "tick_id")
-    valid = trades.where(F.col("price").isNotNull() & F.col("quantity").isNotNull())
-    bars = (valid.groupBy("symbol", hour_floor("ts").alias("open_time"))
+    bars = (trades.groupBy("symbol", hour_floor("ts").alias("open_time"))
             .agg(F.min_by("price", order).alias("open"),
                  F.max("price").alias("high"),
                  F.min("price").alias("low"),
                  F.max_by("price", order).alias("close"),
-                 exact_volume(F.col("quantity")).alias("volume")))
+                 F.sum("quantity").alias("volume")))
     return bars.withColumn("close_time", close_time_of(F.col("open_time"))).select(*CANDLE_COLUMNS)
 
 

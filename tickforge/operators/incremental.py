@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tickforge import settings
 from tickforge.functions import date_spine, epoch_ms_to_timestamp, timestamp_to_epoch_ms
 from tickforge.operators.candles import CANDLE_COLUMNS
-from tickforge.operators.joins import broadcast_if_small
+from tickforge.session import new_run_dir
 from tickforge.sources.payloads import classify_kline_pages, explode_candles
+from tickforge.sources.tables import publish_table
 
 FX_ROW_COLUMNS = ["date", "base_currency", "target_currency", "rate"]
 
@@ -58,7 +59,7 @@ def resume_cursors(target_coins: DataFrame, raw_klines: DataFrame,
     without candles. The stored candles are first semi-joined to the small
     tracked-pair list, so the aggregate only sees tracked pairs.
     """
-    pairs = broadcast_if_small(tracked_pairs(target_coins))
+    pairs = tracked_pairs(target_coins)
     tracked = raw_klines.join(pairs, "symbol", "left_semi")
     latest = tracked.groupBy("symbol").agg(F.max("open_time").alias("_last"))
     cur = pairs.join(latest, "symbol", "left")
@@ -78,9 +79,12 @@ def candidate_candles(target_coins: DataFrame, raw_klines: DataFrame, pages: Dat
     the latest fetched page (then the greater page_id). The top-1 per key
     shuffles on (symbol, open_time), so a pair with many pages still spreads.
     ``classified`` may pass pages already run through ``classify_kline_pages``
-    so that bodies are parsed once per run.
+    so that bodies are parsed once per run. The cursors, one row per tracked
+    pair, are written first: they are computed once, and Spark knows their size
+    when it chooses the joins.
     """
-    cursors = broadcast_if_small(resume_cursors(target_coins, raw_klines, start_ms))
+    cursors = publish_table(resume_cursors(target_coins, raw_klines, start_ms),
+                            new_run_dir(raw_klines.sparkSession, "resume_cursors"))
     if classified is None:
         classified = classify_kline_pages(pages.join(cursors.select("symbol"), "symbol", "left_semi"))
     tracked = classified.join(cursors.select("symbol"), "symbol", "left_semi")
@@ -113,15 +117,16 @@ def candles_to_load(candidates: DataFrame, page_limit: int = settings.PAGE_LIMIT
 def candle_backlog(candidates: DataFrame, page_limit: int = settings.PAGE_LIMIT) -> DataFrame:
     """Per pair with candidates: pending, loaded and left-over counts and the next open time.
 
-    Counts come from a partial aggregate; the next open time is the first
-    candidate past the page, found by a top-(page_limit + 1) window.
+    The last candle of the page is found among each pair's earliest candidates;
+    the next open time is the smallest after it, a partial aggregate like the
+    counts.
     """
-    counts = candidates.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_pending"))
-    nxt = (earliest_candidates(candidates, page_limit + 1)
-           .where(F.col("rank") == page_limit + 1)
-           .select("symbol", F.col("open_time").alias("next_open_time")))
+    page_end = candles_to_load(candidates, page_limit).groupBy("symbol").agg(F.max("open_time").alias("_end"))
+    counts = candidates.join(page_end, "symbol").groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_pending"),
+        F.min(F.when(F.col("open_time") > F.col("_end"), F.col("open_time"))).alias("next_open_time"))
     limit = F.lit(page_limit).cast("bigint")
-    return counts.join(nxt, "symbol", "left").select(
+    return counts.select(
         "symbol", "n_pending",
         F.least(F.col("n_pending"), limit).alias("n_loaded"),
         F.greatest(F.col("n_pending") - limit, F.lit(0).cast("bigint")).alias("n_left"),

@@ -1,12 +1,10 @@
 """Per-pair signal columns: price change, moving average, volatility, RSI, trend.
 
 Frames count rows, not hours: missing hours stretch a frame, and partial
-frames at the start of a pair still give values. Prices are turned into exact
-integers of ``10^-scale`` units, so window sums are exact: the moving average
-is one division of an exact sum, and the trend compares ``price * n`` with the
-frame sum in integers, which keeps a flat series from flipping on rounding
-noise. Row-frame sums are computed as a running sum minus the same running sum
-``rows`` rows back, which costs O(1) per row instead of O(rows).
+frames at the start of a pair still give values. Every sum covers one frame
+only, so values do not depend on how long a pair's history is. The trend
+compares ``price * n`` with the frame's sum in decimals, which keeps a flat
+series from flipping on rounding noise.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge import settings
-from tickforge.functions import price_units, safe_divide
+from tickforge.functions import exact_price, safe_divide
 
 
 def hourly_volatility(high: Column, low: Column, open_: Column) -> Column:
@@ -28,58 +26,46 @@ def rsi_from_sums(gain_sum: Column, loss_sum: Column) -> Column:
 
     100 when the frame has no loss, else 100 - 100 / (1 + gain / loss).
     """
-    ratio = gain_sum.cast("double") / loss_sum.cast("double")
-    return (F.when(loss_sum == 0, F.lit(100.0))
-            .otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + ratio)))
+    ratio = gain_sum / F.nullif(loss_sum, F.lit(0.0))
+    return F.when(loss_sum == 0, F.lit(100.0)).otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + ratio))
 
 
-def trend_signal(units: Column, frame_sum: Column, frame_count: Column) -> Column:
+def trend_signal(price: Column, price_sum: Column, count: Column, mean: Column) -> Column:
     """'Bullish' when the price is strictly above the frame mean, else 'Bearish'.
 
-    Compared exactly as ``units * count > sum``; ties and NULLs are Bearish.
+    Compared exactly as ``price * count > price_sum`` in decimals, or with the
+    ``mean`` where a price has no decimal form; ties and NULLs are Bearish.
     """
-    return F.when(units * frame_count > frame_sum, F.lit("Bullish")).otherwise(F.lit("Bearish"))
-
-
-def _frame_total(running: str, rows: int, w) -> Column:
-    """Sum over the current and ``rows - 1`` earlier rows from a running sum."""
-    return F.col(running) - F.coalesce(F.lag(running, rows).over(w), F.lit(0))
+    above = F.coalesce(exact_price(price) * count.cast("decimal(3,0)") > price_sum, price > mean)
+    return F.when(above, F.lit("Bullish")).otherwise(F.lit("Bearish"))
 
 
 def add_signals(prices: DataFrame, symbol: str = "symbol", ts: str = "price_timestamp",
                 price: str = "price_usd", high: str = "high_price", low: str = "low_price",
                 open_: str = "open_price", ma_rows: int = settings.MOVING_AVERAGE_ROWS,
-                rsi_rows: int = settings.RSI_ROWS, scale: int = settings.PRICE_SCALE) -> DataFrame:
+                rsi_rows: int = settings.RSI_ROWS) -> DataFrame:
     """Add ``moving_avg_7d_usd``, ``hourly_volatility_pct``, ``rsi_14h`` and
     ``trend_signal`` to hourly prices with one row per (symbol, ts).
 
     All windows share one partitioning (symbol) and one order (ts): one
-    shuffle and one sort for all of them, none when the input is already
-    partitioned by pair.
+    shuffle and one sort for all of them.
     """
     w = Window.partitionBy(symbol).orderBy(ts)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = prices.withColumn("_u", price_units(price, scale))
-    df = (df.withColumn("_chg", F.col("_u") - F.lag("_u", 1).over(w))
-          .withColumn("_run_sum", F.sum("_u").over(running))
-          .withColumn("_run_n", F.count("_u").over(running)))
-    gain = F.when(F.col("_chg") > 0, F.col("_chg")).otherwise(F.lit(0).cast("bigint"))
-    loss = F.when(F.col("_chg") < 0, -F.col("_chg")).otherwise(F.lit(0).cast("bigint"))
-    df = (df.withColumn("_run_gain", F.sum(gain).over(running))
-          .withColumn("_run_loss", F.sum(loss).over(running)))
-    df = (df.withColumn("_ma_sum", _frame_total("_run_sum", ma_rows, w))
-          .withColumn("_ma_n", _frame_total("_run_n", ma_rows, w))
-          .withColumn("_gain_sum", _frame_total("_run_gain", rsi_rows, w))
-          .withColumn("_loss_sum", _frame_total("_run_loss", rsi_rows, w)))
-    unit = float(10 ** scale)
-    moving_avg = F.when(F.col("_ma_n") > 0,
-                        F.col("_ma_sum").cast("double") / (F.col("_ma_n").cast("double") * F.lit(unit)))
-    df = (df.withColumn("moving_avg_7d_usd", moving_avg)
-          .withColumn("hourly_volatility_pct", hourly_volatility(F.col(high), F.col(low), F.col(open_)))
-          .withColumn("rsi_14h", rsi_from_sums(F.col("_gain_sum"), F.col("_loss_sum")))
-          .withColumn("trend_signal", trend_signal(F.col("_u"), F.col("_ma_sum"), F.col("_ma_n"))))
-    return df.drop("_u", "_chg", "_run_sum", "_run_n", "_run_gain", "_run_loss",
-                   "_ma_sum", "_ma_n", "_gain_sum", "_loss_sum")
+    average, strength = w.rowsBetween(1 - ma_rows, 0), w.rowsBetween(1 - rsi_rows, 0)
+    p = F.col(price)
+    change = F.coalesce((exact_price(p) - F.lag(exact_price(p)).over(w)).cast("double"), p - F.lag(p).over(w))
+    # The sum counts only if each price of the frame has a decimal form.
+    whole = F.count(exact_price(p)).over(average) == F.count(p).over(average)
+    df = (prices.withColumn("_change", change)
+          .withColumn("moving_avg_7d_usd", F.avg(p).over(average))
+          .withColumn("_sum", F.when(whole, F.sum(exact_price(p)).over(average)))
+          .withColumn("_count", F.count(p).over(average))
+          .withColumn("_gain", F.sum(F.when(F.col("_change") > 0, F.col("_change")).otherwise(0.0)).over(strength))
+          .withColumn("_loss", F.sum(F.when(F.col("_change") < 0, -F.col("_change")).otherwise(0.0)).over(strength)))
+    return (df.withColumn("hourly_volatility_pct", hourly_volatility(F.col(high), F.col(low), F.col(open_)))
+            .withColumn("rsi_14h", rsi_from_sums(F.col("_gain"), F.col("_loss")))
+            .withColumn("trend_signal", trend_signal(p, F.col("_sum"), F.col("_count"), F.col("moving_avg_7d_usd")))
+            .drop("_change", "_sum", "_count", "_gain", "_loss"))
 
 
 def fx_rate_change(fx: DataFrame) -> DataFrame:

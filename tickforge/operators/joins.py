@@ -1,34 +1,21 @@
-"""Joins against small dimension tables, broadcast only behind a size check."""
+"""Joins against small dimension tables, broadcast by Spark when their size allows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickforge import settings
 from tickforge.functions import calendar_day
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = settings.BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unmarked, so the join falls back to a shuffle join (and adaptive
-    execution may still pick a broadcast from run-time sizes).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def join_daily_fx(prices: DataFrame, fx: DataFrame, ts_col: str = "price_timestamp") -> DataFrame:
     """Left join each candle to the rate stored for its UTC calendar day.
 
     Exact day only: a day without a rate keeps its candles with a NULL rate;
     nothing is carried forward. ``fx`` holds one row per ``fx_date``.
     """
-    rates = broadcast_if_small(fx.select(F.col("fx_date").alias("_fx_date"),
-                                         F.col("usd_ngn_rate")))
+    rates = fx.select(F.col("fx_date").alias("_fx_date"),
+                                         F.col("usd_ngn_rate"))
     joined = prices.join(rates, calendar_day(F.col(ts_col)) == F.col("_fx_date"), "left")
     return joined.drop("_fx_date")
 
@@ -39,6 +26,5 @@ def join_coin_metadata(prices: DataFrame, coins: DataFrame) -> DataFrame:
     Pairs without a coin get a NULL name and rank. ``coins`` is the staged coin
     table keyed by pair; copies of a key collapse so no candle is duplicated.
     """
-    meta = broadcast_if_small(
-        coins.select("symbol", "coin_name", "market_cap_rank").distinct())
+    meta = coins.select("symbol", "coin_name", "market_cap_rank").distinct()
     return prices.join(meta, "symbol", "left")

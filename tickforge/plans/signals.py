@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge import settings
 from tickforge.functions import timestamp_literal
 from tickforge.operators.candles import hourly_candles_from_ticks
-from tickforge.operators.joins import broadcast_if_small
 from tickforge.plans import models as M
 
 
@@ -28,9 +27,6 @@ def signals_from_ticks(ticks: DataFrame, raw_fx_rates: DataFrame, target_coins:
 
 def latest_signal_per_pair(signals: DataFrame) -> DataFrame:
     """Per pair, the signal row with the greatest hour, values as computed over full history.
-
-    The signal windows leave rows partitioned by pair, so this aggregate adds
-    no shuffle.
     """
     latest = signals.groupBy("symbol").agg(
         F.max_by(F.struct(*signals.columns), F.col("price_timestamp")).alias("_r"))
@@ -40,50 +36,27 @@ def latest_signal_per_pair(signals: DataFrame) -> DataFrame:
 def signals_since(raw_klines: DataFrame, raw_fx_rates: DataFrame, target_coins: DataFrame,
                   since: dt.datetime = settings.SIGNALS_SINCE,
                   ma_rows: int = settings.MOVING_AVERAGE_ROWS,
-                  rsi_rows: int = settings.RSI_ROWS,
-                  history_start: dt.date = settings.BACKFILL_START) -> DataFrame:
+                  rsi_rows: int = settings.RSI_ROWS) -> DataFrame:
     """Signal rows from ``since`` on, equal to the full mart's rows for those hours.
 
     Frames count rows, so the first rows in range need up to ``ma_rows - 1``
-    earlier rows (and ``rsi_rows`` for the RSI changes). Candles are read from
-    a lookback of twice that many hours, a filter that reaches the parquet
-    scan. A pair with at least that many rows before ``since`` inside the
-    lookback gets exact values from it. Pairs with gaps there are retried with
-    a lookback four times longer, reading only that suffix of the table, until
-    the lookback reaches ``history_start`` (no candle is older), where a pair's
-    whole history is read. Each retry costs one small count on the driver.
+    earlier rows (and ``rsi_rows`` for the RSI changes). Most pairs have them
+    within twice as many hours, a filter that reaches the parquet scan. For
+    pairs with gaps there, the newest earlier rows are taken from the rest of
+    the table by a ranked limit, which Spark applies in each task before the
+    shuffle. The number of passes does not depend on the data.
     """
     need = max(ma_rows - 1, rsi_rows)
-    since_col = timestamp_literal(since)
-    fx = M.stg_fx_rates(raw_fx_rates)
-    coins = M.stg_coins(target_coins)
-    oldest = dt.datetime.combine(history_start, dt.time())
-    hours = 2 * need
-    pending = None
-    parts = []
-    while True:
-        lookback = since - dt.timedelta(hours=hours)
-        complete = lookback <= oldest
-        raw = raw_klines if complete else raw_klines.where(
-            F.col("open_time") >= timestamp_literal(lookback))
-        if pending is not None:
-            raw = raw.join(broadcast_if_small(pending), "symbol", "left_semi")
-        recent = M.stg_crypto_prices(raw)
-        coverage = recent.groupBy("symbol").agg(
-            F.count_if(F.col("price_timestamp") < since_col).alias("_before"),
-            F.count_if(F.col("price_timestamp") >= since_col).alias("_in_range"))
-        enough = F.lit(True) if complete else F.col("_before") >= need
-        covered = coverage.where(enough & (F.col("_in_range") > 0)).select("symbol")
-        parts.append(M.fct_crypto_signals(M.int_hourly_prices_converted(
-            recent.join(broadcast_if_small(covered), "symbol", "left_semi"), fx, coins)))
-        if complete:
-            break
-        short = coverage.where(~enough & (F.col("_in_range") > 0)).select("symbol")
-        if short.limit(1).count() == 0:
-            break
-        pending = short
-        hours *= 4
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.where(F.col("price_timestamp") >= since_col).select(*M.FCT_CRYPTO_SIGNALS)
+    start = timestamp_literal(since)
+    lookback = timestamp_literal(since - dt.timedelta(hours=2 * need))
+    recent = M.stg_crypto_prices(raw_klines.where(F.col("open_time") >= lookback))
+    short = (recent.groupBy("symbol")
+             .agg(F.count_if(F.col("price_timestamp") < start).alias("before"),
+                  F.max("price_timestamp").alias("last"))
+             .where((F.col("before") < need) & (F.col("last") >= start)).select("symbol"))
+    earlier = M.stg_crypto_prices(raw_klines.where(F.col("open_time") < lookback).join(short, "symbol", "left_semi"))
+    newest = Window.partitionBy("symbol").orderBy(F.col("price_timestamp").desc())
+    earlier = earlier.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= need).drop("_rank")
+    hourly = M.int_hourly_prices_converted(recent.unionByName(earlier), M.stg_fx_rates(raw_fx_rates),
+                                           M.stg_coins(target_coins))
+    return M.fct_crypto_signals(hourly).where(F.col("price_timestamp") >= start)

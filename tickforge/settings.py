@@ -36,11 +36,5 @@ MOVING_AVERAGE_ROWS = 168
 RSI_ROWS = 14
 TOP_RANK = 5
 
-# Prices are compared exactly as integers of 10^-PRICE_SCALE units.
-PRICE_SCALE = 8
-
-# Trades land at most this late after their trade time (streaming watermark).
-TRADE_LATENESS = "73 hours"
-
-# Small-side broadcast guard: a side is broadcast only below this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
+# A stream takes this many landed files into one micro-batch at most.
+FILES_PER_BATCH = 1000
\ No newline at end of file

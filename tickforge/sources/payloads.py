@@ -171,8 +171,21 @@ def rejected_fx_responses(responses: DataFrame) -> DataFrame:
 
 # --- candle pages ------------------------------------------------------------------------------
 
+def _is_epoch_ms(text: Column) -> Column:
+    """An integer of at most 15 digits, which any timestamp can hold."""
+    return is_integer_text(text) & (F.length(F.regexp_replace(text, "^-?0*", "")) <= 15)
+
+
+def _one_json_array(body: Column) -> Column:
+    """The text is one array of arrays: nothing follows the bracket that closes it.
+
+    The JSON parser itself ignores text after the first value.
+    """
+    return _json_array_text(body) & ~body.rlike(r"^\s*\[\s*\]\s*\S|\]\s*\]\s*\S")
+
+
 def _candle_is_valid(c: Column) -> Column:
-    checks = [F.size(c) >= 7, is_integer_text(F.get(c, 0)), is_integer_text(F.get(c, 6))]
+    checks = [F.size(c) >= 7, _is_epoch_ms(F.get(c, 0)), _is_epoch_ms(F.get(c, 6))]
     checks += [is_plain_decimal(F.trim(F.get(c, i))) for i in range(1, 6)]
     ok = checks[0]
     for check in checks[1:]:
@@ -188,7 +201,7 @@ def classify_kline_pages(pages: DataFrame) -> DataFrame:
     candle has fewer than 7 values, a non-integer time or a bad number. One
     bad value rejects the whole page, so a cursor can never skip past it.
     """
-    body = F.when(_json_array_text(F.col("body")), F.from_json("body", schemas.KLINE_PAGE_BODY))
+    body = F.when(_one_json_array(F.col("body")), F.from_json("body", schemas.KLINE_PAGE_BODY))
     parsed = pages.withColumn("_candles", body)
     valid = F.coalesce(F.forall("_candles", _candle_is_valid), F.lit(False))
     reason = (F.when(F.col("http_status") != 200, F.lit("http_error"))

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickforge.operators.joins import broadcast_if_small
 
 
 class KeyedTable:
@@ -78,14 +77,14 @@ class KeyedTable:
             return winners.select(*cols)
         batch_keys = batches.select(*self.keys).distinct()
         if self.partition is None:
-            kept = self.base.join(broadcast_if_small(batch_keys), self.keys, "left_anti")
+            kept = self.base.join(batch_keys, self.keys, "left_anti")
             return kept.select(*cols).unionByName(winners.select(*cols))
         name, derive = self.partition
         base = self.base if name in self.base.columns else self.base.withColumn(name, derive())
         touched = [r[0] for r in batches.select(derive().alias(name)).distinct().collect()]
         in_touched = F.col(name).isin(touched)
         untouched = base.where(~in_touched | F.col(name).isNull())
-        replaced = base.where(in_touched).join(broadcast_if_small(batch_keys), self.keys, "left_anti")
+        replaced = base.where(in_touched).join(batch_keys, self.keys, "left_anti")
         return (untouched.select(*cols).unionByName(replaced.select(*cols))
                 .unionByName(winners.select(*cols)))
 

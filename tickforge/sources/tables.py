@@ -102,4 +102,5 @@ def read_csv_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> D
     cases would read as NULL.
     """
     return (spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", "\u0000")
+            .option("multiLine", True)
             .option("mode", "FAILFAST").csv(path))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickforge import settings
 from tickforge.operators.candles import CANDLE_COLUMNS
 from tickforge.sources import payloads, schemas
 from tickforge.sources.tables import read_or_empty
@@ -31,13 +32,11 @@ _REJECT_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType())])
 
 
-def page_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
-                files_per_batch: int | None = None) -> DataFrame:
+def page_stream(spark: SparkSession, landing: str, file_glob: str = "*",
+                files_per_batch: int = settings.FILES_PER_BATCH) -> DataFrame:
     """Landed candle pages as a stream of arriving parquet files."""
-    reader = spark.readStream.schema(schemas.KLINE_PAGES).option("pathGlobFilter", file_glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    return (spark.readStream.schema(schemas.KLINE_PAGES).option("pathGlobFilter", file_glob)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
 
 
 def _winners(candles: DataFrame) -> DataFrame:
@@ -63,10 +62,10 @@ def _write_micro_batch(store_dir: str):
     return write
 
 
-def ingest_pages(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
-                 file_glob: str = "*.parquet", files_per_batch: int | None = None) -> None:
+def ingest_pages(spark: SparkSession, landing: str, store_dir: str, checkpoint_dir: str,
+                 file_glob: str = "*", files_per_batch: int = settings.FILES_PER_BATCH) -> None:
     """Process every landed page not yet in the checkpoint, then stop."""
-    query = (page_stream(spark, landing_dir, file_glob, files_per_batch).writeStream
+    query = (page_stream(spark, landing, file_glob, files_per_batch).writeStream
              .foreachBatch(_write_micro_batch(store_dir))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)

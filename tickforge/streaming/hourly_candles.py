@@ -1,87 +1,74 @@
 """Streaming hourly candles from the trade feed.
 
-Trades are read as a stream in landing order. A watermark on trade time,
-set to the feed's maximum lateness, bounds the state: each trade id is kept
-for de-duplication only while a redelivery can still arrive, and each hour's
-running aggregate only while a late trade can still reach it. The aggregates
-(first and last trade, high, low, volume) are updated incrementally, so a
-late trade still updates its hour and a redelivered trade id changes nothing.
-Updated candles are upserted into a keyed table, one batch per micro-batch;
-the checkpoint holds the offsets and state, so a restart resumes exactly.
+Trades may land in any order, however late, and more than once. Each
+micro-batch is stored, and the hours it touches are rebuilt from all stored
+trades with the batch job's own functions: the hours of its trades, and those
+of earlier rows under the same trade ids, which it may replace. The candles go
+into a keyed table; an hour left without trades is stored without prices and
+not read. The checkpoint holds the files done, and a replayed micro-batch
+overwrites what it wrote, so a restart continues exactly.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickforge import settings
-from tickforge.functions import epoch_ms_to_timestamp, timestamp_to_epoch_ms
-from tickforge.operators.candles import CANDLE_COLUMNS, close_time_of, exact_volume
+from tickforge.functions import hour_floor
+from tickforge.operators.candles import CANDLE_COLUMNS, distinct_trades, hourly_candles
 from tickforge.sources import schemas
 from tickforge.sources.store import KeyedTable
 
+_STORED_TRADE = T.StructType([f for f in schemas.TICKS.fields
+                              if f.name in ("tick_id", "ts", "symbol", "price", "quantity")]
+                             + [T.StructField("batch_id", T.LongType())])
 
-def trade_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
-                 files_per_batch: int | None = None) -> DataFrame:
+
+def trade_stream(spark: SparkSession, landing: str, file_glob: str = "*",
+                 files_per_batch: int = settings.FILES_PER_BATCH) -> DataFrame:
     """Landed trades as a stream of arriving parquet files."""
-    reader = spark.readStream.schema(schemas.TICKS).option("pathGlobFilter", file_glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
-
-
-def streaming_candles(trades: DataFrame, lateness: str = settings.TRADE_LATENESS) -> DataFrame:
-    """Running hourly candles over a trade stream (update mode)."""
-    order = F.struct("ts", "tick_id")
-    # Watermarks need an instant-typed column: the UTC instant of the trade
-    # time, whose hour windows line up with the zone-less trade hours.
-    event = F.timestamp_millis(timestamp_to_epoch_ms("ts"))
-    timed = trades.withColumn("_event", event).withWatermark("_event", lateness)
-    first_delivery = timed.dropDuplicatesWithinWatermark(["tick_id"])
-    valid = first_delivery.where(F.col("price").isNotNull() & F.col("quantity").isNotNull())
-    bars = (valid.groupBy("symbol", F.window("_event", "1 hour").alias("_w"))
-            .agg(F.min_by("price", order).alias("open"),
-                 F.max("price").alias("high"),
-                 F.min("price").alias("low"),
-                 F.max_by("price", order).alias("close"),
-                 exact_volume(F.col("quantity")).alias("volume")))
-    bars = bars.withColumn("open_time", epoch_ms_to_timestamp(F.unix_millis(F.col("_w.start"))))
-    return bars.withColumn("close_time", close_time_of(F.col("open_time"))).select(*CANDLE_COLUMNS)
-
-
-def candle_table(spark: SparkSession, store_dir: str) -> KeyedTable:
-    """The keyed table the stream upserts into."""
-    return KeyedTable(spark, store_dir, schemas.RAW_KLINES, ["symbol", "open_time"])
-
-
-def stream_hourly_candles(spark: SparkSession, landing_dir: str, store_dir: str,
-                          checkpoint_dir: str, file_glob: str = "*.parquet",
-                          files_per_batch: int | None = None,
-                          lateness: str = settings.TRADE_LATENESS) -> None:
+    return (spark.readStream.schema(schemas.TICKS).option("pathGlobFilter", file_glob)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+
+
+def _candle_table(spark: SparkSession, store_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{store_dir}/candles", schemas.RAW_KLINES, ["symbol", "open_time"])
+
+
+def stored_candles(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The candles of all trades processed so far."""
+    return _candle_table(spark, store_dir).read().where(F.col("open").isNotNull())
+
+
+def rebuilt_hours(trades: DataFrame, batch_id: int) -> DataFrame:
+    """Candles of every hour that micro-batch ``batch_id`` touches, from all ``trades`` stored so far.
+
+    An hour that lost its last trade comes with NULL prices.
+    """
+    trades = trades.withColumn("open_time", hour_floor("ts"))
+    new_ids = trades.where(F.col("batch_id") == batch_id).select("tick_id").distinct()
+    touched = trades.join(new_ids, "tick_id", "left_semi").select("symbol", "open_time").distinct()
+    ids = trades.join(touched, ["symbol", "open_time"], "left_semi").select("tick_id").distinct()
+    candles = hourly_candles(distinct_trades(trades.join(ids, "tick_id", "left_semi")))
+    return touched.join(candles, ["symbol", "open_time"], "left").select(*CANDLE_COLUMNS)
+
+
+def stream_hourly_candles(spark: SparkSession, landing: str, store_dir: str, checkpoint_dir: str,
+                          file_glob: str = "*", files_per_batch: int = settings.FILES_PER_BATCH) -> None:
     """Process every landed trade file not yet in the checkpoint, then stop."""
-    table = candle_table(spark, store_dir)
+    table = _candle_table(spark, store_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-
-    writer = (streaming_candles(trade_stream(spark, landing_dir, file_glob, files_per_batch),
-                                lateness)
-              .writeStream.outputMode("update")
-              .foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint_dir)
-              .trigger(availableNow=True))
-    # A trailing batch without data would only evict expired state, which the
-    # next run's first batch does anyway; the query keeps the setting it
-    # starts with, so the session's own value is restored right after.
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        query = writer.start()
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        distinct_trades(batch).write.mode("overwrite").parquet(f"{store_dir}/trades/batch_id={batch_id}")
+        trades = spark.read.schema(_STORED_TRADE).parquet(f"{store_dir}/trades").where(F.col("batch_id") <= batch_id)
+        # The first micro-batch has nothing to correct.
+        table.write_batch(rebuilt_hours(trades, batch_id) if batch_id else hourly_candles(trades), batch_id)
+
+    query = (trade_stream(spark, landing, file_glob, files_per_batch).writeStream
+             .foreachBatch(upsert)
+             .option("checkpointLocation", checkpoint_dir)
+             .trigger(availableNow=True)
+             .start())
     query.awaitTermination()
