@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.llm import golomb
-from tickforge.llm.tables import SPACE_CLASS, read, stored, text_or_empty
+from tickforge.llm.tables import SPACE_CLASS, read, stored, text_or_empty, with_keys
 
 # Hash ranges per shuffle partition, so that partitions get even shares.
 OWNERS_PER_PARTITION = 4
@@ -113,10 +113,10 @@ def drop_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     keepers = (duplicate_classes(docs, text).where("kept")
                .select(F.col("doc_id").alias("keeper_id"), F.col("text_sha256").alias("keeper_text")).distinct())
-    keyed = docs.withColumn("_text_sha256", F.sha2(normalised(text), 256))
-    return (keyed.join(keepers, F.col("doc_id").eqNullSafe(F.col("keeper_id"))
-                       & (F.col("_text_sha256") == F.col("keeper_text")), "left_semi")
-            .dropDuplicates(["doc_id", "_text_sha256"]).drop("_text_sha256"))
+    rows = with_keys(docs, doc_id=F.col("doc_id"), text_sha256=F.sha2(normalised(text), 256))
+    return (rows.join(keepers, F.col("doc_id").eqNullSafe(F.col("keeper_id"))
+                      & (F.col("text_sha256") == F.col("keeper_text")), "left_semi")
+            .dropDuplicates(["doc_id", "text_sha256"]).select("row.*"))
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

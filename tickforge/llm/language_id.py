@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm.tables import read, stored, text_or_empty
+from tickforge.llm.tables import read, stored, text_or_empty, with_keys
 
 # The trigram model is fitted on at most this many labelled texts.
 TRAINING_ROWS = 3000
@@ -168,6 +168,7 @@ def page_clues(pages: DataFrame) -> DataFrame:
 
 
 def labelled_texts(docs: DataFrame) -> DataFrame:
+    """Documents as labelled examples for ``fit_trigrams``."""
     return docs.select("text", F.col("lang").alias("label"))
 
 
@@ -184,5 +185,6 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     found = identify(document_clues(docs).withColumn("version", F.xxhash64("text")),
                      fit_trigrams(labelled_texts(docs)))
     rejected = found.where("NOT accepted").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_id"))
-                     & (F.xxhash64("text") == F.col("_version")), "left_anti")
+    rows = with_keys(docs, doc_id=F.col("doc_id"), version=F.xxhash64("text"))
+    return rows.join(rejected, F.col("doc_id").eqNullSafe(F.col("_id"))
+                     & (F.col("version") == F.col("_version")), "left_anti").select("row.*")

@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickforge.llm.tables import SPACES, read, stored, text_or_empty
 
@@ -95,7 +96,7 @@ def merged(runs: DataFrame) -> DataFrame:
     return runs.groupBy(*KEY).agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _without(texts: pd.Series, dropped: pd.Series) -> pd.Series:
     def keep(text: str, places) -> str:
         if places is None:

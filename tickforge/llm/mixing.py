@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickforge.llm.tables import SPACE_CLASS, read, stored
+from tickforge.llm.tables import SPACE_CLASS, read, stored, with_keys
 
 # Three levels of 1,024 buckets each.
 LEVEL_BITS = 10
@@ -134,9 +134,9 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: left out, once, or repeated. All columns stay."""
     copies = mix(docs).groupBy("doc_id", "hash").agg(F.max("copies").alias("_copies"))
     copies = copies.select(F.col("doc_id").alias("_id"), F.col("hash").alias("_hash"), "_copies").where("_copies > 0")
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (document_hash() == F.col("_hash")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .drop("_id", "_hash", "_copies", "_copy"))
+    rows = with_keys(docs, doc_id=F.col("doc_id"), hash=document_hash())
+    return (rows.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash")))
+            .select("row", F.explode(F.sequence(F.lit(1), "_copies"))).select("row.*"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

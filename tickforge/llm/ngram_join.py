@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.llm.components import components
-from tickforge.llm.tables import read, stored, text_or_empty
+from tickforge.llm.tables import read, stored, text_or_empty, with_keys
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -208,9 +208,10 @@ def drop_similar(docs: DataFrame) -> DataFrame:
     group, those with the same text count as one.
     """
     kept = similar_texts(docs).where(F.col("doc_id").eqNullSafe(F.col("group_id")))
-    kept = kept.select(F.col("doc_id").alias("_id")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-            .withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text"))
+    kept = kept.select(F.col("doc_id").alias("kept_id")).distinct()
+    rows = with_keys(docs, doc_id=F.col("doc_id"), version=F.xxhash64("text"))
+    return (rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+            .dropDuplicates(["doc_id", "version"]).select("row.*"))
 
 
 def document_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,11 @@ def stored(frame: DataFrame, name: str, partition_by: str | None = None) -> Data
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def with_keys(docs: DataFrame, **keys: Column) -> DataFrame:
+    """Each row packed into ``row``, beside ``keys``, so that no column of the row can clash with theirs."""
+    return docs.select(F.struct("*").alias("row"), *[key.alias(name) for name, key in keys.items()])
+
+
 def text_or_empty(text: str) -> Column:
     """The column with nulls as empty text."""
     return F.coalesce(F.col(text), F.lit(""))
