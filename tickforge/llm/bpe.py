@@ -14,6 +14,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,10 @@ from pyspark.sql import functions as F
 from tickforge.llm.tables import read, text_or_empty
 
 VOCABULARY = "word_bpe_49k.json"
-# Distinct texts whose tokens a Python worker keeps.
-KEPT_TEXTS = 200_000
+# Words, and pieces of text between white space, whose tokens a Python worker
+# keeps, and as many from before. A piece is soon put together again from its words, so fewer will do.
+KEPT_WORDS = 250_000
+KEPT_PIECES = 150_000
 NEVER = 1 << 60
 
 
@@ -110,16 +113,25 @@ class Automaton:
 
 
 class _Kept(dict):
-    """Results by text, worked out when first asked for; when full it starts again."""
+    """Results by text, worked out when first asked for.
 
-    def __init__(self, work_out: Callable[[str], bytes]):
+    When it is full it starts again, but takes over what is asked for from the
+    texts before, so common ones stay.
+    """
+
+    def __init__(self, work_out: Callable[[str], bytes], most: int):
         super().__init__()
-        self.work_out = work_out
+        self.work_out, self.most = work_out, most
+        self.before: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
-        if len(self) >= KEPT_TEXTS:
+        if len(self) >= self.most:
+            self.before = dict(self)
             self.clear()
-        found = self[text] = self.work_out(text)
+        found = self.before.get(text)
+        if found is None:
+            found = self.work_out(text)
+        self[text] = found
         return found
 
 
@@ -129,15 +141,20 @@ class Encoder:
     def __init__(self, definition: str):
         whole = json.loads(definition)
         model = whole["model"]
-        self.automaton = Automaton(model["vocab"], model["merges"], model["end_of_word_suffix"])
+        self.model = model
         self.added = {t["content"]: t["id"] for t in whole["added_tokens"]}
         self.labels = {i: t for t, i in (model["vocab"] | self.added).items()}
         pattern = whole["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(pattern)
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")")
         self.symbols = _byte_symbols()
-        self.pieces = _Kept(self._piece)
-        self.tokens = _Kept(self._word)
+        self.pieces = _Kept(self._piece, KEPT_PIECES)
+        self.tokens = _Kept(self._word, KEPT_WORDS)
+
+    @cached_property
+    def automaton(self) -> Automaton:
+        """Compiled when first needed: decoding does without."""
+        return Automaton(self.model["vocab"], self.model["merges"], self.model["end_of_word_suffix"])
 
     def _piece(self, piece: str) -> bytes:
         """Token ids of a piece of text without white space."""
