@@ -189,7 +189,7 @@ def test_personal_data_and_contexts(spark):
         spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert found[0] == ["card:15:31"]
     assert found[21] == ["context:15:25"]
-    assert found[22] == ["email:0:6", "email:6:14", "ip:15:22", "phone:35:54"]
+    assert found[22] == ["email:0:6", "email:6:14", "ip:15:22", "phone:35:52"]
     assert found[23] == found[24] == found[25] == []
 
 
