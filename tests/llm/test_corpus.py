@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tickforge.llm import (bpe, embedding_dedup, exact_dedup, golomb, language_id, line_dedup, mixing, ngram_join,
-                           passage_dedup, personal_data)
+from tickforge.llm import (bpe, embedding_dedup, exact_dedup, golomb, language_id, license_scan, line_dedup, mixing,
+                           ngram_join, passage_dedup, personal_data)
 from tickforge.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, digest string, version int, _id int, row int"
@@ -55,6 +55,7 @@ def test_every_operator_takes_an_empty_table(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
     assert language_id.keep_identified(empty).count() == 0
     assert bpe.encode(empty).count() == 0
+    assert license_scan.find_licenses(empty).count() == 0
     assert embedding_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
@@ -206,3 +207,18 @@ def test_languages_from_text_and_clues(spark):
     assert all(found[i].language == lang and found[i].accepted for i, _, lang, _ in rows[:120])
     assert not found[202].accepted and not found[203].accepted
     assert found[200].language != "en" and found[201].language != "de"
+
+
+def test_license_notices(docs):
+    """Notices in words that no template has, among them a license made up for the test."""
+    notices = {1000: ("Software released under the MIT License.", "MIT"), 1001: ("(c) A. Nobody, all rights reserved", "all rights reserved"),
+               1002: ("Licensed under the GNU General Public License, version 2", "GPL"),
+               1003: ("This file is released under the license of Sample Town.", "unknown"),
+               1004: ("They walked to the town and sat under the trees.", None), 1005: ("...", None)}
+    frame = docs.select("doc_id", "text").unionByName(docs.sparkSession.createDataFrame(
+        [(i, f"Some words first.\n\n{text}\nab") for i, (text, _) in notices.items()], "doc_id long, text string"))
+    found = license_scan.find_licenses(frame).collect()
+    assert len(found) == frame.count()
+    assert {r.doc_id: [(n.line, n.family) for n in r.notices] for r in found if r.doc_id in notices} == {
+        i: [(2, family)] if family else [] for i, (_, family) in notices.items()}
+    assert not any(r.notices for r in found if r.doc_id not in notices)

@@ -10,10 +10,12 @@ sample; all texts are scored by joins and grouped sums.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.llm.tables import read, stored, text_or_empty
@@ -90,8 +92,11 @@ def template_terms(spark: SparkSession) -> DataFrame:
             .withColumn("terms", _terms("words")))
 
 
-def _overlap(terms: str, size: Column, template: str) -> Column:
-    return F.size(F.array_intersect(terms, template)) / F.least(size, F.size(template))
+def _likest(templates: list[Row], terms: str, size: Callable[[Column], Column]) -> Column:
+    """``overlap`` and ``family`` of the template that shares most terms, as a part of ``size``."""
+    return F.array_max(F.array(*[
+        F.struct((F.size(F.array_intersect(terms, F.array(*map(F.lit, row.terms)))) / size(F.lit(len(row.terms)))).alias("overlap"),
+                 F.lit(row.family).alias("family")) for row in templates]))
 
 
 def training_paragraphs(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
@@ -107,10 +112,7 @@ def training_paragraphs(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame
              .select("family", _terms("words").alias("terms")))
     sample = (_paragraphs(docs).orderBy(F.xxhash64("doc_id", "version", "line"), "row").limit(rows)
               .withColumn("words", _words("paragraph")).select("row", "line", _terms("words").alias("terms")))
-    # Every template is compared with every sampled paragraph; both numbers are fixed.
-    likest = (sample.join(F.broadcast(templates.select("family", F.col("terms").alias("template"))))
-              .withColumn("overlap", _overlap("terms", F.greatest(F.size("terms"), F.size("template")), "template"))
-              .groupBy("row", "line").agg(F.max(F.struct("overlap", "family")).alias("best"), F.first("terms").alias("terms")))
+    likest = sample.withColumn("best", _likest(templates.collect(), "terms", lambda size: F.greatest(F.size("terms"), size)))
     family = F.when(F.col("best.overlap") >= MIN_OVERLAP, F.col("best.family")).otherwise(NONE)
     labelled = likest.select(family.alias("family"), "terms").where(
         (F.col("family") != NONE) | ~F.arrays_overlap("terms", F.array(*map(F.lit, ("license", "licensed", "licence", "copyright")))))
@@ -121,48 +123,45 @@ def training_paragraphs(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame
 def fit_families(training: DataFrame) -> tuple[DataFrame, list[float]]:
     """Weights by ``term``, one for each of ``TEMPLATES`` and ``none``, and the families' base scores.
 
-    Only terms of license notices become features; others say nothing for a license.
+    Only the terms of the templates are features; others say nothing for a license.
     """
     classes = [*TEMPLATES, NONE]
     labelled = training.withColumn("label", (F.array_position(F.array(*map(F.lit, classes)), F.col("family")) - 1).cast("double"))
     # Notices are rare among paragraphs; they weigh more, so that the families are told apart.
     labelled = labelled.withColumn("weight", F.when(F.col("family") == NONE, 1.0).otherwise(NOTICE_WEIGHT))
-    vectors = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(
-        labelled.where(F.col("family") != NONE))
+    terms = [row.term for row in template_terms(training.sparkSession).select(F.explode("terms").alias("term"))
+             .distinct().orderBy("term").collect()]
+    vectors = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features").setBinary(True)
     model = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.5, maxIter=40,
                                standardization=False, weightCol="weight").fit(vectors.transform(labelled))
     weights = model.coefficientMatrix.toArray().T
-    used = [(term, row.tolist()) for term, row in zip(vectors.vocabulary, weights) if row.any()]
-    frame = training.sparkSession.createDataFrame(used, "term string, weights array<double>")
+    frame = training.sparkSession.createDataFrame(list(zip(terms, weights.tolist())), "term string, weights array<double>")
     return stored(frame.coalesce(1), "license_weights"), model.interceptVector.toArray().tolist()
 
 
 def speaks_for_license(weights: DataFrame) -> str:
-    """Pattern of the terms that speak more for some license than for ordinary text.
+    """Pattern of the words that begin a term which speaks more for some license than for ordinary text.
 
     No text without one of them can score as a notice, so others need no scoring.
     """
-    rows = weights.where(F.array_max("weights") > F.element_at("weights", -1)).select("term").orderBy("term").collect()
-    terms = "|".join(row.term.replace(" ", BETWEEN_WORDS) for row in rows)
-    return rf"(?<![\p{{L}}\p{{N}}])(?:{terms})(?![\p{{L}}\p{{N}}])"
+    rows = weights.where(F.array_max("weights") > F.element_at("weights", -1)).select("term").collect()
+    return rf"\b(?:{'|'.join(sorted({row.term.split(' ')[0] for row in rows}))})\b"
 
 
 def _scored(paragraphs: DataFrame, keys: list[str], weights: DataFrame, base: list[float]) -> DataFrame:
     """Best family of every paragraph with a known term, its ``margin`` over ordinary text and the ``known`` terms.
 
     ``paragraphs`` has ``keys`` and ``terms``. The broadcast weights are bounded
-    by the words of the training paragraphs.
+    by the terms of the templates.
     """
-    templates = template_terms(paragraphs.sparkSession).select(F.explode("terms").alias("term")).distinct()
-    known = weights.join(templates.withColumn("in_template", F.lit(True)), "term", "full")
     sums = [F.sum(F.col("weights")[i]) for i in range(len(base))]
     scores = [F.coalesce(total, F.lit(0.0)) + start for total, start in zip(sums, base)]
     families = F.array(*[F.struct(score.alias("score"), F.lit(name).alias("family"))
                          for score, name in zip(scores, TEMPLATES)])
     return (paragraphs.select(*keys, F.size("terms").alias("size"), F.explode("terms").alias("term"))
-            .join(F.broadcast(known), "term").groupBy(*keys, "size")
+            .join(F.broadcast(weights), "term").groupBy(*keys, "size")
             .agg(F.array_max(families).alias("best"), scores[-1].alias("ordinary"),
-                 F.collect_list(F.when(F.col("in_template"), F.col("term"))).alias("known"))
+                 F.collect_list("term").alias("known"))
             .select(*keys, "size", "known", "best.family", (F.col("best.score") - F.col("ordinary")).alias("margin")))
 
 
@@ -195,12 +194,12 @@ def find_licenses(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
                      keys, weights, base)
     likely = (scored.withColumn("probability", 1 / (1 + F.exp(-(F.col("margin") * slope + offset))))
               .where(F.col("probability") >= MIN_PROBABILITY))
-    templates = template_terms(docs.sparkSession).groupBy(F.col("family").alias("_family")).agg(
-        F.collect_list("terms").alias("templates"))
-    overlaps = F.transform("templates", lambda template: F.size(F.array_intersect("known", template))
-                           / F.least(F.col("size"), F.size(template)))
-    named = F.when(F.array_max(overlaps) >= MIN_OVERLAP, F.col("family")).otherwise(UNKNOWN)
-    notices = (likely.join(F.broadcast(templates), F.col("family") == F.col("_family"))
+    templates = template_terms(docs.sparkSession).collect()
+    likest = F.coalesce(*[F.when(F.col("family") == family, _likest(
+        [row for row in templates if row.family == family], "known", lambda size: F.least(F.col("size"), size))["overlap"])
+        for family in TEMPLATES])
+    named = F.when(likest >= MIN_OVERLAP, F.col("family")).otherwise(UNKNOWN)
+    notices = (likely
                .select("doc_id", "version", "line", named.alias("family"), "probability")
                # Repeated rows hold the same notices.
                .groupBy("doc_id", "version", "line").agg(F.max(F.struct("probability", "family")).alias("found"))
