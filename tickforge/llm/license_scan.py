@@ -158,7 +158,8 @@ def _scored(paragraphs: DataFrame, keys: list[str], weights: DataFrame, base: li
     scores = [F.coalesce(total, F.lit(0.0)) + start for total, start in zip(sums, base)]
     families = F.array(*[F.struct(score.alias("score"), F.lit(name).alias("family"))
                          for score, name in zip(scores, TEMPLATES)])
-    return (paragraphs.select(*keys, F.size("terms").alias("size"), F.explode("terms").alias("term"))
+    # The outer form keeps Spark from building all terms twice to skip empty arrays.
+    return (paragraphs.select(*keys, F.size("terms").alias("size"), F.explode_outer("terms").alias("term"))
             .join(F.broadcast(weights), "term").groupBy(*keys, "size")
             .agg(F.array_max(families).alias("best"), scores[-1].alias("ordinary"),
                  F.collect_list("term").alias("known"))
