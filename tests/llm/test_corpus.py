@@ -118,6 +118,15 @@ def test_repeated_passages(docs, texts):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_passages_one_byte_too_short_stay(spark):
+    shared = "".join(chr(97 + i * i % 26) + str(i % 10) for i in range(25))
+    texts = [f"One text {shared[:49]}| ends", f"Another:{shared[:49]}/ goes on", "short"]
+    found = passage_dedup.drop_repeated_passages(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_removed, bytes(r.kept).decode()) for r in found) == [
+        (i, 0, text) for i, text in enumerate(texts)]
+
+
 def test_similar_texts(docs, texts):
     grams = []
     for _, text in texts:

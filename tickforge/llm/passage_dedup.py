@@ -2,8 +2,10 @@
 
 Texts are cut into short pieces so that equal 50-byte strings, wherever they
 stand, lie in pieces with the same anchor: the smallest hash among the 16-byte
-strings inside. Pieces meet by anchor, each distinct one once, and are searched
-for equal strings there. Every document then gets back what its pieces share.
+strings inside. Most anchors stand in one document only, so the first pass compares
+anchors alone, and only pieces whose anchor several documents hold are cut.
+These meet by anchor, each distinct one once, and are searched for equal
+strings there. Every document then gets back what its pieces share.
 """
 
 from __future__ import annotations
@@ -12,46 +14,95 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickforge.llm.tables import read, text_or_empty
+from tickforge.llm.tables import read, stored, text_or_empty
 
 LENGTH = 50
 ANCHOR = 16
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
+# A string of 50 bytes has 35 anchors to choose from, so only repetitive text has longer runs.
+MOST = LENGTH - ANCHOR + 1
+ROWS_AT_ONCE = 50_000
 # Rows without an id come after all others.
 LAST = (1 << 63) - 1
+_FACTORS = np.random.default_rng(11).integers(1, 1 << 63, 7, dtype=np.uint64) | np.uint64(1)
 _REMAINDER = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()),
                            T.StructField("n_spans", T.LongType())])
+# One bit for each 50-byte string of a piece that a document before this one holds.
+_HELD_BEFORE = """aggregate(transform(holders, (holder, i) -> if(holder < coalesce(doc_id, {last}), shiftleft(1L, i), 0L)),
+                            0L, (bits, bit) -> bits | bit)""".format(last=LAST)
 
 
-def _window_hashes(raw: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of every string of ``length`` bytes."""
-    powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(raw), _BASE)]), dtype=np.uint64)
-    inverse = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(raw), _INVERSE)]), dtype=np.uint64)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[raw] * powers[:-1], dtype=np.uint64)])
-    found = (sums[length:] - sums[:-length]) * inverse[:len(raw) - length + 1]
-    return (found ^ (found >> np.uint64(32))) * _BASE
+def _words(data: bytes) -> np.ndarray:
+    """The eight bytes from each position on as one number."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
 
 
-def _cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The pieces of each text: runs of 50-byte strings with one anchor, and where they start."""
+def _mixed(sums: np.ndarray) -> np.ndarray:
+    return (sums ^ (sums >> np.uint64(32))) * _FACTORS[-1]
+
+
+def _anchors(data: bytes) -> np.ndarray:
+    """The smallest hash among the ``ANCHOR``-byte strings inside each 50-byte string."""
+    words = _words(data)
+    smallest = _mixed(_mixed(words[:-8] * _FACTORS[0]) + words[8:] * _FACTORS[1])
+    width = 1
+    while width < MOST:
+        step = min(width, MOST - width)
+        smallest = np.minimum(smallest[:-step], smallest[step:])
+        width += step
+    return smallest.view(np.int64)
+
+
+def _runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Where each text has 50-byte strings with one anchor in a row, and how many, ``MOST`` at a time.
+
+    ``place`` is the start times 64 plus the number of strings.
+    """
+    found, waiting = [], 0
     for frame in frames:
-        rows = []
-        for doc, version, text in zip(frame.doc, frame.version, frame.text):
+        for doc, version, text in zip(frame.doc_id.astype("Int64"), frame.version, frame.text):
             data = text.encode()
             if len(data) < LENGTH:
                 continue
-            anchors = np.lib.stride_tricks.sliding_window_view(
-                _window_hashes(np.frombuffer(data, np.uint8), ANCHOR), LENGTH - ANCHOR + 1).min(axis=1).view(np.int64)
-            cuts = np.flatnonzero(np.diff(anchors)) + 1
-            rows += [(int(anchors[start]), data[start:stop + LENGTH - 1], doc, version, int(start))
-                     for start, stop in zip([0, *cuts], [*cuts, len(anchors)])]
-        yield pd.DataFrame(rows, columns=["anchor", "piece", "doc", "version", "start"])
+            anchors = _anchors(data)
+            starts = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1])
+            sizes = np.diff(starts, append=len(anchors))
+            if sizes.max() > MOST:
+                parts = -(-sizes // MOST)
+                passed = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * MOST
+                starts, sizes = np.repeat(starts, parts) + passed, np.minimum(np.repeat(sizes, parts) - passed, MOST)
+            found.append((doc, version, anchors[starts], starts * 64 + sizes))
+            waiting += len(starts)
+            if waiting >= ROWS_AT_ONCE:
+                yield _table(found)
+                found, waiting = [], 0
+    if found:
+        yield _table(found)
+
+
+def _table(found: list[tuple]) -> pd.DataFrame:
+    docs, versions, anchors, places = zip(*found)
+    counts = [len(part) for part in places]
+    return pd.DataFrame({"doc_id": pd.array(docs, "Int64").repeat(counts), "version": np.repeat(versions, counts),
+                         "anchor": np.concatenate(anchors), "place": np.concatenate(places)})
+
+
+def _equal_strings(data: bytes, positions: np.ndarray) -> np.ndarray:
+    """A number for the 50 bytes from each position on; equal strings have equal numbers."""
+    words = _words(data)
+    offsets = [*range(0, LENGTH - 8, 8), LENGTH - 8]
+    hashes = np.zeros(len(positions), np.uint64)
+    for offset, factor in zip(offsets, _FACTORS):
+        hashes = _mixed(hashes + words[positions + offset] * factor)
+    _, first, group = np.unique(hashes, return_index=True, return_inverse=True)
+    example = positions[first][group]
+    if all((words[positions + offset] == words[example + offset]).all() for offset in offsets):
+        return group
+    # Two different strings share a hash: compare the strings themselves.
+    return np.unique(np.array([data[i:i + LENGTH] for i in positions], f"V{LENGTH}"), return_inverse=True)[1]
 
 
 def _first_holders(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -60,15 +111,19 @@ def _first_holders(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     Rows come sorted by anchor, and a piece needs only those with its anchor.
     """
     def search(pieces: pd.DataFrame) -> pd.DataFrame:
-        sizes = pieces.piece.map(len).to_numpy() - LENGTH + 1
-        strings = np.array([piece[i:i + LENGTH] for piece, size in zip(pieces.piece, sizes) for i in range(size)],
-                           f"V{LENGTH}")
-        _, group = np.unique(strings, return_inverse=True)
+        lengths = pieces.piece.map(len).to_numpy()
+        sizes = lengths - LENGTH + 1
+        ends = np.cumsum(sizes)
+        positions = np.arange(ends[-1]) + np.repeat(np.cumsum(lengths) - lengths - ends + sizes, sizes)
+        group = _equal_strings(b"".join(pieces.piece), positions)
         first = np.full(group.max() + 1, LAST)
         np.minimum.at(first, group, np.repeat(pieces["first"].to_numpy(), sizes))
-        holders = np.split(first[group], np.cumsum(sizes)[:-1])
-        shared = [(held < last).any() for held, last in zip(holders, pieces["last"])]
-        return pieces[["anchor", "digest"]].assign(holders=holders)[shared]
+        holders = first[group]
+        shared = np.logical_or.reduceat(holders < np.repeat(pieces["last"].to_numpy(), sizes), ends - sizes)
+        found = [holders[end - size:end] for end, size in zip(ends[shared], sizes[shared])]
+        # Without a type, an empty column would become one of numbers.
+        return pd.DataFrame({"anchor": pieces.anchor[shared].to_numpy(), "digest": pieces.digest[shared].to_numpy(),
+                             "holders": pd.Series(found, dtype=object)})
 
     held = None
     for frame in frames:
@@ -82,18 +137,20 @@ def _first_holders(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 @F.pandas_udf(_REMAINDER)
-def _remove(docs: pd.Series, texts: pd.Series, shared: pd.Series) -> pd.DataFrame:
+def _remove(texts: pd.Series, starts: pd.Series, bits: pd.Series) -> pd.DataFrame:
     rows = []
-    for doc, text, found in zip(docs, texts, shared):
-        data = np.frombuffer(text.encode(), np.uint8)
-        edges = np.zeros(len(data) + 1, np.int64)
-        for piece in found if found is not None else []:
-            starts = piece["start"] + np.flatnonzero(np.asarray(piece["holders"]) < doc)
-            np.add.at(edges, starts, 1)
-            np.add.at(edges, starts + LENGTH, -1)
-        covered = np.cumsum(edges)[:-1] > 0
-        spans = np.count_nonzero(np.diff(covered.astype(np.int8), prepend=0) == 1)
-        rows.append((data[~covered].tobytes(), int(covered.sum()), spans))
+    for text, start, held in zip(texts, starts, bits):
+        data = text.encode()
+        if start is None:
+            rows.append((data, 0, 0))
+            continue
+        piece, string = np.nonzero(held[:, None] >> np.arange(MOST) & 1)
+        begun = np.zeros(len(data) + LENGTH, np.int64)
+        begun[start[piece] + string + LENGTH] = 1
+        begun = np.cumsum(begun)
+        covered = begun[LENGTH:] > begun[:-LENGTH]
+        spans = np.count_nonzero(covered[1:] & ~covered[:-1]) + int(covered[0])
+        rows.append((np.frombuffer(data, np.uint8)[~covered].tobytes(), int(covered.sum()), spans))
     return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
 
@@ -108,19 +165,33 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     Null texts are empty, and texts under 50 bytes stay whole. Rows that share
     an id do not remove each other's passages; rows without one come last.
     """
-    docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST)).alias("doc"), text_or_empty("text").alias("text"))
-    docs = docs.withColumn("version", F.xxhash64("text"))
-    pieces = (docs.select("doc", "version", "text").distinct()
-              .mapInPandas(_cut, "anchor long, piece binary, doc long, version long, start int"))
-    distinct = pieces.groupBy("anchor", "piece").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    shared = (distinct.withColumn("digest", F.xxhash64("piece")).repartition("anchor").sortWithinPartitions("anchor")
-              .mapInPandas(_first_holders, "anchor long, digest long, holders array<long>"))
-    found = (pieces.select("anchor", F.xxhash64("piece").alias("digest"), "doc", "version", "start")
-             .join(shared, ["anchor", "digest"])
-             .groupBy(F.col("doc").alias("_doc"), F.col("version").alias("_version"))
-             .agg(F.collect_list(F.struct("start", "holders")).alias("shared")))
-    return (docs.join(found, (F.col("doc") == F.col("_doc")) & (F.col("version") == F.col("_version")), "left")
-            .withColumn("result", _remove("doc", "text", "shared"))
+    docs = docs.select("doc_id", text_or_empty("text").alias("text")).withColumn("version", F.xxhash64("text"))
+    doc = F.coalesce("doc_id", F.lit(LAST))
+    same_text = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
+    by_anchor = Window.partitionBy("anchor")
+    places = stored(
+        docs.mapInPandas(_runs, "doc_id long, version long, anchor long, place long")
+        .withColumn("first", F.min(doc).over(by_anchor)).withColumn("last", F.max(doc).over(by_anchor))
+        .where("first < last")
+        .groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
+        .agg(F.collect_list(F.struct("anchor", "place")).alias("places")), "shared_anchors")
+    data = F.col("text").cast("binary")
+    pieces = stored(docs.join(places, same_text).select("doc_id", "version", F.inline(F.transform(
+        "places", lambda found: F.struct(
+            found.anchor.alias("anchor"), F.shiftright(found.place, 6).cast("int").alias("start"),
+            F.substring(data, (F.shiftright(found.place, 6) + 1).cast("int"),
+                        (found.place % 64 + LENGTH - 1).cast("int")).alias("piece"))))), "shared_pieces")
+    distinct = stored(pieces.groupBy("anchor", "piece").agg(F.min(doc).alias("first"), F.max(doc).alias("last"))
+                      .withColumn("digest", F.xxhash64("piece")), "distinct_pieces")
+    holders = stored(distinct.repartition("anchor").sortWithinPartitions("anchor")
+                     .mapInPandas(_first_holders, "anchor long, digest long, holders array<long>"), "first_holders")
+    found = stored(
+        pieces.select("anchor", F.xxhash64("piece").alias("digest"), "doc_id", "version", "start")
+        .join(holders, ["anchor", "digest"]).withColumn("bits", F.expr(_HELD_BEFORE)).where("bits != 0")
+        .groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
+        .agg(F.collect_list(F.struct("start", "bits")).alias("found")), "repeated_passages")
+    return (docs.join(found, same_text, "left")
+            .withColumn("result", _remove("text", "found.start", "found.bits"))
             .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "result.n_removed",
                     "result.n_spans", "result.kept"))
 

@@ -10,6 +10,7 @@ from tickforge.session import new_run_dir
 # The white space that separates words: space, and tab to carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 SPACE_CLASS = r"[\x20\x09-\x0D]"
+REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,12 +22,19 @@ def stored(frame: DataFrame, name: str, partition_by: str | None = None) -> Data
     """``frame`` written below ``spark.checkpoint.dir`` and read back.
 
     Later steps start from the files, so a lost executor costs its running
-    tasks only, and what a task numbered or sampled no longer changes.
+    tasks only, and what a task numbered or sampled no longer changes. Spark
+    removes the shuffle files of the write once the table is there.
     """
-    path = new_run_dir(frame.sparkSession, name)
-    writer = frame.write
-    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = new_run_dir(spark, name)
+    writer = frame.write.option("compression", "zstd")
+    before = spark.conf.get(REMOVE_SHUFFLE_FILES)
+    spark.conf.set(REMOVE_SHUFFLE_FILES, "true")
+    try:
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLE_FILES, before)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def with_keys(docs: DataFrame, **keys: Column) -> DataFrame:
