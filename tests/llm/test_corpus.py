@@ -218,6 +218,16 @@ def test_languages_from_text_and_clues(spark):
     assert found[200].language != "en" and found[201].language != "de"
 
 
+def test_rare_languages_get_a_model(spark):
+    """Made-up words: a language with five texts among many, and a common one of which one text is copied often."""
+    rows = [(f"common words number {i}", "en") for i in range(400)] + [("copied", "en")] * 400
+    rows += [(f"seldne wrote {i}", "rare") for i in range(5)] + [(f"few {i}", "few") for i in range(4)] + [(None, "none")] * 9
+    labelled = spark.createDataFrame(rows, "text string, label string")
+    assert set(language_id.fit_trigrams(labelled, rows=50)) == {"en", "rare"}
+    taken = Counter(r.label for r in language_id.training_texts(labelled, rows=50).collect())
+    assert taken["rare"] == 5 and 25 <= taken["en"] <= 100
+
+
 def test_license_notices(docs):
     """Notices in words that no template has, among them a license made up for the test."""
     notices = {1000: ("Software released under the MIT License.", "MIT"), 1001: ("(c) A. Nobody, all rights reserved", "all rights reserved"),

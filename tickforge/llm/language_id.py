@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tickforge.llm.tables import read, stored, text_or_empty, with_keys
 
-# The trigram model is fitted on at most this many labelled texts.
+# The trigram model is fitted on about this many different texts of each label at most.
 TRAINING_ROWS = 3000
-# A label needs this many texts in the sample to count as a language.
+# A label needs this many texts in the whole table to count as a language.
 LEAST_TEXTS = 5
 TRIGRAM_BITS = 16
 CHUNK = 1 << 20
@@ -42,29 +42,43 @@ def _trigrams(text: str) -> Iterator[np.ndarray]:
         yield (mixed * np.uint32(0xC2B2AE3D)) >> np.uint32(32 - TRIGRAM_BITS)
 
 
+def training_texts(labelled: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """Different texts of every label with ``LEAST_TEXTS`` texts or more: all, or about ``rows`` of them.
+
+    Each label has its own bound on the texts' hash, so a rare one loses nothing
+    to common ones, and reruns agree.
+    """
+    labelled = labelled.where("label IS NOT NULL AND text IS NOT NULL").select("label", "text")
+    place = F.xxhash64("text") / F.lit(2.0 ** 64) + 0.5
+    bounds = (labelled.groupBy("label", place.alias("place")).agg(F.count("*").alias("texts"))
+              .groupBy("label").agg(F.sum("texts").alias("texts"), (rows / F.count("*")).alias("bound"))
+              .where(F.col("texts") >= LEAST_TEXTS).select(F.col("label").alias("_label"), "bound"))
+    # One row per language.
+    return (labelled.join(F.broadcast(bounds), (F.col("label") == F.col("_label")) & (place <= F.col("bound")))
+            .select("label", "text").distinct())
+
+
 def fit_trigrams(labelled: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
     """Log-probabilities of trigram buckets by language.
 
-    ``labelled`` has ``text`` and ``label``. The sample is the ``rows`` texts
-    with the lowest hash, so reruns agree. Only the counts reach the driver.
+    ``labelled`` has ``text`` and ``label``; ``rows`` bounds the texts taken of
+    each label. Only one row of counts per language reaches the driver.
     """
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[str, np.ndarray] = {}
         for frame in frames:
-            for label, texts in frame.groupby("label").text:
-                counts = np.zeros(1 << TRIGRAM_BITS)
-                for text in texts:
-                    for piece in _trigrams(text):
-                        counts += np.bincount(piece, minlength=len(counts))
-                yield pd.DataFrame({"label": [label], "texts": [len(texts)], "counts": [counts]})
-
-    sample = (labelled.where("label IS NOT NULL AND text IS NOT NULL")
-              .orderBy(F.xxhash64("text"), "text", "label").limit(rows))
-    totals: dict[str, list] = {}
-    for row in sample.mapInPandas(count, "label string, texts long, counts array<double>").collect():
-        texts, counts = totals.get(row.label, (0, 0))
-        totals[row.label] = [texts + row.texts, counts + np.array(row.counts)]
-    return {label: np.log((counts + 0.05) / (counts.sum() + 0.05 * len(counts)))
-            for label, (texts, counts) in sorted(totals.items()) if texts >= LEAST_TEXTS}
+            for label, text in zip(frame.label, frame.text):
+                counts = totals.setdefault(label, np.zeros(1 << TRIGRAM_BITS))
+                for piece in _trigrams(text):
+                    counts += np.bincount(piece, minlength=len(counts))
+        for label, counts in totals.items():
+            yield pd.DataFrame({"label": [label], "counts": [counts]})
+
+    found = (training_texts(labelled, rows).repartition("label")
+             .mapInPandas(count, "label string, counts array<double>").collect())
+    counts = {row.label: np.array(row.counts) for row in found}
+    return {label: np.log((counts[label] + 0.05) / (counts[label].sum() + 0.05 * len(counts[label])))
+            for label in sorted(counts)}
 
 
 def _likelihoods(model: np.ndarray):
