@@ -161,6 +161,15 @@ def test_close_vectors(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _ in odd)
 
 
+def test_group_of_vectors_larger_than_a_task(spark):
+    """Almost equal vectors share all signs, yet each links with all others."""
+    count = embedding_dedup.ROWS_PER_TASK + 2000
+    vectors = 1 + np.random.default_rng(8).normal(size=(count, 8)).astype("float32") * 1e-4
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = embedding_dedup.near_duplicates(rows).groupBy("n_links", "component_id").count().collect()
+    assert [tuple(r) for r in found] == [(count - 1, 0, count)]
+
+
 def test_mix_meets_targets_and_repeats(spark):
     docs = spark.range(6000).select("id", F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 9).cast("int")).alias("text"),
                                     F.when(F.col("id") < 2000, "a").when(F.col("id") < 5900, "b").alias("source"))
