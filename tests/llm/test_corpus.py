@@ -170,6 +170,23 @@ def test_group_of_vectors_larger_than_a_task(spark):
     assert [tuple(r) for r in found] == [(count - 1, 0, count)]
 
 
+def test_close_vectors_within_a_dense_topic(spark):
+    """Half of all vectors lie near one direction, and some of them in pairs that are barely close enough."""
+    draw = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = unit(draw.normal(size=(12000, 48)))
+    vectors[:6000] = unit(vectors[:6000] * 0.3 ** 0.5 + np.eye(48)[0] * 0.7 ** 0.5)
+    first = vectors[:1000]
+    aside = vectors[1000:2000] - (vectors[1000:2000] * first).sum(axis=1, keepdims=True) * first
+    vectors[1000:2000] = 0.905 * first + (1 - 0.905 ** 2) ** 0.5 * unit(aside)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {r.vec_id: r.component_id for r in embedding_dedup.near_duplicates(rows).collect()}
+    assert sum(found[i] == found[i + 1000] for i in range(1000)) >= 1000 * embedding_dedup.RECALL
+    # Larger tables take more passes where they are dense, and no fewer elsewhere.
+    signs = [embedding_dedup.signs_needed(1_000_000, sample) for sample in (vectors[5000:7000], vectors[6000:8000])]
+    assert signs[0] > 16 > signs[1] > 10
+
+
 def test_mix_meets_targets_and_repeats(spark):
     docs = spark.range(6000).select("id", F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 9).cast("int")).alias("text"),
                                     F.when(F.col("id") < 2000, "a").when(F.col("id") < 5900, "b").alias("source"))
