@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,17 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+@contextmanager
+def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of what is written inside, once it is there."""
+    before = spark.conf.get(REMOVE_SHUFFLE_FILES)
+    spark.conf.set(REMOVE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(REMOVE_SHUFFLE_FILES, before)
+
+
 def stored(frame: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """``frame`` written below ``spark.checkpoint.dir`` and read back.
 
@@ -28,12 +42,8 @@ def stored(frame: DataFrame, name: str, partition_by: str | None = None) -> Data
     spark = frame.sparkSession
     path = new_run_dir(spark, name)
     writer = frame.write.option("compression", "zstd")
-    before = spark.conf.get(REMOVE_SHUFFLE_FILES)
-    spark.conf.set(REMOVE_SHUFFLE_FILES, "true")
-    try:
+    with shuffle_files_removed(spark):
         (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
-    finally:
-        spark.conf.set(REMOVE_SHUFFLE_FILES, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm.tables import read, text_or_empty
+from tickforge.llm.tables import read, shuffle_files_removed, stored, text_or_empty
 from tickforge.session import new_run_dir
 
 # Each record starts with its version on a line of its own. A payload may hold such a line too.
@@ -83,7 +83,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         _record("metadata", urn("page_id", "metadata"), "application/warc-fields",
                 F.concat(F.lit("page: "), F.coalesce(F.col("page_id").cast("string"), F.lit("unknown")), F.lit(LINE)),
                 address, capture))
-    known.select(F.explode(records)).write.option("lineSep", BLANK_LINE).text(path)
+    with shuffle_files_removed(pages.sparkSession):
+        known.select(F.explode(records)).write.option("lineSep", BLANK_LINE).text(path)
 
 
 def _header(head: str, name: str) -> Column:
@@ -132,7 +133,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
               .withColumn("stated_size", F.octet_length("head") + len(BLANK_LINE)
                           + F.coalesce(_header("head", "Content-Length").try_cast("long"), F.lit(0))))
     # The blank line after a record loses its last byte to the next one's start.
-    torn = (pieces.where(F.octet_length("value") < F.col("stated_size")).select(F.col("path").alias("torn_path")).distinct())
+    # Stored first, so that Spark knows that there are few such files or none, and leaves the others where they are.
+    torn = stored(pieces.where(F.octet_length("value") < F.col("stated_size")).select(F.col("path").alias("torn_path")).distinct(),
+                  "torn_files")
     in_torn = F.col("path") == F.col("torn_path")
     whole = pieces.join(torn, in_torn, "left_anti").select(F.col("value").cast("binary").alias("record"))
     ordered = (pieces.join(torn, in_torn, "left_semi").repartition("path").sortWithinPartitions("path", "block_start", "place")
