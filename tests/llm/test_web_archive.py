@@ -31,7 +31,7 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
 
 def test_payloads_come_back_byte_for_byte_in_split_files(spark, tmp_path):
     rows = [(i, f"http://b.example/{i}", f"line {i}\nWARC/1.1\r\n\r\n" * (i % 7), "x") for i in range(400)]
-    web_archive.write_archives(spark.createDataFrame(rows, PAGES).coalesce(1), f"{tmp_path}/a", least_bytes=1_000_000)
+    web_archive.write_archives(spark.createDataFrame(rows, PAGES).coalesce(1), f"{tmp_path}/a", least_bytes=1_000_000, compression="none")
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     try:

@@ -43,7 +43,7 @@ def _record(kind: Column | str, record_id: Column, content_type: str, block: Col
     return F.concat(F.concat_ws(LINE, *lines), F.lit(BLANK_LINE), block)
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
+def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, compression: str = "gzip") -> None:
     """Write each page as a request, a response or revisit, and a metadata record, into WARC files below ``path``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored,
@@ -53,6 +53,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     Repeated rows are separate captures with the same ids. A page without an id
     is never the one that others refer to. White space in an address becomes
     ``%20``, as a header is one line. An empty table gives archives without records.
+    Files are compressed whole; with ``compression="none"`` several tasks can read one.
     """
     pages = pages.select("page_id", F.regexp_replace("url", r"\s", "%20").alias("url"), text_or_empty("html").alias("html"))
     pages = pages.withColumn("key", F.sha2("html", 256))
@@ -84,7 +85,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
                 F.concat(F.lit("page: "), F.coalesce(F.col("page_id").cast("string"), F.lit("unknown")), F.lit(LINE)),
                 address, capture))
     with shuffle_files_removed(pages.sparkSession):
-        known.select(F.explode(records)).write.option("lineSep", BLANK_LINE).text(path)
+        known.select(F.explode(records)).write.option("lineSep", BLANK_LINE).option("compression", compression).text(path)
 
 
 def _header(head: str, name: str) -> Column:
@@ -117,14 +118,15 @@ def _rejoined(pieces: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of uncompressed WARC files below ``path``, in no order.
+    """The records of the WARC files below ``path``, in no order.
 
     Returns ``record_id``, ``record_type``, ``concurrent_to`` (a list), ``target_uri``,
     ``refers_to``, ``stated_digest`` and the block as bytes, in ``http_head`` and
-    ``payload`` where it is an HTTP message. Files are read in parts, so a task holds
-    single records. Payloads may hold anything, whole archives included: a file with a piece that ends
-    before its stated length is put together again in file order. A record cut off at the end of a
-    file is returned as far as it goes.
+    ``payload`` where it is an HTTP message. Tasks stream through files, or parts of
+    uncompressed ones, and hold single records. Payloads may hold anything, whole
+    archives included: a file with a piece that ends before its stated length is put
+    together again in file order. A record cut off at the end of a file is returned
+    as far as it goes.
     """
     pieces = (spark.read.option("lineSep", RECORD_START).text(path)
               .select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block_start"),
