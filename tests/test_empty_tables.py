@@ -25,7 +25,7 @@ def test_job_runs_on_empty_tables(spark, empty_dir, name):
     out = getattr(jobs, name)(spark, empty_dir)
     rows = out.collect()
     one_row = {"refresh_due", "rate_present"}
-    fixed = {"run_loader": 3, "run_marts": 4, "export_snapshots": 2, "quality_report": 13}
+    fixed = {"run_loader": 3, "run_marts": 4, "daily_run": 4, "export_snapshots": 2, "quality_report": 13}
     if name in one_row:
         assert len(rows) == 1
     elif name in fixed:

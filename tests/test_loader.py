@@ -7,6 +7,7 @@ import json
 from tickforge.operators import incremental as inc
 from tickforge.operators import universe as uni
 from tickforge.plans import loader
+from tickforge.plans.stored_tables import open_store
 from tickforge.sources.schemas import (FX_RESPONSES, KLINE_PAGES, MARKET_RESPONSES, RAW_FX_RATES,
                                        RAW_KLINES, TARGET_COINS)
 
@@ -30,6 +31,13 @@ def _responses(spark, tradable, tickers):
                                   (2, "market_listing", 200, t, _listing(tickers))], MARKET_RESPONSES)
 
 
+def _store(spark, root, **tables):
+    store = open_store(spark, root)
+    for name, rows in tables.items():
+        store.replace(name, rows)
+    return store
+
+
 def _coins(spark, rows):
     return spark.createDataFrame(rows, TARGET_COINS)
 
@@ -65,7 +73,9 @@ def test_universe_only_grows(spark, scratch):
     stale = NOW - dt.timedelta(days=2)
     stored = _coins(spark, [("a", "A", "A", "AUSDT", 1, "a", stale), ("b", "B", "B", "BUSDT", 2, "b", stale)])
     responses = _responses(spark, ["BUSDT", "CUSDT"], ["B", "C"])
-    out = {r["binance_symbol"]: r for r in loader.refresh_universe(spark, stored, responses, scratch, NOW).collect()}
+    store = _store(spark, scratch, target_coins=stored)
+    loader.refresh_universe(store, responses, NOW)
+    out = {r["binance_symbol"]: r for r in store.read("target_coins").collect()}
     assert set(out) == {"AUSDT", "BUSDT", "CUSDT"}
     assert out["AUSDT"]["updated_at"] == stale and out["AUSDT"]["rank"] == 1
     assert out["BUSDT"]["updated_at"] == NOW and out["CUSDT"]["updated_at"] == NOW
@@ -76,8 +86,9 @@ def test_universe_only_grows(spark, scratch):
 def test_refresh_skipped_when_young(spark, scratch):
     stored = _coins(spark, [("a", "A", "A", "AUSDT", 1, "a", NOW - dt.timedelta(hours=1))])
     responses = _responses(spark, ["BUSDT"], ["B"])
-    out = loader.refresh_universe(spark, stored, responses, scratch, NOW).collect()
-    assert [r["binance_symbol"] for r in out] == ["AUSDT"]
+    store = _store(spark, scratch, target_coins=stored)
+    assert loader.refresh_universe(store, responses, NOW) is None
+    assert [r["binance_symbol"] for r in store.read("target_coins").collect()] == ["AUSDT"]
 
 
 def test_backfill_range(spark):
@@ -102,10 +113,11 @@ def test_fx_sync_prefers_latest_response_and_skips_stored_days(spark, scratch):
         (4, "archive", dt.date(2025, 1, 3), 200, dt.datetime(2025, 1, 5, 2), arc(0)),
         (5, "spot", today, 200, dt.datetime(2025, 1, 4, 3), spot),
         (6, "spot", today, 200, dt.datetime(2025, 1, 4, 4), '{"Note": "limit"}')], FX_RESPONSES)
-    rows, table = loader.sync_fx(spark, stored, responses, scratch, dt.date(2025, 1, 1), today)
+    store = _store(spark, scratch, raw_fx_rates=stored)
+    rows = loader.sync_fx(store, responses, dt.date(2025, 1, 1), today)
     got = {r["date"]: r["rate"] for r in rows.collect()}
     assert got == {dt.date(2025, 1, 1): 1501.0, today: 1600.5}
-    after = {r["date"]: r["rate"] for r in table.read().collect()}
+    after = {r["date"]: r["rate"] for r in store.read("raw_fx_rates").collect()}
     assert after == {dt.date(2025, 1, 1): 1501.0, dt.date(2025, 1, 2): 0.0, today: 1600.5}
 
 
@@ -143,15 +155,17 @@ def test_page_limit_and_bad_page(spark, scratch):
         _page(3, "BBBUSDT", start, [start, start + hour], t, close="x"),
         _page(4, "BBBUSDT", start, [start + 5 * hour], t),
         _page(5, "ZZZUSDT", start, [start], t)], KLINE_PAGES)
-    first = loader.sync_candles(spark, klines, coins, pages, f"{scratch}/one", page_limit=1000)
+    store = _store(spark, scratch, target_coins=coins)
+    landed = loader.parse_pages(store, pages)
+    first = loader.sync_candles(store, landed, page_limit=1000)
     counts = {r["symbol"]: (r["n_rows"], r["n_rejected_pages"]) for r in first.summary.collect()}
     assert counts == {"AAAUSDT": (1000, 0), "BBBUSDT": (1, 1)}
-    assert [r["page_id"] for r in first.rejected.collect()] == [3]
+    assert [r["page_id"] for r in store.read("rejected_kline_pages").collect()] == [3]
     backlog = {r["symbol"]: r for r in inc.candle_backlog(inc.candidate_candles(coins, klines, pages)).collect()}
     assert backlog["AAAUSDT"]["n_left"] == 1
     assert backlog["AAAUSDT"]["next_open_time"] == dt.datetime(2025, 1, 1) + dt.timedelta(hours=1000)
     assert backlog["BBBUSDT"]["next_open_time"] is None
-    second = loader.sync_candles(spark, first.table.read(), coins, pages, f"{scratch}/two", page_limit=1000)
+    second = loader.sync_candles(store, landed, page_limit=1000)
     counts = {r["symbol"]: r["n_rows"] for r in second.summary.collect()}
     assert counts == {"AAAUSDT": 1, "BBBUSDT": 0}
 
@@ -159,9 +173,9 @@ def test_page_limit_and_bad_page(spark, scratch):
 def test_later_page_wins_for_a_repeated_key(spark, scratch):
     start = 1735689600000
     coins = _coins(spark, [("a", "A", "AAA", "AAAUSDT", 1, "a", NOW)])
-    klines = spark.createDataFrame([], RAW_KLINES)
     pages = spark.createDataFrame([
         _page(1, "AAAUSDT", start, [start], dt.datetime(2026, 3, 1), close="11"),
         _page(2, "AAAUSDT", start, [start], dt.datetime(2026, 3, 2), close="13")], KLINE_PAGES)
-    rows = loader.sync_candles(spark, klines, coins, pages, scratch).loaded.collect()
+    store = _store(spark, scratch, target_coins=coins)
+    rows = loader.sync_candles(store, loader.parse_pages(store, pages)).loaded.collect()
     assert [(r["close"]) for r in rows] == [13.0]

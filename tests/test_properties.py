@@ -62,13 +62,11 @@ trade = st.tuples(st.integers(0, 40), st.sampled_from(["AAAUSDT", "BBBUSDT", "aa
 
 def _brute_candles(rows):
     first = {}
-    for r in sorted(rows, key=lambda r: (r[6], r[3] is None, r[4] is None, r[1], r[2],
-                                          r[3] if r[3] is not None else 0, r[4] if r[4] is not None else 0)):
-        first.setdefault(r[0], r)
+    for tid, sym, ts, price, qty, _, _ in rows:
+        if price is not None and qty is not None:
+            first[tid] = min(first.get(tid, (ts, sym, price, qty)), (ts, sym, price, qty))
     bars = {}
-    for tid, sym, ts, price, qty, _, _ in first.values():
-        if price is None or qty is None:
-            continue
+    for tid, (ts, sym, price, qty) in first.items():
         hour = ts.replace(minute=0, second=0, microsecond=0)
         bars.setdefault((sym, hour), []).append((ts, tid, price, qty))
     out = {}

@@ -8,14 +8,18 @@ modify the input tables.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickforge import settings
 from tickforge.operators import audits, incremental, universe
 from tickforge.operators.candles import hourly_candles_from_ticks as build_candles
 from tickforge.plans import loader, marts, models, signals
-from tickforge.session import new_run_dir
+from tickforge.plans.stored_tables import open_store, store_over
+from tickforge.session import new_run_dir, shared_dir
 from tickforge.sources import payloads
+from tickforge.sources.table_store import TableStore
 from tickforge.sources.tables import publish_table, scan_source
 from tickforge.streaming import candle_ingest
 from tickforge.streaming import hourly_candles as trade_stream
@@ -102,10 +106,11 @@ def refresh_due(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The coin table after a refresh run a day after the stored clock, as written."""
-    return loader.refresh_universe(spark, _t(spark, tables_dir, "target_coins"),
-                                   _t(spark, tables_dir, "market_responses"),
-                                   new_run_dir(spark, "refresh_universe"), settings.REFRESH_NOW)
+    """The coin table after a refresh run a day after the stored clock, as stored."""
+    store = store_over(spark, tables_dir, "refresh_universe")
+    loader.refresh_universe(store, _t(spark, tables_dir, "market_responses"))
+    store.commit()
+    return store.read("target_coins")
 
 
 def universe_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,9 +135,10 @@ def missing_fx_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sync_fx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The FX rows one sync fills and upserts."""
-    rows, _ = loader.sync_fx(spark, _t(spark, tables_dir, "raw_fx_rates"),
-                             _t(spark, tables_dir, "fx_responses"), new_run_dir(spark, "sync_fx"))
-    return rows
+    store = store_over(spark, tables_dir, "sync_fx")
+    filled = loader.sync_fx(store, _t(spark, tables_dir, "fx_responses"))
+    store.commit()
+    return filled.select(*incremental.FX_ROW_COLUMNS)
 
 
 # --- candle sync ----------------------------------------------------------------------------
@@ -160,31 +166,40 @@ def candle_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.candle_backlog(candidates)
 
 
-def _sync(spark, tables_dir, name):
-    return loader.sync_candles(spark, _t(spark, tables_dir, "raw_klines"),
-                               _t(spark, tables_dir, "target_coins"),
-                               _t(spark, tables_dir, "kline_pages"), new_run_dir(spark, name))
+def _sync(spark: SparkSession, tables_dir: str, name: str) -> tuple[loader.CandleSync, TableStore]:
+    store = store_over(spark, tables_dir, name)
+    tracked = incremental.tracked_pairs(_t(spark, tables_dir, "target_coins"))
+    pages = _t(spark, tables_dir, "kline_pages").join(tracked, "symbol", "left_semi")
+    result = loader.sync_candles(store, loader.parse_pages(store, pages))
+    store.commit()
+    return result, store
 
 
 def sync_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The candles one sync loads and upserts."""
-    return _sync(spark, tables_dir, "sync_candles").loaded
+    return _sync(spark, tables_dir, "sync_candles")[0].loaded
 
 
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows loaded and pages rejected per tracked pair by one sync."""
-    return _sync(spark, tables_dir, "load_summary").summary
+    return _sync(spark, tables_dir, "load_summary")[0].summary
 
 
 def upsert_klines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored candle table after upserting one sync's batch, as persisted."""
-    result = _sync(spark, tables_dir, "upsert_klines")
-    return result.table.read()
+    """The stored candle table after upserting one sync's batch, as the next run will find it."""
+    return _sync(spark, tables_dir, "upsert_klines")[1].read("raw_klines")
 
 
 def run_loader(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One loader run over the three stored tables; rows upserted and held per table."""
-    return loader.run_loader(spark, read_tables(spark, tables_dir), new_run_dir(spark, "run_loader"))
+    return loader.run_loader(store_over(spark, tables_dir, "run_loader"), read_tables(spark, tables_dir))
+
+
+def catch_up_loader(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the loader over all landed and backfill pages until nothing is left; what each run loaded per pair."""
+    tables = read_tables(spark, tables_dir)
+    pages = tables["kline_pages"].unionByName(tables["backfill_pages"])
+    return loader.catch_up(store_over(spark, tables_dir, "catch_up_loader"), tables, pages)
 
 
 # --- staged models and marts ----------------------------------------------------------------
@@ -209,8 +224,16 @@ def int_hourly_prices_converted(spark: SparkSession, tables_dir: str) -> DataFra
     return _stg(spark, tables_dir)["int_hourly_prices_converted"]
 
 
-def _publish(spark: SparkSession, name: str, built: DataFrame) -> DataFrame:
-    return publish_table(built, f"{new_run_dir(spark, name)}/{name}")
+def _published(spark: SparkSession, tables_dir: str) -> TableStore:
+    """The marts published from one folder of tables, always in the same place."""
+    return open_store(spark, f"{shared_dir(spark)}/tickforge/published/{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}")
+
+
+def _publish(spark: SparkSession, tables_dir: str, name: str, built: DataFrame) -> DataFrame:
+    store = _published(spark, tables_dir)
+    mart = store.replace(name, built)
+    store.commit()
+    return mart
 
 
 def _hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,22 +242,22 @@ def _hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_coins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The coin dimension mart, rebuilt in full."""
-    return _publish(spark, "dim_coins", models.dim_coins(stg_coins(spark, tables_dir)))
+    return _publish(spark, tables_dir, "dim_coins", models.dim_coins(stg_coins(spark, tables_dir)))
 
 
 def fct_fx_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily FX mart, rebuilt in full."""
-    return _publish(spark, "fct_fx_rates", models.fct_fx_rates(stg_fx_rates(spark, tables_dir)))
+    return _publish(spark, tables_dir, "fct_fx_rates", models.fct_fx_rates(stg_fx_rates(spark, tables_dir)))
 
 
 def fct_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly price-history mart, rebuilt in full."""
-    return _publish(spark, "fct_price_history", models.fct_price_history(_hourly(spark, tables_dir)))
+    return _publish(spark, tables_dir, "fct_price_history", models.fct_price_history(_hourly(spark, tables_dir)))
 
 
 def fct_crypto_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly signal mart, rebuilt in full."""
-    return _publish(spark, "fct_crypto_signals", models.fct_crypto_signals(_hourly(spark, tables_dir)))
+    return _publish(spark, tables_dir, "fct_crypto_signals", models.fct_crypto_signals(_hourly(spark, tables_dir)))
 
 
 def daily_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,8 +277,13 @@ def pair_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the four marts in one go and report their sizes."""
-    return marts.run_marts(spark, read_tables(spark, tables_dir), new_run_dir(spark, "run_marts"))
+    """Rebuild the four marts in one go, in place of those published before, and report their sizes."""
+    return marts.run_marts(_published(spark, tables_dir), read_tables(spark, tables_dir))
+
+
+def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load what has landed, rebuild and check the marts, and report per mart what changed."""
+    return marts.daily_run(store_over(spark, tables_dir, "daily_run"), read_tables(spark, tables_dir))
 
 
 def export_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,32 +69,30 @@ def resume_cursors(target_coins: DataFrame, raw_klines: DataFrame,
                       F.col("_last").isNotNull().alias("has_candles"))
 
 
+def due_candles(candles: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Candles of tracked pairs at or past their cursor, one per (symbol, open_time).
+
+    A key repeated across pages takes the candle of the latest fetched page
+    (then the greater page_id). The top-1 per key shuffles on (symbol,
+    open_time), so a pair with many pages still spreads.
+    """
+    due = candles.join(cursors, "symbol").where(F.col("open_time") >= epoch_ms_to_timestamp(F.col("start_ms")))
+    by_key = Window.partitionBy("symbol", "open_time").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
+    return (due.withColumn("_rn", F.row_number().over(by_key)).where(F.col("_rn") == 1)
+            .select(*CANDLE_COLUMNS))
+
+
 def candidate_candles(target_coins: DataFrame, raw_klines: DataFrame, pages: DataFrame,
-                      start_ms: int = settings.BACKFILL_START_MS,
-                      classified: DataFrame | None = None) -> DataFrame:
-    """Candidate candles: one per (symbol, open_time) of tracked pairs past their cursor.
-
-    Candidates are candles of loadable pages of tracked pairs opening at or
-    after the pair's cursor; a key repeated across pages takes the candle of
-    the latest fetched page (then the greater page_id). The top-1 per key
-    shuffles on (symbol, open_time), so a pair with many pages still spreads.
-    ``classified`` may pass pages already run through ``classify_kline_pages``
-    so that bodies are parsed once per run. The cursors, one row per tracked
-    pair, are written first: they are computed once, and Spark knows their size
-    when it chooses the joins.
+                      start_ms: int = settings.BACKFILL_START_MS) -> DataFrame:
+    """The candles that one sync chooses from, straight from the landed pages.
+
+    The cursors, one row per tracked pair, are written first: they are computed
+    once, and Spark knows their size when it chooses the joins.
     """
     cursors = publish_table(resume_cursors(target_coins, raw_klines, start_ms),
                             new_run_dir(raw_klines.sparkSession, "resume_cursors"))
-    if classified is None:
-        classified = classify_kline_pages(pages.join(cursors.select("symbol"), "symbol", "left_semi"))
-    tracked = classified.join(cursors.select("symbol"), "symbol", "left_semi")
-    candles = explode_candles(tracked)
-    due = candles.join(cursors, "symbol").where(
-        F.col("open_time") >= epoch_ms_to_timestamp(F.col("start_ms")))
-    by_key = Window.partitionBy("symbol", "open_time").orderBy(F.col("fetched_at").desc(),
-                                                              F.col("page_id").desc())
-    return (due.withColumn("_rn", F.row_number().over(by_key)).where(F.col("_rn") == 1)
-            .select(*CANDLE_COLUMNS))
+    tracked = pages.join(cursors.select("symbol"), "symbol", "left_semi")
+    return due_candles(explode_candles(classify_kline_pages(tracked)), cursors)
 
 
 def earliest_candidates(candidates: DataFrame, n: int) -> DataFrame:

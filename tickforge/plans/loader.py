@@ -1,9 +1,8 @@
 """The loader: refresh the coin universe, sync FX rates, sync candles.
 
-Each step reads the stored tables and the landed responses, computes its batch
-as one Spark plan, and upserts it into a keyed table below a run folder. The
-stored input tables are never modified; a run's results are read back from
-what it wrote, so they are exactly what later runs will see.
+Each step reads the stored tables as the step before left them, computes its
+batch as one Spark plan and upserts it. A run becomes visible to others, all
+tables at once, when its store is committed; the next run goes on from there.
 """
 
 from __future__ import annotations
@@ -19,53 +18,53 @@ from tickforge import settings
 from tickforge.functions import date_spine
 from tickforge.operators import incremental as inc
 from tickforge.operators import universe as uni
-from tickforge.sources import payloads, schemas
-from tickforge.sources.store import KeyedTable
+from tickforge.operators.candles import CANDLE_COLUMNS
+from tickforge.session import new_run_dir
+from tickforge.sources import payloads
+from tickforge.sources.table_store import TableStore
+from tickforge.sources.tables import publish_table
 
 
-def opening_month() -> F.Column:
-    """The first day of the month a candle opens in: the candle table's partition."""
-    return F.trunc(F.to_date(F.col("open_time")), "month")
+@dataclass
+class LandedPages:
+    """Candle pages parsed once: the candles of loadable pages, and the pages kept apart with a reason."""
+
+    candles: DataFrame
+    rejected: DataFrame
+
+
+def parse_pages(store: TableStore, pages: DataFrame) -> LandedPages:
+    """Parse each page body once: its candles are written for the syncs to come, rejected pages are stored apart."""
+    store.ensure("rejected_kline_pages")
+    classified = payloads.classify_kline_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected = store.upsert("rejected_kline_pages", classified.where(F.col("reason").isNotNull()))
+        candles = publish_table(payloads.explode_candles(classified).select(*CANDLE_COLUMNS, "fetched_at", "page_id"),
+                                new_run_dir(store.spark, "landed_candles"))
+    finally:
+        classified.unpersist()
+    return LandedPages(candles, rejected)
 
 
 @dataclass
 class CandleSync:
-    """What one candle sync wrote: loaded rows, per-pair summary and rejected pages."""
+    """What one candle sync loaded, from which cursors, with a summary per tracked pair."""
 
     loaded: DataFrame
+    cursors: DataFrame
     summary: DataFrame
-    rejected: DataFrame
-    table: KeyedTable
 
 
-def sync_candles(spark: SparkSession, raw_klines: DataFrame, target_coins: DataFrame,
-                 pages: DataFrame, run_dir: str, start_ms: int = settings.BACKFILL_START_MS,
+def sync_candles(store: TableStore, landed: LandedPages, start_ms: int = settings.BACKFILL_START_MS,
                  page_limit: int = settings.PAGE_LIMIT) -> CandleSync:
-    """Load each tracked pair's next page of candles and upsert it.
-
-    Page bodies are parsed once: the parsed pages are kept (memory, then disk;
-    recomputed from lineage if an executor is lost) while rejected pages are
-    written apart with their page id and reason, and the loaded rows are
-    upserted into ``raw_klines`` by (symbol, open_time).
-    """
-    rejected_path = f"{run_dir}/rejected_kline_pages"
-    classified = payloads.classify_kline_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (classified.where(F.col("reason").isNotNull())
-         .select("page_id", "symbol", "fetched_at", "http_status", "reason")
-         .write.mode("overwrite").parquet(rejected_path))
-        candidates = inc.candidate_candles(target_coins, raw_klines, pages, start_ms,
-                                           classified=classified)
-        table = KeyedTable(spark, f"{run_dir}/raw_klines", schemas.RAW_KLINES,
-                           ["symbol", "open_time"], base=raw_klines,
-                           partition=("open_month", opening_month))
-        batch_id = table.write_batch(inc.candles_to_load(candidates, page_limit))
-    finally:
-        classified.unpersist()
-    loaded = spark.read.schema(schemas.RAW_KLINES).parquet(f"{table.root}/batch_id={batch_id}")
-    rejected = spark.read.parquet(rejected_path)
-    summary = inc.load_summary(target_coins, loaded, rejected)
-    return CandleSync(loaded, summary, rejected, table)
+    """Load each tracked pair's next page of candles past its last stored one."""
+    store.ensure("target_coins", "raw_klines")
+    coins = store.read("target_coins")
+    # Replaced versions do not change a pair's last hour, so they need not be sorted out first.
+    cursors = publish_table(inc.resume_cursors(coins, store.table("raw_klines").versions(), start_ms),
+                            new_run_dir(store.spark, "resume_cursors"))
+    loaded = store.upsert("raw_klines", inc.candles_to_load(inc.due_candles(landed.candles, cursors), page_limit))
+    return CandleSync(loaded, cursors, inc.load_summary(coins, loaded, landed.rejected))
 
 
 def fx_batch(spark: SparkSession, raw_fx_rates: DataFrame, fx_responses: DataFrame,
@@ -87,43 +86,73 @@ def fx_batch(spark: SparkSession, raw_fx_rates: DataFrame, fx_responses: DataFra
     return inc.latest_per_day(candidates).select(*inc.FX_ROW_COLUMNS, "fetched_at")
 
 
-def sync_fx(spark: SparkSession, raw_fx_rates: DataFrame, fx_responses: DataFrame, run_dir: str,
-            start: dt.date = settings.BACKFILL_START,
-            today: dt.date = settings.TODAY) -> tuple[DataFrame, KeyedTable]:
-    """Fill missing FX days and upsert them into ``raw_fx_rates`` by date."""
-    filled = fx_batch(spark, raw_fx_rates, fx_responses, start, today)
-    rows = filled.select(*inc.FX_ROW_COLUMNS, F.col("fetched_at").alias("loaded_at"))
-    table = KeyedTable(spark, f"{run_dir}/raw_fx_rates", schemas.RAW_FX_RATES, ["date"],
-                       base=raw_fx_rates)
-    batch_id = table.write_batch(rows)
-    written = spark.read.schema(schemas.RAW_FX_RATES).parquet(f"{table.root}/batch_id={batch_id}")
-    return written.select(*inc.FX_ROW_COLUMNS), table
+def sync_fx(store: TableStore, fx_responses: DataFrame, start: dt.date = settings.BACKFILL_START,
+            today: dt.date = settings.TODAY) -> DataFrame:
+    """Fill missing FX days of the stored rates; returns the filled rows."""
+    store.ensure("raw_fx_rates")
+    filled = fx_batch(store.spark, store.read("raw_fx_rates"), fx_responses, start, today)
+    return store.upsert("raw_fx_rates", filled.withColumnRenamed("fetched_at", "loaded_at"))
+
+
+def refresh_universe(store: TableStore, responses: DataFrame, now: dt.datetime = settings.REFRESH_NOW) -> DataFrame | None:
+    """Store the chosen coins if a refresh is due; returns them, or None if it is not."""
+    store.ensure("target_coins")
+    if not uni.is_refresh_due(store.read("target_coins"), now):
+        return None
+    return store.upsert("target_coins", uni.chosen_coins(responses, now))
+
+
+@dataclass
+class Run:
+    """What one loader run stored: coins (None: no refresh was due), FX rates and candles."""
+
+    coins: DataFrame | None
+    rates: DataFrame
+    candles: CandleSync
+
+
+def run_once(store: TableStore, responses: dict[str, DataFrame], landed: LandedPages,
+             now: dt.datetime = settings.REFRESH_NOW, today: dt.date = settings.TODAY,
+             page_limit: int = settings.PAGE_LIMIT) -> Run:
+    """Refresh the universe, sync FX, then sync candles for every tracked pair, each on what the one before stored."""
+    coins = refresh_universe(store, responses["market_responses"], now)
+    rates = sync_fx(store, responses["fx_responses"], settings.BACKFILL_START, today)
+    return Run(coins, rates, sync_candles(store, landed, page_limit=page_limit))
 
 
-def refresh_universe(spark: SparkSession, target_coins: DataFrame, responses: DataFrame,
-                     run_dir: str, now: dt.datetime = settings.REFRESH_NOW) -> DataFrame:
-    """Refresh the coin table when due and write it; returns the table as written."""
-    path = f"{run_dir}/target_coins"
-    uni.refresh_universe(target_coins, responses, now).write.mode("overwrite").parquet(path)
-    return spark.read.schema(schemas.TARGET_COINS).parquet(path)
+def run_loader(store: TableStore, responses: dict[str, DataFrame], now: dt.datetime = settings.REFRESH_NOW,
+               today: dt.date = settings.TODAY) -> DataFrame:
+    """One loader run, committed; per stored table the rows it upserted and the rows held afterwards."""
+    run = run_once(store, responses, parse_pages(store, responses["kline_pages"]), now, today)
+    store.commit()
+    upserted = {"target_coins": run.coins, "raw_fx_rates": run.rates, "raw_klines": run.candles.loaded}
+    summary = [(name, 0 if rows is None else rows.count(), store.read(name).count()) for name, rows in upserted.items()]
+    return store.spark.createDataFrame(summary, "table string, n_upserted bigint, n_rows bigint")
 
 
-def run_loader(spark: SparkSession, tables: dict[str, DataFrame], run_dir: str,
-               now: dt.datetime = settings.NOW, today: dt.date = settings.TODAY) -> DataFrame:
-    """Refresh the universe, sync FX, then sync candles for every tracked pair.
+def catch_up(store: TableStore, responses: dict[str, DataFrame], pages: DataFrame, now: dt.datetime = settings.REFRESH_NOW,
+             today: dt.date = settings.TODAY, page_limit: int = settings.PAGE_LIMIT, most_runs: int | None = None) -> DataFrame:
+    """Run the loader until it finds no more candles, and return its log: one row per run and pair that loaded any.
 
-    Returns one row per stored table: rows upserted by this run and rows in the
-    table afterwards.
+    Tables and log are committed together after each run, so a process that
+    stops, or does ``most_runs`` at most, can be followed by another that goes on where it was.
+    Pages are parsed once for all runs. The universe and the rates are brought up to date
+    in the first one; the same responses hold nothing new for the others.
     """
-    coins = refresh_universe(spark, tables["target_coins"], tables["market_responses"],
-                             f"{run_dir}", now)
-    fx_rows, fx_table = sync_fx(spark, tables["raw_fx_rates"], tables["fx_responses"], run_dir,
-                                settings.BACKFILL_START, today)
-    candles = sync_candles(spark, tables["raw_klines"], coins, tables["kline_pages"], run_dir)
-    summary = [
-        ("target_coins", uni.chosen_coins(tables["market_responses"], now).count()
-         if uni.is_refresh_due(tables["target_coins"], now) else 0, coins.count()),
-        ("raw_fx_rates", fx_rows.count(), fx_table.read().count()),
-        ("raw_klines", candles.loaded.count(), candles.table.read().count()),
-    ]
-    return spark.createDataFrame(summary, "table string, n_upserted bigint, n_rows bigint")
+    landed = parse_pages(store, pages)
+    refresh_universe(store, responses["market_responses"], now)
+    sync_fx(store, responses["fx_responses"], settings.BACKFILL_START, today)
+    store.ensure("load_log")
+    done = store.read("load_log").agg(F.max("run")).first()[0] or 0
+    last = None if most_runs is None else done + most_runs
+    while last is None or done < last:
+        sync = sync_candles(store, landed, page_limit=page_limit)
+        log = (sync.loaded.groupBy("symbol")
+               .agg(F.count("*").alias("n_rows"), F.min("open_time").alias("first_open_time"), F.max("open_time").alias("last_open_time"))
+               .join(sync.cursors, "symbol").withColumn("run", F.lit(done + 1)))
+        logged = store.upsert("load_log", log)
+        store.commit()
+        if logged.isEmpty():
+            break
+        done += 1
+    return store.read("load_log")

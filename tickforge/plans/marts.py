@@ -2,30 +2,27 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tickforge import settings
+from tickforge.operators.changes import table_changes
 from tickforge.operators.indicators import add_signals
 from tickforge.operators.quality import Check, run_checks, run_keyed_checks
 from tickforge.plans import models as M
-from tickforge.sources.tables import publish_table, publish_view, read_csv_snapshot, write_csv_snapshot
-
-MART_NAMES = ["dim_coins", "fct_fx_rates", "fct_price_history", "fct_crypto_signals"]
+from tickforge.plans.loader import parse_pages, run_once
+from tickforge.plans.stored_tables import LOADED, MARTS
+from tickforge.sources.table_store import TableStore
+from tickforge.sources.tables import publish_view, read_csv_snapshot, write_csv_snapshot
 
-DIM_COINS_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()),
-    T.StructField("coin_name", T.StringType()),
-    T.StructField("market_cap_rank", T.IntegerType()),
-    T.StructField("image_url", T.StringType()),
-    T.StructField("is_top_5", T.BooleanType()),
-])
-FCT_FX_RATES_SCHEMA = T.StructType([
-    T.StructField("fx_date", T.DateType()),
-    T.StructField("usd_ngn_rate", T.DoubleType()),
-    T.StructField("rate_change", T.DoubleType()),
-])
+DIM_COINS_SCHEMA = MARTS["dim_coins"].schema
+FCT_FX_RATES_SCHEMA = MARTS["fct_fx_rates"].schema
+log = logging.getLogger(__name__)
 
 
 def staged_models(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -47,32 +44,58 @@ def marts(models: dict[str, DataFrame]) -> dict[str, DataFrame]:
             "fct_crypto_signals": M.fct_crypto_signals(hourly)}
 
 
-def run_marts(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Rebuild the four marts as parquet tables below ``out_dir`` and report their sizes.
+def publish_marts(store: TableStore, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Rebuild the four marts in full, each in place of the stored one, and return them as written.
 
     The staged and intermediate models are exposed as temporary views by name.
     The two hourly marts come from one pass over the candles: the joined model
     with its signal columns is computed once, kept (memory, then disk; lost
-    blocks are recomputed from lineage) and written as both marts. Each mart
-    is a full rebuild (overwrite), so a rerun on unchanged input writes equal
-    tables. Row counts come from the written files.
+    blocks are recomputed from lineage) and written as both marts. Readers see
+    the old marts until the store is committed, then all four new ones.
     """
     models = staged_models(tables)
     for name, df in models.items():
         publish_view(df, name)
     hourly = add_signals(models["int_hourly_prices_converted"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        built = {"dim_coins": M.dim_coins(models["stg_coins"]),
-                 "fct_fx_rates": M.fct_fx_rates(models["stg_fx_rates"]),
-                 "fct_price_history": M.fct_price_history(hourly),
-                 "fct_crypto_signals": hourly.select(*M.FCT_CRYPTO_SIGNALS)}
-        sizes = []
-        for name, df in built.items():
-            written = publish_table(df, f"{out_dir}/{name}")
-            sizes.append((name, written.count()))
+        return {"dim_coins": store.replace("dim_coins", M.dim_coins(models["stg_coins"])),
+                "fct_fx_rates": store.replace("fct_fx_rates", M.fct_fx_rates(models["stg_fx_rates"])),
+                "fct_price_history": store.replace("fct_price_history", M.fct_price_history(hourly)),
+                "fct_crypto_signals": store.replace("fct_crypto_signals", hourly)}
     finally:
         hourly.unpersist()
-    return spark.createDataFrame(sizes, "mart string, n_rows bigint")
+
+
+def run_marts(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
+    """Publish the four marts and report their sizes, counted in the written files."""
+    built = publish_marts(store, tables)
+    store.commit()
+    return store.spark.createDataFrame([(name, df.count()) for name, df in built.items()], "mart string, n_rows bigint")
+
+
+def daily_run(store: TableStore, landed: dict[str, DataFrame], now: dt.datetime = settings.REFRESH_NOW,
+              today: dt.date = settings.TODAY) -> DataFrame:
+    """The daily cycle: load what has landed, rebuild the marts, check them, and report what changed in each.
+
+    Marts that were never published are first built from the stored tables, so
+    that there is something to compare with. The loaded tables, the marts and
+    the check report are committed together: a cycle that stops half-way changes nothing
+    and can be run again. Failed checks are logged and kept in ``quality_report``.
+    """
+    store.ensure(*LOADED)
+    if not all(map(store.exists, MARTS)):
+        publish_marts(store, {name: store.read(name) for name in LOADED})
+        store.commit()
+    before = {name: store.read(name) for name in MARTS}
+    run_once(store, landed, parse_pages(store, landed["kline_pages"]), now, today)
+    loaded = {name: store.read(name) for name in LOADED}
+    after = publish_marts(store, loaded)
+    report = store.replace("quality_report", quality_report(loaded))
+    store.commit()
+    for failed in report.where("NOT passed").collect():
+        log.warning("%s %s on %s: %d failures", failed.model, failed.check_name, failed.column_name, failed.n_failures)
+    changes = [table_changes(before[name], after[name], MARTS[name].keys).select(F.lit(name).alias("mart"), "*") for name in MARTS]
+    return reduce(DataFrame.unionByName, changes)
 
 
 def export_snapshots(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:

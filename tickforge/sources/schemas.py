@@ -79,6 +79,7 @@ TABLES = {
     "raw_fx_rates": RAW_FX_RATES,
     "target_coins": TARGET_COINS,
     "kline_pages": KLINE_PAGES,
+    "backfill_pages": KLINE_PAGES,
     "ticks": TICKS,
     "market_responses": MARKET_RESPONSES,
     "fx_responses": FX_RESPONSES,

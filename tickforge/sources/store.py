@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-
 class KeyedTable:
     """A keyed table: ``base`` rows plus upsert batches stored under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
                  keys: Sequence[str], base: DataFrame | None = None,
-                 partition: tuple[str, Callable[[], F.Column]] | None = None):
+                 partition: tuple[str, Callable[[], F.Column]] | None = None, n_batches: int | None = None):
+        """``n_batches`` leaves out batches numbered so high or higher, which a stopped run may have left."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -37,11 +37,15 @@ class KeyedTable:
         self.has_base = base is not None
         self.base = base if base is not None else spark.createDataFrame([], schema)
         self.partition = partition
+        self.n_batches = n_batches
 
     def _batches(self) -> DataFrame | None:
         schema = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
+        if self.n_batches == 0:
+            return None
         try:
-            return self.spark.read.schema(schema).parquet(self.root)
+            batches = self.spark.read.schema(schema).parquet(self.root)
+            return batches if self.n_batches is None else batches.where(F.col("batch_id") < self.n_batches)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
@@ -63,6 +67,12 @@ class KeyedTable:
          .parquet(f"{self.root}/batch_id={batch_id}"))
         return batch_id
 
+    def versions(self) -> DataFrame:
+        """All rows ever stored, replaced ones included: enough for the latest time of a key, and without a join."""
+        batches, cols = self._batches(), self.schema.fieldNames()
+        base = self.base.select(*cols)
+        return base if batches is None else base.unionByName(batches.select(*cols))
+
     def read(self) -> DataFrame:
         """The table as of the newest batch."""
         cols = self.schema.fieldNames()

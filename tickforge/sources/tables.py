@@ -16,7 +16,7 @@ def scan_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{tables_dir}/{name}.parquet")
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read the parquet table at ``path``, or an empty one with ``schema`` if none exists yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -26,20 +26,6 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read the table at ``path``, creating it empty with ``schema`` if absent.
-
-    Existing rows are kept; a missing table becomes a typed empty parquet table.
-    """
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:  # the path does not exist yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-    return spark.read.schema(schema).parquet(path)
-
-
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
            batch_is_small: bool = False) -> DataFrame:
     """Keyed upsert: batch rows replace every target row with the same key.
