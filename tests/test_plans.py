@@ -50,11 +50,13 @@ def test_signal_mart_collapses_copies_before_shuffling(spark):
     assert re.search(r"hashpartitioning\(symbol#\d+, price_timestamp#\d+", candle_exchanges[0])
     limits = [b for n, b in nodes if n == "WindowGroupLimit"]
     assert any(b.rstrip().endswith("Partial") for b in limits)
-    # second: deduplicated rows by pair for all signal windows, sorted once
+    # second: deduplicated rows by pair for all signal windows, sorted by time, then twice within blocks of a frame's length
     assert re.search(r"hashpartitioning\(symbol#\d+, \d+\)", candle_exchanges[1])
     window_sorts = [b for n, b in nodes if n == "Sort" and "price_timestamp#" in b
                     and "close_time" not in b.split("Arguments")[1]]
-    assert len(window_sorts) == 1, text
+    assert len(window_sorts) == 3, text
+    frames = [int(rows) for rows in re.findall(r"specifiedwindowframe\(RowFrame, -(\d+), currentrow", text)]
+    assert max(frames) < 14, "no window sums more rows anew for each row than the shortest frame needs"
     assert len([n for n, _ in nodes if n == "BroadcastHashJoin"]) == 2
     assert "SortMergeJoin" not in text
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickforge import settings
 from tickforge.operators import audits, incremental, universe
 from tickforge.operators.candles import hourly_candles_from_ticks as build_candles
-from tickforge.plans import loader, marts, models, signals
+from tickforge.plans import loader, marts, models, repair, signals, trades
 from tickforge.plans.stored_tables import open_store, store_over
 from tickforge.session import new_run_dir, shared_dir
 from tickforge.sources import payloads
@@ -330,6 +330,12 @@ def hourly_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.hourly_gaps(_t(spark, tables_dir, "raw_klines"))
 
 
+def repair_candle_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill missing hours and replace damaged candles from landed pages or trades; each with its source."""
+    pages = _t(spark, tables_dir, "kline_pages").unionByName(_t(spark, tables_dir, "backfill_pages"))
+    return repair.repair_candle_history(store_over(spark, tables_dir, "repair_candle_history"), pages, _t(spark, tables_dir, "ticks"))
+
+
 # --- trades and signals ---------------------------------------------------------------------
 
 def hourly_candles_from_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,6 +350,12 @@ def signals_from_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       _t(spark, tables_dir, "target_coins"))
 
 
+def trades_with_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trade with its value in NGN and the signals known when it was made."""
+    signals_known = models.fct_crypto_signals(_hourly(spark, tables_dir))
+    return trades.trades_with_signals(_t(spark, tables_dir, "ticks"), signals_known, stg_fx_rates(spark, tables_dir))
+
+
 def latest_signal_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most recent signal row per pair."""
     hourly = _stg(spark, tables_dir)["int_hourly_prices_converted"]

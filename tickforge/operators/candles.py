@@ -51,3 +51,14 @@ def hourly_candles(trades: DataFrame) -> DataFrame:
 def hourly_candles_from_ticks(ticks: DataFrame) -> DataFrame:
     """Candles from the raw feed, each trade counted once."""
     return hourly_candles(distinct_trades(ticks))
+
+
+def trades_of_hours(ticks: DataFrame, hours: DataFrame) -> DataFrame:
+    """The distinct trades that may count in some ``hours`` (symbol, open_time), from all rows under their ids.
+
+    Rows under one id can lie in different hours, so ids are looked up first;
+    only rows of those ids are then sorted out.
+    """
+    ids = (ticks.withColumn("open_time", hour_floor("ts")).join(hours, ["symbol", "open_time"], "left_semi")
+           .select("tick_id").distinct())
+    return distinct_trades(ticks.join(ids, "tick_id", "left_semi"))

@@ -1,8 +1,8 @@
 """Per-pair signal columns: price change, moving average, volatility, RSI, trend.
 
 Frames count rows, not hours: missing hours stretch a frame, and partial
-frames at the start of a pair still give values. Every sum covers one frame
-only, so values do not depend on how long a pair's history is. The trend
+frames at the start of a pair still give values. No sum spans more than a
+frame's length, so values do not depend on how long a pair's history is. The trend
 compares ``price * n`` with the frame's sum in decimals, which keeps a flat
 series from flipping on rounding noise.
 """
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tickforge import settings
 from tickforge.functions import exact_price, safe_divide
 
+# Sums of up to 1,000 exact prices.
+FRAME_SUM = "decimal(37,22)"
+
 
 def hourly_volatility(high: Column, low: Column, open_: Column) -> Column:
     """(high - low) / open as a fraction; NULL when open is 0 or any input is NULL."""
@@ -40,6 +43,34 @@ def trend_signal(price: Column, price_sum: Column, count: Column, mean: Column)
     return F.when(above, F.lit("Bullish")).otherwise(F.lit("Bearish"))
 
 
+def add_frame_sums(rows: DataFrame, sums: dict[str, Column], symbol: str, ts: str, size: int) -> DataFrame:
+    """Add sums over each row and the ``size - 1`` before it, at a cost that does not grow with ``size``.
+
+    Each pair is cut into blocks of ``size`` rows. A frame is the head of one
+    block and what follows the same place in the block before, so every row
+    takes part in two running sums instead of ``size`` frames. Nothing is
+    subtracted and no sum spans more than a block: values do not depend on a
+    pair's price level or the length of its history. All windows keep the partitioning by pair.
+    """
+    by_time = Window.partitionBy(symbol).orderBy(ts)
+    block = Window.partitionBy(symbol, "_block")
+    later = block.orderBy(F.col(ts).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    head = block.orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
+    across = Window.partitionBy(symbol).orderBy("_block", ts)
+    rows = rows.withColumn("_block", F.floor((F.row_number().over(by_time) - 1) / size))
+    rows = rows.withColumns({f"_later{i}": F.sum(value).over(later) for i, value in enumerate(sums.values())})
+    rows = rows.withColumns({f"_head{i}": F.sum(value).over(head) for i, value in enumerate(sums.values())})
+    rows = rows.withColumns({f"_before{i}": F.lag(f"_later{i}", size).over(across) for i in range(len(sums))})
+    totals = {}
+    for i, name in enumerate(sums):
+        parts = [F.col(f"_head{i}"), F.col(f"_before{i}")]
+        if dict(rows.dtypes)[f"_head{i}"].startswith("decimal"):
+            # One digit less before the point leaves room for the sum of two.
+            parts = [part.cast(FRAME_SUM) for part in parts]
+        totals[name] = F.coalesce(parts[0] + parts[1], *parts)
+    return rows.withColumns(totals).drop("_block", *[f"_{part}{i}" for part in ("later", "head", "before") for i in range(len(sums))])
+
+
 def add_signals(prices: DataFrame, symbol: str = "symbol", ts: str = "price_timestamp",
                 price: str = "price_usd", high: str = "high_price", low: str = "low_price",
                 open_: str = "open_price", ma_rows: int = settings.MOVING_AVERAGE_ROWS,
@@ -47,25 +78,25 @@ def add_signals(prices: DataFrame, symbol: str = "symbol", ts: str = "price_time
     """Add ``moving_avg_7d_usd``, ``hourly_volatility_pct``, ``rsi_14h`` and
     ``trend_signal`` to hourly prices with one row per (symbol, ts).
 
-    All windows share one partitioning (symbol) and one order (ts): one
-    shuffle and one sort for all of them.
+    All windows share one partitioning (symbol): one shuffle for all of them.
     """
     w = Window.partitionBy(symbol).orderBy(ts)
-    average, strength = w.rowsBetween(1 - ma_rows, 0), w.rowsBetween(1 - rsi_rows, 0)
+    strength = w.rowsBetween(1 - rsi_rows, 0)
     p = F.col(price)
     change = F.coalesce((exact_price(p) - F.lag(exact_price(p)).over(w)).cast("double"), p - F.lag(p).over(w))
-    # The sum counts only if each price of the frame has a decimal form.
-    whole = F.count(exact_price(p)).over(average) == F.count(p).over(average)
     df = (prices.withColumn("_change", change)
-          .withColumn("moving_avg_7d_usd", F.avg(p).over(average))
-          .withColumn("_sum", F.when(whole, F.sum(exact_price(p)).over(average)))
-          .withColumn("_count", F.count(p).over(average))
           .withColumn("_gain", F.sum(F.when(F.col("_change") > 0, F.col("_change")).otherwise(0.0)).over(strength))
           .withColumn("_loss", F.sum(F.when(F.col("_change") < 0, -F.col("_change")).otherwise(0.0)).over(strength)))
-    return (df.withColumn("hourly_volatility_pct", hourly_volatility(F.col(high), F.col(low), F.col(open_)))
+    df = add_frame_sums(df, {"_exact_sum": exact_price(p), "_rounded_sum": p, "_count": p.isNotNull().cast("int"),
+                             "_exact_count": exact_price(p).isNotNull().cast("int")}, symbol, ts, ma_rows)
+    # The exact sum counts only if each price of the frame has a decimal form.
+    exact_sum = F.when(F.col("_exact_count") == F.col("_count"), F.col("_exact_sum"))
+    mean = F.coalesce(exact_sum.cast("double"), F.col("_rounded_sum")) / F.nullif("_count", F.lit(0))
+    return (df.withColumn("_exact_sum", exact_sum).withColumn("moving_avg_7d_usd", mean)
+            .withColumn("hourly_volatility_pct", hourly_volatility(F.col(high), F.col(low), F.col(open_)))
             .withColumn("rsi_14h", rsi_from_sums(F.col("_gain"), F.col("_loss")))
-            .withColumn("trend_signal", trend_signal(p, F.col("_sum"), F.col("_count"), F.col("moving_avg_7d_usd")))
-            .drop("_change", "_sum", "_count", "_gain", "_loss"))
+            .withColumn("trend_signal", trend_signal(p, F.col("_exact_sum"), F.col("_count"), F.col("moving_avg_7d_usd")))
+            .drop("_change", "_gain", "_loss", "_exact_sum", "_rounded_sum", "_count", "_exact_count"))
 
 
 def fx_rate_change(fx: DataFrame) -> DataFrame:
