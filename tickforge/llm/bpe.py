@@ -29,6 +29,9 @@ VOCABULARY = "word_bpe_49k.json"
 # keeps, and as many from before. A piece is soon put together again from its words, so fewer will do.
 KEPT_WORDS = 250_000
 KEPT_PIECES = 150_000
+# Arcs that a worker keeps; tokens have numbers below 2 to the power of the shift.
+KEPT_ARCS = 500_000
+TOKEN_BITS = 20
 NEVER = 1 << 60
 
 
@@ -52,7 +55,7 @@ class Automaton:
         for order, (left, right) in enumerate(merges):
             self._add_gadget(order, vocabulary[left], vocabulary[right], vocabulary[left + right])
         self.spines: dict[tuple[int, int], list[tuple[int, int]]] = {}
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}
 
     def _add_gadget(self, order: int, left: int, right: int, joined: int) -> None:
         self.cut[left, right] = order
@@ -100,9 +103,11 @@ class Automaton:
                 if token is None:
                     break
                 if token >= 0 and states[stop] is None:
-                    arc = start == 0 or arcs.get((state, token))
+                    arc = start == 0 or arcs.get(state << TOKEN_BITS | token)
                     if arc is None:
-                        arc = arcs[state, token] = self._lay_arc(state, token)
+                        if len(arcs) >= KEPT_ARCS:
+                            arcs.clear()
+                        arc = arcs[state << TOKEN_BITS | token] = self._lay_arc(state, token)
                     if arc:
                         states[stop] = token, start
         path, place = [], size
@@ -232,6 +237,24 @@ def decode(encoded: DataFrame, folder: str | None = None) -> DataFrame:
     return encoded.withColumn("decoded", text("ids"))
 
 
+def encode_and_decode(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """``docs`` with ``ids`` and ``decoded`` instead of ``text``, as ``encode`` and ``decode`` give them.
+
+    Both come from one pass through the same Python workers, which needs half the memory of one after the other.
+    """
+    definition = _definition(docs.sparkSession, folder)
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(definition.value)
+        for texts in batches:
+            ids = [encoder.encode(text) for text in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(packed) for packed in ids]}, dtype=object)
+
+    return (docs.withColumn("ids", both(text_or_empty("text"))).drop("text")
+            .withColumn("decoded", F.col("ids.decoded")).withColumn("ids", F.col("ids.ids")))
+
+
 def token_count(ids: str = "ids"):
     """Number of tokens in packed ids."""
     return (F.octet_length(ids) / 4).cast("long")
@@ -240,6 +263,5 @@ def token_count(ids: str = "ids"):
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its number of tokens and digests of the ids and of the text decoded from them."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    return decode(encode(docs)).select("doc_id", token_count().alias("n_tokens"),
-                                       F.sha2("ids", 256).alias("ids_sha256"),
-                                       F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encode_and_decode(docs).select(
+        "doc_id", token_count().alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
