@@ -2,8 +2,8 @@
 
 Every sender (the rows one task wrote) sorts its distinct fingerprints and
 sends each owner of a hash range one compressed packet. The owner answers with
-a bitmap of the fingerprints that other senders hold too. Only the marked rows'
-texts are then shuffled, and grouped byte for byte.
+a bitmap of the fingerprints that other senders hold too. Only texts whose
+fingerprint is among the marked ones are then shuffled, and grouped byte for byte.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tickforge.llm import golomb
 from tickforge.llm.tables import SPACE_CLASS, read, stored, text_or_empty, with_keys
 
+# Places in the bitmap by which tasks tell texts that may have a copy: 32 MB in all, sent to each executor.
+BITMAP_PLACES = 1 << 28
 # Hash ranges per shuffle partition, so that partitions get even shares.
 OWNERS_PER_PARTITION = 4
 
@@ -75,6 +77,20 @@ def _mark(digests: DataFrame, bitmaps: DataFrame, owners: int) -> DataFrame:
             .applyInPandas(mark, "doc_id long, digest binary, suspect boolean"))
 
 
+def _with_possible_copy(docs: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``digest`` may be among those of ``suspects``, without a shuffle.
+
+    Each digest has one place in a bitmap of fixed size, so a few others pass too, and more the more suspects there are.
+    """
+    place = F.pmod(F.xxhash64("digest"), F.lit(BITMAP_PLACES)) + 1
+    bitmaps = (suspects.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap")))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bitmap", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (docs.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place) == F.col("bucket"))
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(docs.columns))
+
+
 def duplicate_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     """One row per row of ``docs``: which row of its equal texts stays.
 
@@ -93,8 +109,8 @@ def duplicate_classes(docs: DataFrame, text: str = "text") -> DataFrame:
                                  F.unhex(F.sha2("normal", 256)).alias("digest")), "fingerprints")
     marked = stored(_mark(digests, _bitmaps(_packets(digests, owners)), owners), "marked_fingerprints")
 
-    suspects = marked.where("suspect").select(F.col("doc_id").alias("suspect_id")).distinct()
-    classes = (docs.join(suspects, F.col("doc_id").eqNullSafe(F.col("suspect_id")), "left_semi")
+    fingerprinted = docs.withColumn("digest", F.unhex(F.sha2("normal", 256)))
+    classes = (_with_possible_copy(fingerprinted, marked.where("suspect"))
                .groupBy("normal").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
                .select(F.unhex(F.sha2("normal", 256)).alias("class_digest"), "keep_id", "group_size"))
     return (marked.join(classes, F.expr("suspect AND digest = class_digest"), "left")
