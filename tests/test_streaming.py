@@ -94,3 +94,20 @@ def test_candles_do_not_depend_on_landing_times(spark, odd):
     newest = ticks.agg(F.max("received_at")).first()[0]
     reversed_landing = ticks.withColumn("received_at", F.lit(newest) - (F.col("received_at") - F.lit(dt.datetime(2026, 1, 1))))
     assert_same_rows(hourly_candles_from_ticks(reversed_landing), hourly_candles_from_ticks(ticks).toPandas())
+
+
+def test_a_trade_that_moves_to_another_day_corrects_both(spark, scratch):
+    """Made-up trades: a later file restates trade 1 a day earlier and repeats trade 2 in a later, losing form."""
+    day = lambda d, hour=5: dt.datetime(2026, 3, d, hour, 10)
+    batches = [[(1, "AAAUSDT", day(6), 2.0, 1.0), (2, "AAAUSDT", day(7), 3.0, 1.0)],
+               [(1, "AAAUSDT", day(5), 4.0, 1.0), (2, "AAAUSDT", day(8), 9.0, 1.0)],
+               [(1, "AAAUSDT", day(6), 2.0, 1.0), (3, "AAAUSDT", day(6), None, 1.0)]]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame([(*row, False, day(9)) for row in rows], TICKS)
+        df.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        trade_stream.stream_hourly_candles(spark, f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ck")
+        got = {row["open_time"].day: row["close"] for row in trade_stream.stored_candles(spark, f"{scratch}/store").collect()}
+        assert got == ({6: 2.0, 7: 3.0} if i == 0 else {5: 4.0, 7: 3.0})
+    stored = trade_stream.TradeStore(spark, f"{scratch}/store/trade_store").on_days([dt.date(2026, 3, 7)], 3)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "day#" in plan.split("PartitionFilters: [")[1].split("]")[0]
