@@ -84,7 +84,7 @@ def int_hourly_prices_converted(prices: DataFrame, fx: DataFrame, coins: DataFra
     """Hourly prices with the same day's rate, coin metadata and the NGN close.
 
     One row per staged price row: both joins are left joins to tables with one
-    row per key, broadcast behind a size check.
+    row per key, which Spark broadcasts where their size allows.
     """
     joined = join_coin_metadata(join_daily_fx(prices, fx), coins)
     return (joined.withColumn("price_ngn", F.col("price_usd") * F.col("usd_ngn_rate"))
