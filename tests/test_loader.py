@@ -8,6 +8,7 @@ from tickforge.operators import incremental as inc
 from tickforge.operators import universe as uni
 from tickforge.plans import loader
 from tickforge.plans.stored_tables import open_store
+from tickforge.sources.payloads import decode_market_listing
 from tickforge.sources.schemas import (FX_RESPONSES, KLINE_PAGES, MARKET_RESPONSES, RAW_FX_RATES,
                                        RAW_KLINES, TARGET_COINS)
 
@@ -179,3 +180,31 @@ def test_later_page_wins_for_a_repeated_key(spark, scratch):
     store = _store(spark, scratch, target_coins=coins)
     rows = loader.sync_candles(store, loader.parse_pages(store, pages)).loaded.collect()
     assert [(r["close"]) for r in rows] == [13.0]
+
+
+def test_coin_history_matches_plain_grouping(spark, odd):
+    """All landed listings, and made-up ones in which a coin changes, is left out, returns and is listed twice."""
+    times = [dt.datetime(2026, 5, day) for day in (1, 2, 3, 4, 5)]
+    listings = [["A", "B"], ["B", "A"], ["B"], ["A", "B", "A"], ["A"]]
+    made_up = spark.createDataFrame([(9_000 + i, "market_listing", 200, at, _listing(tickers))
+                                     for i, (at, tickers) in enumerate(zip(times, listings))], MARKET_RESPONSES)
+    stored = spark.read.schema(MARKET_RESPONSES).parquet(f"{odd}/market_responses.parquet")
+    responses = stored.unionByName(made_up)
+    entries = {}
+    for row in decode_market_listing(responses).orderBy("position").collect():
+        if row["coin_id"] is not None:
+            entries.setdefault(row["coin_id"], {}).setdefault((row["updated_at"], row["response_id"]),
+                                                              (row["name"], row["binance_symbol"], row["rank"]))
+    expected = set()
+    for coin, listed in entries.items():
+        runs = []
+        for (at, _), values in sorted(listed.items()):
+            if runs and runs[-1][0] == values:
+                runs[-1][1] += 1
+            else:
+                runs.append([values, 1, at])
+        ends = [run[2] for run in runs[1:]] + [None]
+        expected |= {(coin, i, *values, count, start, end) for i, ((values, count, start), end) in enumerate(zip(runs, ends), 1)}
+    got = list(map(tuple, uni.coin_history(responses).collect()))
+    assert len(got) == len(expected) and set(got) == expected
+    assert [row[1:5] for row in sorted(got) if row[0] == "a"] == [(1, "A", "AUSDT", 1), (2, "A", "AUSDT", 2), (3, "A", "AUSDT", 1)]

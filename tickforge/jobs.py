@@ -120,6 +120,11 @@ def universe_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      settings.REFRESH_NOW)
 
 
+def coin_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listed coin's name, pair and rank with the time span in which they held."""
+    return universe.coin_history(_t(spark, tables_dir, "market_responses"))
+
+
 # --- FX sync --------------------------------------------------------------------------------
 
 def rate_present(spark: SparkSession, tables_dir: str) -> DataFrame:

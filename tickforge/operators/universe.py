@@ -92,3 +92,23 @@ def universe_changes(target_coins: DataFrame, responses: DataFrame, now: dt.date
     return both.select("binance_symbol", change.alias("change"),
                        F.when(F.col("_stored").isNotNull(), F.col("old_rank")).alias("old_rank"),
                        F.when(F.col("_chosen").isNotNull(), F.col("new_rank")).alias("new_rank"))
+
+
+def coin_history(responses: DataFrame, quote: str = settings.QUOTE_ASSET) -> DataFrame:
+    """The versions of each coin's name, pair and rank over all landed listings, with the time span in which they held.
+
+    A version lasts until the coin is listed with other values; a listing that
+    omits the coin ends nothing. Values that return start a new version. Of a
+    coin listed twice in one response the first position counts.
+    """
+    values = F.struct("name", "binance_symbol", "rank")
+    entries = (decode_market_listing(responses, quote).where("coin_id IS NOT NULL").groupBy("coin_id", "response_id")
+               .agg(F.min_by(F.struct("updated_at", values.alias("held")), "position").alias("entry"))
+               .select("coin_id", "response_id", "entry.*"))
+    by_time = Window.partitionBy("coin_id").orderBy("updated_at", "response_id")
+    changed = ~F.col("held").eqNullSafe(F.lag("held").over(by_time))
+    versions = (entries.withColumn("_changed", changed.cast("int")).withColumn("version", F.sum("_changed").over(by_time).cast("int"))
+                .groupBy("coin_id", "version")
+                .agg(F.first("held").alias("held"), F.count("*").alias("n_listings"), F.min("updated_at").alias("valid_from")))
+    following = F.lead("valid_from").over(Window.partitionBy("coin_id").orderBy("version"))
+    return versions.withColumn("valid_to", following).select("coin_id", "version", "held.*", "n_listings", "valid_from", "valid_to")
