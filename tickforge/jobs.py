@@ -281,6 +281,11 @@ def pair_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.pair_returns(_stg(spark, tables_dir)["stg_crypto_prices"])
 
 
+def market_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each pair moves with the whole market, from hourly returns."""
+    return models.market_beta(_stg(spark, tables_dir)["stg_crypto_prices"])
+
+
 def run_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the four marts in one go, in place of those published before, and report their sizes."""
     return marts.run_marts(_published(spark, tables_dir), read_tables(spark, tables_dir))

@@ -213,3 +213,25 @@ def pair_returns(hourly: DataFrame) -> DataFrame:
            .withColumn("daily_return", F.try_divide(F.col("close_usd"), F.nullif(F.col("prev_close_usd"), F.lit(0.0)))
                        - F.lit(1.0)))
     return out.select(*PAIR_RETURNS)
+
+
+def market_beta(prices: DataFrame) -> DataFrame:
+    """How strongly each pair moves with the market, from hourly returns of the staged ``prices``.
+
+    A return needs a price above 0 in an hour and exactly one hour before, so
+    none spans a gap. The market's return is the mean over the pairs that have
+    one in that hour. ``beta`` and ``correlation`` are NULL where a side does not
+    vary. The hourly means are one row per hour, so the second grouping is the only other shuffle.
+    """
+    by_hour = Window.partitionBy("symbol").orderBy("price_timestamp")
+    price = F.col("price_usd")
+    adjacent = F.lag("price_timestamp").over(by_hour) + F.expr("INTERVAL 1 HOUR") == F.col("price_timestamp")
+    returns = (prices.where(price > 0).withColumn("r", F.when(adjacent, price / F.lag(price).over(by_hour) - 1))
+               .where("r IS NOT NULL").select("symbol", "price_timestamp", "r"))
+    market = returns.groupBy("price_timestamp").agg(F.avg("r").alias("m"))
+    # Sides that do not vary show in their extremes; a variance may be a rounding error away from 0.
+    pair_varies, market_varies = F.max("r") > F.min("r"), F.max("m") > F.min("m")
+    return returns.join(market, "price_timestamp").groupBy("symbol").agg(
+        F.count("*").alias("n_hours"), F.stddev_samp("r").alias("volatility"),
+        F.when(market_varies, F.try_divide(F.covar_pop("r", "m"), F.var_pop("m"))).alias("beta"),
+        F.when(pair_varies & market_varies, F.corr("r", "m")).alias("correlation"))
