@@ -372,6 +372,11 @@ def latest_signal_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signals.latest_signal_per_pair(models.fct_crypto_signals(hourly))
 
 
+def backtest_trend_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What holding each coin only while Bullish would have returned, against holding it throughout."""
+    return signals.backtest_trend_signal(models.fct_crypto_signals(_hourly(spark, tables_dir)))
+
+
 def signals_since(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signal rows from the refresh start on, with frames reaching into earlier history."""
     return signals.signals_since(_t(spark, tables_dir, "raw_klines"),

@@ -60,3 +60,28 @@ def signals_since(raw_klines: DataFrame, raw_fx_rates: DataFrame, target_coins:
     hourly = M.int_hourly_prices_converted(recent.unionByName(earlier), M.stg_fx_rates(raw_fx_rates),
                                            M.stg_coins(target_coins))
     return M.fct_crypto_signals(hourly).where(F.col("price_timestamp") >= start)
+
+
+def backtest_trend_signal(signals: DataFrame) -> DataFrame:
+    """Per pair, what holding the coin only after a Bullish hour would have returned, against holding it throughout.
+
+    A step leads from one row with a price above 0 to the next and is held if
+    the first is Bullish, so no label acts on its own hour's price. Growth is
+    summed as logarithms, which a running sum and a running maximum turn into
+    the deepest fall from a peak in one pass by pair.
+    """
+    by_time = Window.partitionBy("symbol").orderBy("price_timestamp")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, 0)
+    price = F.col("price_usd")
+    steps = (signals.where(price > 0).select("symbol", "price_timestamp", price, "trend_signal")
+             .withColumn("growth", F.ln(price) - F.ln(F.lag(price).over(by_time)))
+             .withColumn("held", F.lag("trend_signal").over(by_time).eqNullSafe("Bullish")))
+    steps = (steps.withColumn("entered", F.col("held") & ~F.lag("held", 1, False).over(by_time))
+             .withColumn("value", F.sum(F.when(F.col("held"), F.col("growth")).otherwise(0.0)).over(so_far)))
+    # The first row has no step yet: its value is the starting 1.
+    fall = F.col("value") - F.max("value").over(so_far)
+    return steps.withColumn("fall", fall).groupBy("symbol").agg(
+        (F.count("*") - 1).alias("n_steps"), F.count_if("held").alias("n_held"), F.count_if("entered").alias("n_entries"),
+        F.exp(F.max_by("value", "price_timestamp")).alias("strategy_growth"),
+        (F.max_by("price_usd", "price_timestamp") / F.min_by("price_usd", "price_timestamp")).alias("hold_growth"),
+        F.exp(F.min("fall")).alias("trough_ratio"))
