@@ -185,6 +185,25 @@ def test_close_vectors_within_a_dense_topic(spark):
     # Larger tables take more passes where they are dense, and no fewer elsewhere.
     signs = [embedding_dedup.signs_needed(1_000_000, sample) for sample in (vectors[5000:7000], vectors[6000:8000])]
     assert signs[0] > 16 > signs[1] > 10
+    # A wider window keeps the passes few there.
+    plans = [embedding_dedup.plan_passes(1_000_000, [sample]) for sample in (vectors[5000:7000], vectors[6000:8000])]
+    assert plans[0][1] > plans[1][1] and max(plans)[0] <= embedding_dedup.FEW_PASSES
+
+
+def test_passes_over_many_blocks_find_the_links_of_brute_force(spark):
+    """Vectors in clusters of two to 60, wide enough that some pairs of a cluster are close and others are not."""
+    draw = np.random.default_rng(12)
+    centres = draw.normal(size=(900, 64))
+    vectors = np.repeat(centres, np.r_[np.full(870, 10), np.full(30, 60)], axis=0)
+    vectors = (vectors + 0.33 * draw.normal(size=vectors.shape)).astype("float32")
+    passes, window = embedding_dedup.plan_passes(len(vectors), [vectors / np.linalg.norm(vectors, axis=1, keepdims=True)])
+    assert len(vectors) > 8 * embedding_dedup.BLOCK * window and passes > 1
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicates(rows).collect()}
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    got = np.array([found[i] for i in range(len(vectors))])
+    assert (got <= links).all() and got.sum() >= embedding_dedup.RECALL * links.sum() > 0
 
 
 def test_mix_meets_targets_and_repeats(spark):
