@@ -30,7 +30,7 @@ def test_job_runs_on_empty_tables(spark, empty_dir, name):
         assert len(rows) == 1
     elif name in fixed:
         assert len(rows) == fixed[name]
-    elif name == "missing_fx_dates":
+    elif name in ("missing_fx_dates", "plan_requests"):
         assert len(rows) > 0
     else:
         assert rows == []

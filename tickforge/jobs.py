@@ -13,9 +13,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tickforge import settings
-from tickforge.operators import audits, incremental, universe
+from tickforge.operators import audits, incremental, requests, universe
 from tickforge.operators.candles import hourly_candles_from_ticks as build_candles
-from tickforge.plans import loader, marts, models, repair, signals, trades
+from tickforge.plans import forecast, loader, marts, models, repair, signals, trades
 from tickforge.plans.stored_tables import open_store, store_over
 from tickforge.session import new_run_dir, shared_dir
 from tickforge.sources import payloads
@@ -148,6 +148,11 @@ def sync_fx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- candle sync ----------------------------------------------------------------------------
 
+def plan_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest requests that complete the tracked pairs' candles, and the FX days still missing."""
+    return requests.plan_requests(*[_t(spark, tables_dir, name) for name in ("raw_klines", "target_coins", "raw_fx_rates")])
+
+
 def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest stored candle opening time per pair."""
     return incremental.high_water_mark(_t(spark, tables_dir, "raw_klines"))
@@ -286,6 +291,11 @@ def market_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.market_beta(_stg(spark, tables_dir)["stg_crypto_prices"])
 
 
+def ngn_return_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's gain in NGN per pair, split into the coin's price and the exchange rate."""
+    return models.ngn_return_sources(_hourly(spark, tables_dir))
+
+
 def run_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the four marts in one go, in place of those published before, and report their sizes."""
     return marts.run_marts(_published(spark, tables_dir), read_tables(spark, tables_dir))
@@ -377,6 +387,18 @@ def backtest_trend_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signals.backtest_trend_signal(models.fct_crypto_signals(_hourly(spark, tables_dir)))
 
 
+def forecast_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pair's volatility forecast for the coming hour, and the forecasts of the held-out hours.
+
+    The fitted ``model`` and its ``held_out_error`` are kept in the run's folder.
+    """
+    run = new_run_dir(spark, "forecast_volatility")
+    features = publish_table(forecast.volatility_features(models.fct_crypto_signals(_hourly(spark, tables_dir))), f"{run}/features")
+    forecasts = forecast.forecast_volatility(features, forecast.fit_volatility(features, f"{run}/model"))
+    publish_table(forecast.held_out_error(features, forecasts), f"{run}/held_out_error")
+    return forecasts
+
+
 def signals_since(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signal rows from the refresh start on, with frames reaching into earlier history."""
     return signals.signals_since(_t(spark, tables_dir, "raw_klines"),

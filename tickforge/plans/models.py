@@ -235,3 +235,24 @@ def market_beta(prices: DataFrame) -> DataFrame:
         F.count("*").alias("n_hours"), F.stddev_samp("r").alias("volatility"),
         F.when(market_varies, F.try_divide(F.covar_pop("r", "m"), F.var_pop("m"))).alias("beta"),
         F.when(pair_varies & market_varies, F.corr("r", "m")).alias("correlation"))
+
+
+def ngn_return_sources(hourly: DataFrame) -> DataFrame:
+    """Per pair and month, what a holder in NGN gained, split into the coin's growth and the exchange rate's.
+
+    A month runs from the pair's last valued hour before it (its first hour of
+    all, in its first month) to its last valued hour, so growths multiply over
+    months. Hours without a usable price or rate do not count. Only one row per
+    pair and month is ordered.
+    """
+    usable = [(F.col(name) > 0) & (F.col(name) < float("inf")) for name in ("price_usd", "usd_ngn_rate")]
+    value = F.struct("price_timestamp", "price_usd", "usd_ngn_rate", "price_ngn")
+    months = (hourly.where(usable[0] & usable[1])
+              .groupBy("symbol", F.to_date(F.date_format("price_timestamp", "yyyy-MM-01")).alias("month"))
+              .agg(F.min_by(value, "price_timestamp").alias("first"), F.max_by(value, "price_timestamp").alias("end")))
+    before = F.lag("end").over(Window.partitionBy("symbol").orderBy("month"))
+    growth = {name: F.col(f"end.{column}") / F.col(f"start.{column}") for name, column in
+              (("usd_growth", "price_usd"), ("fx_growth", "usd_ngn_rate"), ("ngn_growth", "price_ngn"))}
+    return months.withColumn("start", F.coalesce(before, "first")).select(
+        "symbol", "month", F.col("start.price_timestamp").alias("start_timestamp"),
+        F.col("end.price_timestamp").alias("end_timestamp"), *[column.alias(name) for name, column in growth.items()])
