@@ -286,3 +286,19 @@ def test_license_notices(docs):
     assert {r.doc_id: [(n.line, n.family) for n in r.notices] for r in found if r.doc_id in notices} == {
         i: [(2, family)] if family else [] for i, (_, family) in notices.items()}
     assert not any(r.notices for r in found if r.doc_id not in notices)
+
+
+def test_license_families_are_told_apart(docs):
+    """Identifiers, choices and wrapped notices, and licenses without a template."""
+    texts = {2000: ("SPDX-License-Identifier: LGPL-2.1-only", ["GPL"]), 2001: ("SPDX-License-Identifier: ISC", ["unknown"]),
+             2002: ("# SPDX-License-Identifier: (MIT OR Apache-2.0)", ["Apache", "MIT"]),
+             2003: ("SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0", ["GPL"]),
+             2004: ("Released under the MIT License or the Apache License, Version 2.0.", ["Apache", "MIT"]),
+             2005: ("Permission is hereby granted, free of charge, to any person obtaining a copy of\nthis software and associated "
+                    "documentation files, to deal in the Software without restriction", ["MIT"]),
+             2006: ("Licensed under the ISC License.", ["unknown"]),
+             2007: ("Released under the MIT License.\n\nReleased under the MIT License.", ["MIT", "MIT"])}
+    frame = docs.select("doc_id", "text").unionByName(docs.sparkSession.createDataFrame(
+        [(i, f"Some words first.\n\n{text}\n\nab") for i, (text, _) in texts.items()], "doc_id long, text string"))
+    found = {r.doc_id: sorted(n.family for n in r.notices) for r in license_scan.find_licenses(frame).collect()}
+    assert {i: found[i] for i in texts} == {i: families for i, (_, families) in texts.items()}

@@ -3,8 +3,10 @@
 A sparse logistic regression over words and word pairs tells which license
 family a paragraph speaks of, or that it is ordinary text. A second regression
 on held-out paragraphs turns its margin into a probability. A named family must
-also share most of its terms with one of the family's templates; a notice that
-does not is reported as ``unknown``. Spark ML fits both models on a bounded
+also share most of its terms with one of the family's templates, and a word that no
+other family has. Each family that passes is reported, so a choice of licenses
+gives several; a notice that passes for none is ``unknown``. SPDX identifiers
+name their license themselves. Spark ML fits both models on a bounded
 sample; all texts are scored by joins and grouped sums.
 """
 
@@ -15,7 +17,7 @@ from collections.abc import Callable
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickforge.llm.tables import read, stored, text_or_empty
@@ -53,6 +55,11 @@ TEMPLATES = {
               "See the LICENSE file for the terms of this license."],
 }
 
+# First letters of SPDX identifiers by family; GPL stands for all GNU licenses. Others are unknown.
+SPDX_FAMILIES = {"Apache-": "Apache", "MIT": "MIT", "BSD-": "BSD", "GPL-": "GPL", "LGPL-": "GPL", "AGPL-": "GPL", "MPL-": "MPL",
+                 "CC-": "CC", "CC0-": "public domain", "Unlicense": "public domain"}
+SPDX_LINE = r"(?i)SPDX-License-Identifier:((?:[\s(]*[\w.+-]+[\s)]*\b(?:AND|OR|WITH)\b)*[\s(]*[\w.+-]+)"
+
 # The classifier is fitted on at most this many paragraphs of the corpus, besides the templates.
 TRAINING_ROWS = 4000
 # Words in each of the overlapping parts that long templates are also learned by, as wrapped lines show them.
@@ -99,18 +106,39 @@ def _likest(templates: list[Row], terms: str, size: Callable[[Column], Column])
                  F.lit(row.family).alias("family")) for row in templates]))
 
 
+def _identified(expression: str) -> Column:
+    """The families that an SPDX ``expression`` names; none for an empty one."""
+    names = F.filter(F.regexp_extract_all(expression, F.lit(r"[\w.+-]+"), F.lit(0)),
+                     lambda name: ~F.upper(name).isin("AND", "OR", "WITH") & ~F.lower(name).contains("exception"))
+    return F.transform(names, lambda name: F.coalesce(
+        *[F.when(F.startswith(F.lower(name), F.lit(start.lower())), family) for start, family in SPDX_FAMILIES.items()], F.lit(UNKNOWN)))
+
+
+def _confirmed(templates: list[Row], family: str) -> Column:
+    """Whether ``known`` terms of a text of ``size`` terms match a template of ``family``, one word that only it has included."""
+    others = {term for row in templates if row.family != family for term in row.terms}
+    telling = [sorted(term for term in set(row.terms) - others if term.isalpha()) for row in templates]
+    matches = [(F.size(F.array_intersect("known", F.array(*map(F.lit, row.terms))))
+                >= MIN_OVERLAP * F.least(F.col("size"), F.lit(len(row.terms))))
+               & F.arrays_overlap("known", F.array(*map(F.lit, words)))
+               for row, words in zip(templates, telling) if row.family == family and words]
+    return F.array_contains(F.array(*matches), True)
+
+
 def training_paragraphs(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     """``family``, ``terms`` and ``held_out`` of the templates, their parts and a sample of ``docs``.
 
     The sample is the ``rows`` paragraphs with the lowest hash of document and
-    place. Paragraphs like a template carry its family, others ``none``; those
+    place, out of about twice as many documents, so that sorting it takes no more
+    on a larger corpus. Paragraphs like a template carry its family, others ``none``; those
     that speak of licenses or copyright in other words are left out.
     """
     templates = template_terms(docs.sparkSession)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - PART + 1, F.lit(1)), F.lit(2))
     parts = (templates.select("family", F.explode(F.transform(starts, lambda at: F.slice("words", at, PART))).alias("words"))
              .select("family", _terms("words").alias("terms")))
-    sample = (_paragraphs(docs).orderBy(F.xxhash64("doc_id", "version", "line"), "row").limit(rows)
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, docs.count() // (2 * rows)))) == 0)
+    sample = (_paragraphs(drawn).orderBy(F.xxhash64("doc_id", "version", "line"), "row").limit(rows)
               .withColumn("words", _words("paragraph")).select("row", "line", _terms("words").alias("terms")))
     likest = sample.withColumn("best", _likest(templates.collect(), "terms", lambda size: F.greatest(F.size("terms"), size)))
     family = F.when(F.col("best.overlap") >= MIN_OVERLAP, F.col("best.family")).otherwise(NONE)
@@ -149,21 +177,19 @@ def speaks_for_license(weights: DataFrame) -> str:
 
 
 def _scored(paragraphs: DataFrame, keys: list[str], weights: DataFrame, base: list[float]) -> DataFrame:
-    """Best family of every paragraph with a known term, its ``margin`` over ordinary text and the ``known`` terms.
+    """Every paragraph with a known term: the ``known`` terms, and by how much each family and the best one beat ordinary text.
 
     ``paragraphs`` has ``keys`` and ``terms``. The broadcast weights are bounded
     by the terms of the templates.
     """
     sums = [F.sum(F.col("weights")[i]) for i in range(len(base))]
     scores = [F.coalesce(total, F.lit(0.0)) + start for total, start in zip(sums, base)]
-    families = F.array(*[F.struct(score.alias("score"), F.lit(name).alias("family"))
-                         for score, name in zip(scores, TEMPLATES)])
+    margins = F.array(*[score - scores[-1] for score in scores[:-1]])
     # The outer form keeps Spark from building all terms twice to skip empty arrays.
     return (paragraphs.select(*keys, F.size("terms").alias("size"), F.explode_outer("terms").alias("term"))
             .join(F.broadcast(weights), "term").groupBy(*keys, "size")
-            .agg(F.array_max(families).alias("best"), scores[-1].alias("ordinary"),
-                 F.collect_list("term").alias("known"))
-            .select(*keys, "size", "known", "best.family", (F.col("best.score") - F.col("ordinary")).alias("margin")))
+            .agg(margins.alias("margins"), F.collect_list("term").alias("known"))
+            .withColumn("margin", F.array_max("margins")))
 
 
 def fit_probability(held_out: DataFrame, weights: DataFrame, base: list[float]) -> tuple[float, float]:
@@ -179,8 +205,9 @@ def fit_probability(held_out: DataFrame, weights: DataFrame, base: list[float])
 
 
 def find_licenses(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """One row per row of ``docs`` with ``notices``: line (from 0), family and probability, in order of lines.
+    """One row per row of ``docs`` with ``notices``: first line (from 0), family and probability, in order of lines.
 
+    Neighbouring lines that speak of one family are one notice.
     ``docs`` needs ``doc_id`` and ``text``. Null and empty texts have no
     notices. Repeated rows each get their own result; an empty table gives an
     empty one.
@@ -189,23 +216,32 @@ def find_licenses(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     weights, base = fit_families(training.where("NOT held_out"))
     slope, offset = fit_probability(training.where("held_out"), weights, base)
 
-    keys = ["row", "doc_id", "version", "line"]
-    candidates = _paragraphs(docs).where(F.lower("paragraph").rlike(speaks_for_license(weights)))
+    keys = ["row", "doc_id", "version", "line", "expression"]
+    candidates = (_paragraphs(docs).withColumn("expression", F.regexp_extract("paragraph", SPDX_LINE, 1))
+                  .where(F.lower("paragraph").rlike(speaks_for_license(weights)) | (F.col("expression") != "")))
     scored = _scored(candidates.withColumn("words", _words("paragraph")).select(*keys, _terms("words").alias("terms")),
                      keys, weights, base)
-    likely = (scored.withColumn("probability", 1 / (1 + F.exp(-(F.col("margin") * slope + offset))))
-              .where(F.col("probability") >= MIN_PROBABILITY))
+    probability = lambda margin: 1 / (1 + F.exp(-(margin * slope + offset)))
+    likely = scored.where((probability(F.col("margin")) >= MIN_PROBABILITY) | (F.col("expression") != ""))
     templates = template_terms(docs.sparkSession).collect()
-    likest = F.coalesce(*[F.when(F.col("family") == family, _likest(
-        [row for row in templates if row.family == family], "known", lambda size: F.least(F.col("size"), size))["overlap"])
-        for family in TEMPLATES])
-    named = F.when(likest >= MIN_OVERLAP, F.col("family")).otherwise(UNKNOWN)
-    notices = (likely
-               .select("doc_id", "version", "line", named.alias("family"), "probability")
-               # Repeated rows hold the same notices.
-               .groupBy("doc_id", "version", "line").agg(F.max(F.struct("probability", "family")).alias("found"))
+    found = [F.when((probability(F.col("margins")[i]) >= MIN_PROBABILITY) & _confirmed(templates, family),
+                    F.struct(F.lit(family).alias("family"), probability(F.col("margins")[i]).alias("probability")))
+             for i, family in enumerate(TEMPLATES) if family != UNKNOWN]
+    named = F.concat(F.transform(_identified("expression"), lambda family: F.struct(family.alias("family"), F.lit(1.0).alias("probability"))),
+                     F.filter(F.array(*found), lambda notice: notice.isNotNull()))
+    other = F.array(F.struct(F.lit(UNKNOWN).alias("family"), probability(F.col("margin")).alias("probability")))
+    # Repeated rows hold the same notices.
+    notices = (likely.select("doc_id", "version", "line", named.alias("named"), other.alias("other"))
+               .select("doc_id", "version", "line", F.inline(F.when(F.size("named") > 0, F.col("named")).otherwise(F.col("other"))))
+               .groupBy("doc_id", "version", "line", "family").agg(F.max("probability").alias("probability")))
+    # A notice wrapped over several lines is one, and its lines that name no license belong to it.
+    text = Window.partitionBy("doc_id", "version")
+    beside = F.max(F.col("family") != UNKNOWN).over(text.orderBy("line").rangeBetween(-1, 1))
+    goes_on = F.lag("line").over(Window.partitionBy("doc_id", "version", "family").orderBy("line")) == F.col("line") - 1
+    notices = (notices.withColumn("beside", beside).withColumn("goes_on", F.coalesce(goes_on, F.lit(False)))
+               .where(~F.col("goes_on") & ((F.col("family") != UNKNOWN) | ~F.col("beside")))
                .groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
-               .agg(F.array_sort(F.collect_list(F.struct("line", "found.family", "found.probability"))).alias("notices")))
+               .agg(F.array_sort(F.collect_list(F.struct("line", "family", "probability"))).alias("notices")))
     none = F.array().cast("array<struct<line:int,family:string,probability:double>>")
     return (docs.select("doc_id", F.xxhash64("text").alias("version"))
             .join(notices, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")), "left")
