@@ -248,6 +248,16 @@ def test_personal_data_and_contexts(spark):
     assert found[23] == found[24] == found[25] == []
 
 
+def test_keys_teach_the_name_that_they_follow(spark):
+    """All keys are made up for the test. Each planted value is found, and nothing else."""
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(12)]
+    planted = {i: f'word{i} and token = "{key}" so' for i, key in enumerate(keys[:10])} | {10: "Token = \"Zx81-short-7\" here"}
+    clean = {20: f"the revision {keys[10]} came later", 21: "order 2024-11-05T12 of part AB1234567", 22: f"build: {keys[11]}"}
+    found = {r.doc_id: [(s.kind, s.start, s.stop) for s in r.spans] for r in personal_data.find_personal_data(
+        spark.createDataFrame(list((planted | clean).items()), "doc_id long, text string")).collect()}
+    assert found == {i: [("context", text.index('"') + 1, text.rindex('"'))] for i, text in planted.items()} | {i: [] for i in clean}
+
+
 def test_languages_from_text_and_clues(spark):
     """Made-up words of two languages; a short text goes by what is known of its host."""
     draw = random.Random(4)

@@ -1,7 +1,7 @@
 """Personal data: fixed patterns, and identifiers found from the contexts of those.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
-They seed a search for other identifiers: the words before them become lexical
+They and long hexadecimal keys seed a search for other identifiers: the words before them become lexical
 patterns, patterns and the instances they surround score each other in turns,
 and identifiers that follow a trusted pattern are reported as ``context``.
 """
@@ -27,6 +27,10 @@ PATTERNS = {
 }
 # Runs of eight or more letters and digits with a digit among them.
 IDENTIFIER = r"(?<![\p{L}\p{N}_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,}+(?!\p{L})"
+# Keys and access tokens as they are mostly written; a seed, but reported only in a trusted context.
+KEY = "^(?=[0-9]*[a-f])[0-9a-f]{32,}$"
+# A name that a value is given to tells enough by itself; otherwise the two words before count.
+NAMED_VALUE = r"([\p{L}\p{N}_]+\s*[=:]\s*[\"']?)$"
 CONTEXT = "context"
 KINDS = [*PATTERNS, CONTEXT]
 
@@ -69,11 +73,12 @@ def _hits(text: Column, kind: str, pattern: str, needed: Column) -> Column:
 
 
 def _located(found: DataFrame) -> DataFrame:
-    """One row per match with its place in the text and its lexical pattern, the two words before it."""
+    """One row per match with its place in the text and its lexical pattern, the name or the two words before it."""
     hits = found.select("row", F.explode("hits").alias("hit")).select("row", "hit.*")
     order = Window.partitionBy("row", "kind").orderBy("place")
     stop = F.sum(F.col("gap") + F.length("match")).over(order)
-    words = F.lower(F.regexp_extract("before", r"((?:[\p{L}\p{N}_]+[^\p{L}\p{N}_]+){1,2})$", 1))
+    name = F.nullif(F.regexp_extract("before", NAMED_VALUE, 1), F.lit(""))
+    words = F.lower(F.coalesce(name, F.regexp_extract("before", r"((?:[\p{L}\p{N}_]+[^\p{L}\p{N}_]+){1,2})$", 1)))
     return hits.select("row", "kind", "match", (stop - F.length("match")).alias("start"), stop.alias("stop"),
                        F.nullif(words, F.lit("")).alias("pattern"))
 
@@ -124,7 +129,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
              .withColumn("next", F.min(F.when(base, F.col("start"))).over(after))
              .where(base | (F.coalesce("reached", F.lit(0)) <= F.col("start"))
                     & (F.coalesce("next", F.col("stop")) >= F.col("stop"))).drop("reached", "next"))
-    trusted = trusted_patterns(apart.select("pattern", "match", base.alias("seed")))
+    trusted = trusted_patterns(apart.select("pattern", "match", (base | F.col("match").rlike(KEY)).alias("seed")))
     spans = apart.where(base).unionByName(apart.where(~base).join(trusted, "pattern", "left_semi").select(*apart.columns))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     per_row = spans.groupBy(F.col("row").alias("_row")).agg(
