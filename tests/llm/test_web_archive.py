@@ -64,3 +64,12 @@ def test_records_are_joined_whichever_names_the_other(spark):
     got = {r.capture_id: tuple(part and part.record_id for part in (r.response, r.request, r.metadata))
            for r in web_archive.assemble(spark.createDataFrame(rows, schema)).collect()}
     assert got == {"r1": ("r1", "q1", "m1"), "r2": ("r2", "q2", None), "gone": (None, "q3", None)}
+
+
+def test_archives_are_parsed_once(spark, tmp_path):
+    """Bringing transactions together works on stored records without the measured payloads."""
+    rows = [(1, "http://c.example/", "text" * 50_000, "x"), (2, None, "text" * 50_000, "x"), (3, None, "other", "x")]
+    spark.createDataFrame(rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    pages = web_archive.archived_pages(spark, str(tmp_path))
+    assert pages.inputFiles() and all(file.endswith(".parquet") for file in pages.inputFiles())
+    assert sorted(tuple(r) for r in pages.collect()) == _expected(rows)

@@ -28,10 +28,9 @@ BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ2
 
 def base32_sha1(payload: Column) -> Column:
     """SHA-1 in upper-case base 32, as archives state it."""
-    hexadecimal = F.sha1(payload)
-    # Ten hexadecimal digits are eight digits in base 32.
-    parts = [F.lpad(F.conv(F.substring(hexadecimal, start, 10), 16, 32), 8, "0") for start in (1, 11, 21, 31)]
-    return F.translate(F.concat(*parts), *BASE32_DIGITS)
+    # Ten hexadecimal digits are eight digits in base 32. As an array's element, the payload is hashed once for all four parts.
+    return F.element_at(F.transform(F.array(F.sha1(payload)), lambda hexadecimal: F.translate(F.concat(*[
+        F.lpad(F.conv(F.substring(hexadecimal, start, 10), 16, 32), 8, "0") for start in (1, 11, 21, 31)]), *BASE32_DIGITS)), 1)
 
 
 def _record(kind: Column | str, record_id: Column, content_type: str, block: Column, *headers: Column) -> Column:
@@ -85,7 +84,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, compressio
                 F.concat(F.lit("page: "), F.coalesce(F.col("page_id").cast("string"), F.lit("unknown")), F.lit(LINE)),
                 address, capture))
     with shuffle_files_removed(pages.sparkSession):
-        known.select(F.explode(records)).write.option("lineSep", BLANK_LINE).option("compression", compression).text(path)
+        # A column of its own lets Spark work out once what the records and their headers share.
+        known.select(records.alias("records")).select(F.explode("records")).write.option("lineSep", BLANK_LINE).option("compression", compression).text(path)
 
 
 def _header(head: str, name: str) -> Column:
@@ -202,6 +202,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   .otherwise(F.octet_length("payload").cast("long")))
                .withColumn("payload_digest", F.when(revisit, F.substring_index("stated_digest", ":", -1))
                            .otherwise(base32_sha1(F.col("payload")))))
+    # Bringing transactions together takes several passes. Measured payloads are dropped first, and what is left is
+    # stored, so that the archives are parsed once.
+    records = stored(records.withColumn("payload", F.when(~F.col("record_type").isin(*CAPTURES), F.col("payload"))), "archive_records")
 
     def page(name: str) -> Column:
         return F.regexp_extract(name, r"urn:page:(-?\d+):", 1).try_cast("long")
