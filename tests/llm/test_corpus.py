@@ -182,12 +182,24 @@ def test_close_vectors_within_a_dense_topic(spark):
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
     found = {r.vec_id: r.component_id for r in embedding_dedup.near_duplicates(rows).collect()}
     assert sum(found[i] == found[i + 1000] for i in range(1000)) >= 1000 * embedding_dedup.RECALL
-    # Larger tables take more passes where they are dense, and no fewer elsewhere.
-    signs = [embedding_dedup.signs_needed(1_000_000, sample) for sample in (vectors[5000:7000], vectors[6000:8000])]
-    assert signs[0] > 16 > signs[1] > 10
-    # A wider window keeps the passes few there.
-    plans = [embedding_dedup.plan_passes(1_000_000, [sample]) for sample in (vectors[5000:7000], vectors[6000:8000])]
-    assert plans[0][1] > plans[1][1] and max(plans)[0] <= embedding_dedup.FEW_PASSES
+    # Passes stay few in larger tables, however dense they are, since a run is compared whole.
+    signs = embedding_dedup.signs_needed(1_000_000)
+    assert 16 > signs > 10 and 1 < embedding_dedup.passes_needed(signs) <= 24
+
+
+def test_runs_longer_than_a_task_lose_no_pair(spark, monkeypatch):
+    """All vectors lie in one dense topic, so that each run takes many tasks, and single pairs in it are close."""
+    monkeypatch.setattr(embedding_dedup, "ROWS_PER_TASK", embedding_dedup.BLOCK)
+    draw = np.random.default_rng(21)
+    vectors = np.eye(32)[0] * 0.85 ** 0.5 + draw.normal(size=(5000, 32)) * (0.15 / 32) ** 0.5
+    vectors[2500:] = vectors[:2500] + draw.normal(size=(2500, 32)) * 1e-4
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    similarity = 0.99
+    links = (unit @ unit.T >= similarity).sum(axis=1) - 1
+    assert (links == 1).all()
+    found = {r.vec_id: r for r in embedding_dedup.near_duplicates(rows, similarity).collect()}
+    assert sum(found[i].n_links == 1 and found[i + 2500].component_id == i for i in range(2500)) >= 2500 * embedding_dedup.RECALL
 
 
 def test_passes_over_many_blocks_find_the_links_of_brute_force(spark):
@@ -196,8 +208,8 @@ def test_passes_over_many_blocks_find_the_links_of_brute_force(spark):
     centres = draw.normal(size=(900, 64))
     vectors = np.repeat(centres, np.r_[np.full(870, 10), np.full(30, 60)], axis=0)
     vectors = (vectors + 0.33 * draw.normal(size=vectors.shape)).astype("float32")
-    passes, window = embedding_dedup.plan_passes(len(vectors), [vectors / np.linalg.norm(vectors, axis=1, keepdims=True)])
-    assert len(vectors) > 8 * embedding_dedup.BLOCK * window and passes > 1
+    passes = embedding_dedup.passes_needed(embedding_dedup.signs_needed(len(vectors)))
+    assert len(vectors) > 8 * embedding_dedup.BLOCK and passes > 1
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
     found = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicates(rows).collect()}
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)

@@ -1,10 +1,12 @@
 """Near-duplicate embeddings by sorted projection passes.
 
-In each pass, vectors are ordered by the concatenated signs of random
-projections, so that close vectors tend to stand close, and neighbours in that
-order are compared. The close pairs of all passes join vectors to groups. All
-pairs inside a group are then compared, block by block, so that a large group is
-spread over many tasks and its pairs are counted but never listed.
+In each pass, vectors are sorted by the signs of random projections, so that close
+vectors tend to stand together. Those that share all signs of a pass form a run,
+and all vectors of a run are compared. Where vectors lie dense, runs are long and
+are spread over many tasks: that takes time but loses no pair. The close pairs of
+all passes join vectors to groups. All pairs inside a group are then compared,
+block by block, so that a large group is spread over many tasks and its pairs are
+counted but never listed.
 """
 
 from __future__ import annotations
@@ -22,60 +24,41 @@ from tickforge.llm.tables import read, stored
 
 SIMILARITY = 0.9
 RECALL = 0.97
-# Vectors compared at once; each block is compared with itself and with the next ones in its window.
+# Vectors compared at once with others.
 BLOCK = 512
+# Longer runs are dealt to several tasks, and so are larger groups.
 ROWS_PER_TASK = 16 * BLOCK
-# Where vectors lie dense, the window grows up to this many blocks before more than FEW_PASSES are made.
-WIDEST_WINDOW = 64
-FEW_PASSES = 24
 # Up to this many blocks, a group's blocks hold BLOCK vectors; those of larger groups hold more.
 SMALL_BLOCKS = 64
-PROJECTIONS = 63
-# About this many vectors tell how dense the vectors lie.
-SAMPLE = 2048
 
 
-def signs_needed(count: float, sample: np.ndarray, similarity: float = SIMILARITY, window: int = 1) -> float:
-    """Leading signs that leave a ``window`` of blocks together, where the vectors lie densest.
-
-    ``sample`` stands for all ``count`` vectors. Two vectors agree on a sign with
-    the probability that a random plane does not pass between them. Close
-    vectors do not count: comparing goes on across them.
-    """
-    signs = max(1.0, math.log2(max(count, 2) / (BLOCK * window)))
-    cosines = np.clip(sample @ sample.T, -1, 1)
-    agree = np.where(cosines < similarity, 1 - np.arccos(cosines) / math.pi, 0)
-    together = agree ** signs
-    while signs < PROJECTIONS and together.sum(axis=1).max() * count > BLOCK * window * len(sample):
-        together *= agree
-        signs += 1
-    return signs
+def signs_needed(count: int) -> int:
+    """Signs that split ``count`` vectors into runs of about a block, if they lie in all directions."""
+    return max(1, math.ceil(math.log2(max(count, 1) / BLOCK)))
 
 
-def passes_needed(signs: float, similarity: float = SIMILARITY, recall: float = RECALL) -> int:
+def passes_needed(signs: int, similarity: float = SIMILARITY, recall: float = RECALL) -> int:
     """Passes that find a pair of just this similarity with the wanted probability.
 
-    A pair is within reach when it agrees on the leading ``signs``, as many as
-    it takes to split the vectors into blocks. Some pairs stand in two tasks and
-    do not meet.
+    A pair is found in each pass in which it agrees on all ``signs``: no random
+    plane passes between the two. How dense other vectors lie does not matter.
     """
-    agree = 1 - math.acos(similarity) / math.pi
-    found = agree ** signs * (1 - BLOCK / ROWS_PER_TASK)
-    return max(1, math.ceil(math.log(1 - recall) / math.log1p(-found)))
+    found = (1 - math.acos(similarity) / math.pi) ** signs
+    return 1 if found >= recall else math.ceil(math.log(1 - recall) / math.log1p(-found))
 
 
-def _sort_keys(passes: int):
-    """A row per vector and pass, with the signs of that pass's projections as one number."""
-    def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places = np.int64(1) << np.arange(PROJECTIONS - 1, -1, -1, dtype=np.int64)
+def _signs(passes: int, signs: int):
+    """Each vector with its run in every pass: the signs of that pass's projections as one number."""
+    def runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        places = np.int64(1) << np.arange(signs, dtype=np.int64)
         for frame in frames:
             for size, same in frame.groupby(frame.embedding.map(len)):
                 vectors = np.stack(same.embedding.to_numpy()).astype(float)
-                for number in range(passes):
-                    planes = np.random.default_rng([number, size]).standard_normal((size, PROJECTIONS))
-                    yield same.assign(part=number, dimensions=size, key=(vectors @ planes > 0) @ places)
+                found = [(vectors @ np.random.default_rng([number, size]).standard_normal((size, signs)) > 0) @ places
+                         for number in range(passes)]
+                yield same.assign(dimensions=size, runs=list(np.stack(found, axis=1)))
 
-    return keys
+    return runs
 
 
 def _unit(embeddings: pd.Series) -> np.ndarray:
@@ -83,52 +66,23 @@ def _unit(embeddings: pd.Series) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _compare(similarity: float, window: int):
-    """Close pairs among neighbours in the sorted rows, as few as connect what is close.
+def _connect(similarity: float):
+    """Links within a run, or two blocks of it, as few as connect what is close."""
+    def connect(frame: pd.DataFrame) -> pd.DataFrame:
+        ids, vectors = frame.vec_id.to_numpy(), _unit(frame.embedding)
+        # Each vector's group so far is named by the place of one of its vectors.
+        groups, edges = np.arange(len(frame)), []
+        for start in range(0, len(frame), BLOCK):
+            close = vectors[start:start + BLOCK] @ vectors[:start + BLOCK].T >= similarity
+            close &= np.tri(*close.shape, start - 1, dtype=bool)
+            for row in np.flatnonzero(close.any(axis=1)):
+                own, others = groups[start + row], groups[:start + BLOCK][close[row]]
+                for group in np.unique(others[others != own]):
+                    edges.append((ids[own], ids[group]))
+                    groups[groups == group] = own
+        return pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
 
-    A block is compared with itself and the ``window`` blocks before it, and with
-    earlier ones as long as close pairs are found.
-    """
-    def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = []
-        for frame in frames:
-            held.append(frame)
-            rows = pd.concat(held, ignore_index=True)
-            series = rows.groupby(["part", "dimensions"], sort=False).ngroup().to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(series)) + 1), len(rows)]
-            for start, stop in zip(cuts, cuts[1:]):
-                while stop - start >= BLOCK or start < stop < len(rows):
-                    yield rows.iloc[start:min(start + BLOCK, stop)]
-                    start = min(start + BLOCK, stop)
-            held = [rows.iloc[start:]]
-        if held and len(held[0]):
-            yield held[0]
-
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        series, reached = None, []
-        for rows in blocks(frames):
-            if series != (series := (rows.part.iloc[0], rows.dimensions.iloc[0])):
-                reached = []
-            # Each vector's group so far is named by one of its vectors.
-            block = rows.vec_id.to_numpy(), _unit(rows.embedding), rows.vec_id.to_numpy().copy()
-            edges, earlier = [], len(reached) - window + 1
-            linked = set(range(max(earlier, 0), len(reached)))
-            for place, other in enumerate([*reached, block]):
-                close = block[1] @ other[1].T >= similarity
-                if other is block:
-                    np.fill_diagonal(close, False)
-                elif close.any():
-                    linked.add(place)
-                for row in np.flatnonzero(close.any(axis=1)):
-                    for group in np.unique(other[2][close[row]]):
-                        if group != (own := block[2][row]):
-                            edges.append((own, group))
-                            for _, _, groups in [block, *reached]:
-                                groups[groups == group] = own
-            yield pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
-            reached = [*(reached[place] for place in sorted(linked)), block]
-
-    return compare
+    return connect
 
 
 def _block_pairs(rows: DataFrame) -> DataFrame:
@@ -138,35 +92,19 @@ def _block_pairs(rows: DataFrame) -> DataFrame:
             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
 
 
-def plan_passes(count: int, samples: list[np.ndarray], similarity: float = SIMILARITY,
-                recall: float = RECALL) -> tuple[int, int]:
-    """Passes over ``count`` vectors and the window, in blocks, that find close pairs with the wanted probability.
-
-    ``samples`` holds unit vectors, one array for each length. The denser they
-    lie, the more signs a block takes; a wider window then saves passes.
-    """
-    total = sum(map(len, samples))
-    window = 1
-    while True:
-        signs = max([signs_needed(count * len(sample) / total, sample, similarity, window) for sample in samples], default=1.0)
-        passes = passes_needed(signs, similarity, recall)
-        if passes <= FEW_PASSES or window == WIDEST_WINDOW:
-            return passes, window
-        window *= 2
-
-
 def close_pairs(classes: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """Close pairs ``a``, ``b`` of ``classes`` (``vec_id``, ``embedding``) that connect its groups."""
-    count = classes.count()
-    part = F.pmod(F.xxhash64("embedding"), F.lit(max(1, count // SAMPLE)))
-    sample = classes.where(part == 0).select("embedding").toPandas().embedding
-    passes, window = plan_passes(count, [_unit(same) for _, same in sample.groupby(sample.map(len))], similarity, recall)
-    keyed = classes.select("vec_id", "embedding").mapInPandas(
-        _sort_keys(passes), "vec_id long, embedding array<float>, part int, dimensions int, key long")
-    # Vectors with the same signs stand in another order in each pass, and so meet others.
-    order = ["part", "dimensions", "key", F.xxhash64("vec_id", "part"), "vec_id"]
-    return (keyed.repartitionByRange(max(1, math.ceil(count * passes / (ROWS_PER_TASK * window))), *order)
-            .sortWithinPartitions(*order).mapInPandas(_compare(similarity, window), "a long, b long"))
+    """Links ``a``, ``b`` that connect the groups of close vectors in ``classes`` (``vec_id``, ``embedding``)."""
+    signs = signs_needed(classes.count())
+    keyed = stored(classes.select("vec_id", "embedding").mapInPandas(
+        _signs(passes_needed(signs, similarity, recall), signs),
+        "vec_id long, embedding array<float>, dimensions int, runs array<long>"), "vector_signs")
+    run = ["part", "dimensions", "run"]
+    rows = keyed.select("vec_id", "embedding", "dimensions", F.posexplode("runs").alias("part", "run"))
+    # Stored first, so that Spark knows that there are few long runs or none, and leaves the vectors where they are.
+    long_runs = stored(rows.groupBy(*run).agg(F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias("blocks"))
+                       .where("blocks > 1"), "long_runs")
+    placed = rows.join(long_runs, run, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    return _block_pairs(placed).groupBy(*run, "low", "high").applyInPandas(_connect(similarity), "a long, b long")
 
 
 def _count_links(similarity: float):
