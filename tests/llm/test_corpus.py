@@ -189,7 +189,7 @@ def test_close_vectors_within_a_dense_topic(spark):
 
 def test_runs_longer_than_a_task_lose_no_pair(spark, monkeypatch):
     """All vectors lie in one dense topic, so that each run takes many tasks, and single pairs in it are close."""
-    monkeypatch.setattr(embedding_dedup, "ROWS_PER_TASK", embedding_dedup.BLOCK)
+    monkeypatch.setattr(embedding_dedup, "ROWS_PER_TASK", 2 * embedding_dedup.BLOCK)
     draw = np.random.default_rng(21)
     vectors = np.eye(32)[0] * 0.85 ** 0.5 + draw.normal(size=(5000, 32)) * (0.15 / 32) ** 0.5
     vectors[2500:] = vectors[:2500] + draw.normal(size=(2500, 32)) * 1e-4
@@ -198,6 +198,8 @@ def test_runs_longer_than_a_task_lose_no_pair(spark, monkeypatch):
     similarity = 0.99
     links = (unit @ unit.T >= similarity).sum(axis=1) - 1
     assert (links == 1).all()
+    # Passes are planned without bringing a sample of the vectors together.
+    monkeypatch.setattr(type(rows), "toPandas", None)
     found = {r.vec_id: r for r in embedding_dedup.near_duplicates(rows, similarity).collect()}
     assert sum(found[i].n_links == 1 and found[i + 2500].component_id == i for i in range(2500)) >= 2500 * embedding_dedup.RECALL
 
